@@ -9,7 +9,7 @@ def normalise(value):
     if isinstance(value, decimal.Decimal):
         return round(float(value), 6)
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return None if math.isnan(value) else float(f"{value:.9g}")
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if isinstance(value, dict):
