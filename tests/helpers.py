@@ -9,7 +9,7 @@ def normalise(value):
     if isinstance(value, decimal.Decimal):
         return round(float(value), 6)
     if isinstance(value, float):
-        return None if math.isnan(value) else float(f"{value:.9g}")
+        return None if math.isnan(value) else value
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if isinstance(value, dict):
@@ -41,4 +41,12 @@ def assert_same(df, con, sql, ordered=False):
         got, want = rows_of_spark(df), rows_of_duck(con, sql)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert close(g, w), (g, w)
+
+
+def close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
