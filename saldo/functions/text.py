@@ -6,6 +6,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql.types import StringType
 from pyspark.sql import functions as F
 
 # UTF-8 text decoded as Latin-1 shows up as "Ã" or "Â" followed by a character from
@@ -20,7 +21,7 @@ def _fold_name(name: str) -> str | None:
     return key or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Comparison key for legal names: compatibility decomposition, combining marks
     removed, upper-cased, white space collapsed and trimmed; null when empty.

@@ -6,9 +6,10 @@ from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
     """Resolves ``href`` against ``base`` by RFC 3986 reference resolution (absolute,
     root-relative, relative with dot segments, query-only and fragment-only links).

@@ -63,14 +63,16 @@ expense_lines AS (
   WHERE {_YEAR} IS NOT NULL AND regexp_matches(description, 'EVENTO|SINISTRO', 'i')
 )"""
 
-MASTER_CTE = f"""
+REGISTRY_LINES_CTE = f"""
 registry_lines AS (
   SELECT {trim_sql('entity_id')} AS entity_id, tax_id, legal_name, category, state,
          'active' AS source, 1 AS file_rank, row_no FROM operators_active
   UNION ALL
   SELECT {trim_sql('entity_id')}, tax_id, legal_name, category, state,
          'cancelled', 2, row_no FROM operators_cancelled
-),
+)"""
+
+MASTER_CTE = f"""{REGISTRY_LINES_CTE},
 master AS (
   SELECT entity_id, tax_id, legal_name, category, state, source FROM registry_lines
   WHERE entity_id IS NOT NULL AND entity_id <> ''
