@@ -11,9 +11,10 @@ from saldo.functions.keys import trim_all
 AMOUNT_TYPE = DecimalType(18, 2)
 MEAN_TYPE = DecimalType(15, 2)
 
-# What is left after cleaning must be a plain decimal number, optionally with an
-# exponent, in ASCII digits only.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters a cleaned amount may hold: ASCII digits, signs, the decimal point and the
+# exponent mark. The decimal cast validates the arrangement; this set keeps it from
+# accepting non-ASCII digits.
+_NUMBER_CHARS = "0123456789+-.eE"
 
 
 def clean_amount_text(text: Column) -> Column:
@@ -29,14 +30,18 @@ def parse_amount(text: Column) -> Column:
     signs, parentheses, NaN, infinity and values with more than 16 integer digits
     give null.
     """
-    cleaned = clean_amount_text(text)
-    return F.when(cleaned.rlike(_DECIMAL_NUMBER), cleaned.try_cast(AMOUNT_TYPE))
+    return parse_clean_amount(clean_amount_text(text))
+
+
+def parse_clean_amount(cleaned: Column) -> Column:
+    """Second half of ``parse_amount``, for text already passed through
+    ``clean_amount_text`` (select the cleaned text first so it is computed once)."""
+    return F.when(F.translate(cleaned, _NUMBER_CHARS, "") == "", cleaned.try_cast(AMOUNT_TYPE))
 
 
 def parse_dot_decimal(text: Column) -> Column:
     """Parses text that already uses ``.`` as the decimal mark (the consolidated export)."""
-    cleaned = trim_all(text)
-    return F.when(cleaned.rlike(_DECIMAL_NUMBER), cleaned.try_cast(AMOUNT_TYPE))
+    return parse_clean_amount(trim_all(text))
 
 
 def round_half_up(value: Column, places: int = 2) -> Column:

@@ -21,16 +21,24 @@ LENIENT_YEAR_PATTERN = r"(?<![0-9])(20[0-9]{2})(?![0-9])"
 LENIENT_QUARTER_PATTERN = r"(?<![0-9])([1-4])[-_ ]?[tT]"
 
 
-def archive_period(name: Column, lenient: bool = False) -> tuple[Column, Column]:
-    """``(year, quarter)`` integer columns for an archive name; both null unless both match."""
+def period_texts(name: Column, lenient: bool = False) -> tuple[Column, Column]:
+    """The matched year and quarter digits of an archive name, ``''`` where absent."""
     year_pattern = LENIENT_YEAR_PATTERN if lenient else YEAR_PATTERN
     quarter_pattern = LENIENT_QUARTER_PATTERN if lenient else QUARTER_PATTERN
-    year = F.regexp_extract(name, year_pattern, 1)
-    quarter = F.regexp_extract(name, quarter_pattern, 1)
+    return F.regexp_extract(name, year_pattern, 1), F.regexp_extract(name, quarter_pattern, 1)
+
+
+def period_from_texts(year: Column, quarter: Column) -> tuple[Column, Column]:
+    """Integer ``(year, quarter)`` from ``period_texts``; both null unless both matched."""
     found = (year != "") & (quarter != "")
     return (F.when(found, year.cast("int")), F.when(found, quarter.cast("int")))
 
 
+def archive_period(name: Column, lenient: bool = False) -> tuple[Column, Column]:
+    """``(year, quarter)`` integer columns for an archive name; both null unless both match."""
+    return period_from_texts(*period_texts(name, lenient))
+
+
 def period_key(year: Column, quarter: Column) -> Column:
     """``year * 10 + quarter``: ordered like the periods, though not evenly spaced."""
     return year * 10 + quarter

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.amounts import AMOUNT_TYPE, parse_amount
+from saldo.functions.amounts import AMOUNT_TYPE, clean_amount_text, parse_clean_amount
 from saldo.functions.keys import has_text, trim_all
-from saldo.functions.periods import archive_period
+from saldo.functions.periods import period_from_texts, period_texts
 from saldo.functions.tax_ids import tax_id_valid
 from saldo.operators.joins import join_dimension
 from saldo.operators.registry import REGISTRY_COLUMNS
@@ -49,15 +49,23 @@ def expense_lines(
     kept here (``drop_empty_amounts`` removes them before summing).
     Columns: ``archive, row_no, entity_id, year, quarter, amount``.
     """
-    year, quarter = archive_period(F.col(archive_col))
-    return lines.where(year.isNotNull() & F.col("description").rlike(keyword_pattern(keywords))).select(
+    year_text, quarter_text = period_texts(F.col(archive_col))
+    # Texts are extracted and cleaned in one projection and typed in the next, so each
+    # regular expression and each cleaning step runs once per line.
+    texts = lines.where(F.col("description").rlike(keyword_pattern(keywords))).select(
         F.col(archive_col).alias("archive"),
         "row_no",
         trim_all(F.col(key_col)).alias("entity_id"),
-        year.alias("year"),
-        quarter.alias("quarter"),
-        parse_amount(F.col("amount_text")).alias("amount"),
+        year_text.alias("year_text"),
+        quarter_text.alias("quarter_text"),
+        clean_amount_text(F.col("amount_text")).alias("amount_clean"),
     )
+    year, quarter = period_from_texts(F.col("year_text"), F.col("quarter_text"))
+    typed = texts.select(
+        "archive", "row_no", "entity_id", year.alias("year"), quarter.alias("quarter"),
+        parse_clean_amount(F.col("amount_clean")).alias("amount"),
+    )
+    return typed.where(F.col("year").isNotNull())
 
 
 def drop_empty_amounts(df: DataFrame) -> DataFrame:
@@ -66,13 +74,20 @@ def drop_empty_amounts(df: DataFrame) -> DataFrame:
 
 
 def sum_by_operator_quarter(expenses: DataFrame) -> DataFrame:
-    """Exact sum per ``(entity_id, year, quarter)``; a null key is one group per period.
-
-    Runs as a partial (map-side) plus final hash aggregate, so a key that files a third
-    of all lines is pre-summed in every task before the shuffle.
+    """Exact sum per ``(entity_id, year, quarter)`` over lines with a non-zero amount;
+    a null key is one group per period.
+
+    Null and zero amounts add nothing to a sum, so instead of filtering lines first
+    (which would evaluate the amount parse twice) the aggregate counts the kept lines
+    and groups without any are dropped: the same result as ``drop_empty_amounts``
+    followed by a sum. Runs as a partial (map-side) plus final hash aggregate, so a key
+    that files a third of all lines is pre-summed in every task before the shuffle.
     """
-    return expenses.groupBy("entity_id", "year", "quarter").agg(
-        F.sum("amount").cast(AMOUNT_TYPE).alias("amount")
+    return (
+        expenses.groupBy("entity_id", "year", "quarter")
+        .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("amount"), F.count_if(F.col("amount") != 0).alias("kept"))
+        .where(F.col("kept") > 0)
+        .drop("kept")
     )
 
 
@@ -103,8 +118,7 @@ def add_quality_flags(df: DataFrame) -> DataFrame:
 def consolidate(expenses: DataFrame, master: DataFrame) -> DataFrame:
     """Expense lines and master to the consolidated table, one row per operator-quarter."""
     return (
-        expenses.transform(drop_empty_amounts)
-        .transform(sum_by_operator_quarter)
+        expenses.transform(sum_by_operator_quarter)
         .transform(lambda sums: enrich(sums, master))
         .transform(add_quality_flags)
         .select(*CONSOLIDATED_COLUMNS)

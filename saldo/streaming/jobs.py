@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from saldo import tables
 from saldo.functions.amounts import AMOUNT_TYPE
 from saldo.operators.expenses import (
-    CONSOLIDATED_COLUMNS, add_quality_flags, drop_empty_amounts, enrich, expense_lines,
+    CONSOLIDATED_COLUMNS, add_quality_flags, enrich, expense_lines, sum_by_operator_quarter,
 )
 from saldo.plans.incremental import write_partitions
 from saldo.plans.ledger import load_master
@@ -70,9 +70,10 @@ def streaming_quarter_totals(
     out = output_dir or run_dir(spark, "quarter_totals")
     lines = stream_table(spark, source_path or tables.table_path(tables_dir, tables.LEDGER_LINES), max_files_per_trigger)
     totals = (
-        drop_empty_amounts(expense_lines(lines))
+        expense_lines(lines)
         .groupBy("year", "quarter")
-        .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("total"), F.count(F.lit(1)).alias("lines"))
+        .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("total"), F.count_if(F.col("amount") != 0).alias("lines"))
+        .where(F.col("lines") > 0)
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
@@ -101,11 +102,7 @@ def stream_expense_upsert(
     table = f"{out}/consolidated"
     master = load_master(spark, tables_dir)
     lines = stream_table(spark, source_path or tables.table_path(tables_dir, tables.LEDGER_LINES), max_files_per_trigger)
-    sums = (
-        drop_empty_amounts(expense_lines(lines))
-        .groupBy("entity_id", "year", "quarter")
-        .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("amount"))
-    )
+    sums = sum_by_operator_quarter(expense_lines(lines))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         changed = add_quality_flags(enrich(batch, master)).select(*CONSOLIDATED_COLUMNS).persist()
