@@ -12,7 +12,6 @@ from saldo.functions.keys import trim_all
 from saldo.functions.periods import archive_period
 from saldo.functions.tax_ids import tax_id_digits, tax_id_problem, tax_id_root
 from saldo.functions.text import has_mojibake, name_key, repair_mojibake
-from saldo.operators.expenses import drop_empty_amounts
 from saldo.operators.graph import connected_components
 from saldo.operators.joins import join_dimension
 from saldo.operators.registry import SOURCES
@@ -57,10 +56,15 @@ def unmatched_keys(expenses: DataFrame, master: DataFrame) -> DataFrame:
 
     Lines are summed per key first (partial aggregation), so the joins see one row per key.
     """
-    per_key = drop_empty_amounts(expenses).groupBy("entity_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("amount").cast(AMOUNT_TYPE).alias("total"),
-        F.count_distinct("year", "quarter").alias("quarters"),
+    kept = F.col("amount") != 0
+    per_key = (
+        expenses.groupBy("entity_id")
+        .agg(
+            F.count_if(kept).alias("lines"),
+            F.sum("amount").cast(AMOUNT_TYPE).alias("total"),
+            F.count_distinct(F.when(kept, F.struct("year", "quarter"))).alias("quarters"),
+        )
+        .where(F.col("lines") > 0)
     )
     keys = master.select("entity_id")
     unmatched = join_dimension(per_key, keys, "entity_id", "left_anti")
@@ -101,16 +105,17 @@ def republished_quarters(lines: DataFrame) -> DataFrame:
 def hierarchy_overlap(expenses: DataFrame) -> DataFrame:
     """Operator-quarters whose kept lines include an account and one of its sub-accounts.
 
-    Lines are first summed per (operator, quarter, account code), so a hot operator is
-    pre-aggregated; each code then emits its proper prefixes, and a code is a parent
+    Lines are first summed per (operator, quarter, account code), counting only lines
+    with a non-zero amount (null and zero amounts add nothing to the sums), so a hot
+    operator is pre-aggregated; each code then emits its proper prefixes, and a code is a parent
     when it equals a prefix of another code in its group. No pairs of lines are formed.
     """
     group = ["entity_id", "year", "quarter"]
     per_code = (
-        drop_empty_amounts(expenses)
-        .withColumn("code", trim_all(F.col("account_code")))
+        expenses.withColumn("code", trim_all(F.col("account_code")))
         .groupBy(*group, "code")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
+        .agg(F.count_if(F.col("amount") != 0).alias("n"), F.sum("amount").alias("amt"))
+        .where(F.col("n") > 0)
     )
     prefixes = (
         per_code.where(F.length("code") > 1)

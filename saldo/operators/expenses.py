@@ -42,12 +42,14 @@ def expense_lines(
     keywords: Sequence[str] = EXPENSE_KEYWORDS,
     archive_col: str = "archive",
     key_col: str = "reg_ans",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Keeps claims-expense lines of archives whose name yields a period.
 
     Duplicated lines stay. The key is trimmed; null and zero amounts and null keys are
     kept here (``drop_empty_amounts`` removes them before summing).
-    Columns: ``archive, row_no, entity_id, year, quarter, amount``.
+    Columns: ``archive, row_no, entity_id, year, quarter, amount`` and any ``keep``
+    columns of the raw lines.
     """
     year_text, quarter_text = period_texts(F.col(archive_col))
     # Texts are extracted and cleaned in one projection and typed in the next, so each
@@ -59,11 +61,13 @@ def expense_lines(
         year_text.alias("year_text"),
         quarter_text.alias("quarter_text"),
         clean_amount_text(F.col("amount_text")).alias("amount_clean"),
+        *keep,
     )
     year, quarter = period_from_texts(F.col("year_text"), F.col("quarter_text"))
     typed = texts.select(
         "archive", "row_no", "entity_id", year.alias("year"), quarter.alias("quarter"),
         parse_clean_amount(F.col("amount_clean")).alias("amount"),
+        *keep,
     )
     return typed.where(F.col("year").isNotNull())
 

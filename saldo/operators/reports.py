@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from saldo.functions.amounts import AMOUNT_TYPE, MEAN_TYPE
 from saldo.functions.currency import format_brl
 from saldo.functions.periods import period_key, quarter_index
-from saldo.operators.joins import join_dimension
+from saldo.operators.joins import join_periods
 from saldo.operators.ranking import top_k, top_k_per_group
 
 def report_order():
@@ -130,7 +130,7 @@ def top_entities_per_quarter(consolidated: DataFrame, k: int = 3) -> DataFrame:
     order = [F.col("amount").desc(), F.col("entity_id").asc_nulls_last()]
     top = top_k_per_group(consolidated, ["year", "quarter"], order, k)
     totals = consolidated.groupBy("year", "quarter").agg(F.sum("amount").alias("quarter_total"))
-    joined = join_dimension(top, totals, ["year", "quarter"], "inner")
+    joined = join_periods(top, totals)
     share = F.when(
         F.col("quarter_total") != 0, F.col("amount").cast("double") / F.col("quarter_total").cast("double")
     )

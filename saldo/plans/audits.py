@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.functions.amounts import parse_amount
 from saldo.operators import audits, registry
-from saldo.functions.keys import trim_all
-from saldo.functions.periods import archive_period
-from saldo.operators.expenses import keyword_pattern
+from saldo.operators.expenses import expense_lines
 from saldo.plans.ledger import load_expense_lines, load_master
 from saldo.plans.sql import (
     EXPENSE_LINES_CTE, MASTER_CTE, REGISTRY_LINES_CTE, amount_sql, period_sql, tax_problem_sql, trim_sql,
@@ -57,15 +54,7 @@ def amount_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _expense_lines_with_text(lines: DataFrame) -> DataFrame:
     """Expense lines that also keep the raw amount text and the account code."""
-    year, quarter = archive_period(F.col("archive"))
-    return lines.where(year.isNotNull() & F.col("description").rlike(keyword_pattern())).select(
-        trim_all(F.col("reg_ans")).alias("entity_id"),
-        year.alias("year"),
-        quarter.alias("quarter"),
-        F.col("account_code"),
-        "amount_text",
-        parse_amount(F.col("amount_text")).alias("amount"),
-    )
+    return expense_lines(lines, keep=("account_code", "amount_text"))
 
 
 _Y, _Q = period_sql("archive")

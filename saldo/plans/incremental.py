@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from saldo import tables
 from saldo.operators.expenses import CONSOLIDATED_COLUMNS, consolidate, expense_lines
-from saldo.operators.joins import join_dimension
+from saldo.operators.joins import join_periods
 from saldo.operators.registry import REGISTRY_COLUMNS, build_master
 from saldo.plans.ledger import load_master
 from saldo.session import run_dir
@@ -45,7 +45,7 @@ def reconsolidate_changed(lines: DataFrame, master: DataFrame, table: str, since
     the aggregation), and untouched partitions keep their files.
     """
     touched = changed_periods(lines, since)
-    affected = join_dimension(expense_lines(lines), touched, ["year", "quarter"], "left_semi")
+    affected = join_periods(expense_lines(lines), touched, "left_semi")
     write_partitions(consolidate(affected, master), table)
     return touched
 
@@ -63,7 +63,7 @@ def merge_consolidated_periods(
     write_partitions(first_run, table)
     touched = reconsolidate_changed(lines, master, table, cutoff)
     marks = touched.withColumn("rewritten", F.lit(True))
-    final = join_dimension(read_partitioned(spark, table), marks, ["year", "quarter"], "left")
+    final = join_periods(read_partitioned(spark, table), marks, "left")
     return final.select(*CONSOLIDATED_COLUMNS, F.coalesce("rewritten", F.lit(False)).alias("rewritten"))
 
 
