@@ -34,9 +34,9 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def tables_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +57,8 @@ def duck_for(folder):
 @pytest.fixture(scope="session")
 def duck(tables_dir):
     return duck_for(tables_dir)
+
+
+@pytest.fixture(scope="session")
+def sf01_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
