@@ -43,15 +43,16 @@ def expense_lines(
     archive_col: str = "archive",
     key_col: str = "reg_ans",
     keep: Sequence[str] = (),
+    lenient: bool = False,
 ) -> DataFrame:
     """Keeps claims-expense lines of archives whose name yields a period.
 
     Duplicated lines stay. The key is trimmed; null and zero amounts and null keys are
     kept here (``drop_empty_amounts`` removes them before summing).
     Columns: ``archive, row_no, entity_id, year, quarter, amount`` and any ``keep``
-    columns of the raw lines.
+    columns of the raw lines. ``lenient`` reads periods with the lenient archive-name rule.
     """
-    year_text, quarter_text = period_texts(F.col(archive_col))
+    year_text, quarter_text = period_texts(F.col(archive_col), lenient)
     # Texts are extracted and cleaned in one projection and typed in the next, so each
     # regular expression and each cleaning step runs once per line.
     texts = lines.where(F.col("description").rlike(keyword_pattern(keywords))).select(

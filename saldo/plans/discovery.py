@@ -24,6 +24,13 @@ def discover_ledger_archives(
     return links.select_recent_archives(links.extract_links(_pages(spark, tables_dir)), root, n)
 
 
+def discover_latest_ledger_archives(
+    spark: SparkSession, tables_dir: str, root: str = links.LEDGER_ROOT, n: int = 3
+) -> DataFrame:
+    """The archives of the newest quarters, ordered by the period in their names."""
+    return links.select_latest_archives(links.extract_links(_pages(spark, tables_dir)), root, n)
+
+
 def discover_registry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each registry file on its directory page, or where it is missing."""
     return links.select_registry_files(links.extract_links(_pages(spark, tables_dir)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saldo import tables
 from saldo.operators.expenses import consolidate, expense_lines
 from saldo.operators.registry import build_master
-from saldo.plans.sql import EXPENSE_LINES_CTE, MASTER_CTE, with_consolidated
+from saldo.plans.sql import EXPENSE_LINES_CTE, LENIENT_CONSOLIDATED_CTE, MASTER_CTE, with_consolidated
 
 
 def load_expense_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +47,17 @@ def consolidate_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CONSOLIDATE_EXPENSES_SQL = with_consolidated("SELECT * FROM flagged")
+
+
+def consolidate_expenses_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated table with periods read by the lenient archive-name rule.
+
+    The published rule finds no quarter in names such as ``2011_1_trimestre.zip`` and
+    dates ``20130416_1T2012.zip`` to 2013; the lenient rule requires the year to stand
+    alone and allows a separator before the ``T``, recovering those quarters.
+    """
+    lines = expense_lines(tables.read_table(spark, tables_dir, tables.LEDGER_LINES), lenient=True)
+    return consolidate(lines, load_master(spark, tables_dir))
+
+
+CONSOLIDATE_EXPENSES_LENIENT_SQL = f"WITH {LENIENT_CONSOLIDATED_CTE}\nSELECT * FROM flagged"

@@ -19,10 +19,16 @@ def has_text_sql(expr: str) -> str:
     return f"coalesce(regexp_matches({expr}, '[^\\s\\p{{Z}}\\x0b\\x1c-\\x1f\\x85]'), false)"
 
 
-def period_sql(name: str) -> tuple[str, str]:
-    found = f"(regexp_matches({name}, '20[0-9]{{2}}') AND regexp_matches({name}, '[1-4][tT]'))"
-    year = f"CASE WHEN {found} THEN CAST(regexp_extract({name}, '(20[0-9]{{2}})', 1) AS INTEGER) END"
-    quarter = f"CASE WHEN {found} THEN CAST(regexp_extract({name}, '([1-4])[tT]', 1) AS INTEGER) END"
+def period_sql(name: str, lenient: bool = False) -> tuple[str, str]:
+    if lenient:
+        # DuckDB has no look-around; a consumed non-digit (or the string edge) on each side
+        # finds the same first match.
+        year_re, quarter_re = "(?:^|[^0-9])(20[0-9]{2})(?:[^0-9]|$)", "(?:^|[^0-9])([1-4])[-_ ]?[tT]"
+    else:
+        year_re, quarter_re = "(20[0-9]{2})", "([1-4])[tT]"
+    found = f"(regexp_matches({name}, '{year_re}') AND regexp_matches({name}, '{quarter_re}'))"
+    year = f"CASE WHEN {found} THEN CAST(regexp_extract({name}, '{year_re}', 1) AS INTEGER) END"
+    quarter = f"CASE WHEN {found} THEN CAST(regexp_extract({name}, '{quarter_re}', 1) AS INTEGER) END"
     return year, quarter
 
 
@@ -52,17 +58,20 @@ def tax_problem_sql(tax_id: str) -> str:
     )
 
 
-_YEAR, _QUARTER = period_sql("archive")
-
-# Expense lines, registry master and consolidated table, as named CTEs.
-EXPENSE_LINES_CTE = f"""
+def expense_lines_cte(lenient: bool = False) -> str:
+    year, quarter = period_sql("archive", lenient)
+    return f"""
 expense_lines AS (
   SELECT archive, row_no, {trim_sql('reg_ans')} AS entity_id,
-         {_YEAR} AS year, {_QUARTER} AS quarter, {amount_sql('amount_text')} AS amount
+         {year} AS year, {quarter} AS quarter, {amount_sql('amount_text')} AS amount
   FROM ledger_lines
-  WHERE {_YEAR} IS NOT NULL AND regexp_matches(description, 'EVENTO|SINISTRO', 'i')
+  WHERE {year} IS NOT NULL AND regexp_matches(description, 'EVENTO|SINISTRO', 'i')
 )"""
 
+
+# Expense lines, registry master and consolidated table, as named CTEs.
+EXPENSE_LINES_CTE = expense_lines_cte()
+
 REGISTRY_LINES_CTE = f"""
 registry_lines AS (
   SELECT {trim_sql('entity_id')} AS entity_id, tax_id, legal_name, category, state,
@@ -79,7 +88,7 @@ master AS (
   QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY file_rank, row_no) = 1
 )"""
 
-CONSOLIDATED_CTE = f"""{EXPENSE_LINES_CTE},{MASTER_CTE},
+CONSOLIDATED_REST = f"""{MASTER_CTE},
 sums AS (
   SELECT entity_id, year, quarter, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
   FROM expense_lines WHERE amount <> 0 GROUP BY entity_id, year, quarter
@@ -102,6 +111,9 @@ flagged AS (
   FROM consolidated
 )"""
 
+CONSOLIDATED_CTE = f"{EXPENSE_LINES_CTE},{CONSOLIDATED_REST}"
+LENIENT_CONSOLIDATED_CTE = f"{expense_lines_cte(lenient=True)},{CONSOLIDATED_REST}"
+
 # Star-schema views: the dimension (digit keys as int) and the matched fact rows.
 STAR_CTE = f"""{CONSOLIDATED_CTE},
 dim AS (

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saldo.functions.periods import archive_period
 from saldo.functions.urls import resolve_url
 from saldo.operators.joins import join_dimension
 
@@ -73,6 +74,32 @@ def select_recent_archives(links: DataFrame, root: str = LEDGER_ROOT, n: int = 3
     )
 
 
+def select_latest_archives(links: DataFrame, root: str = LEDGER_ROOT, n: int = 3) -> DataFrame:
+    """The ``n`` archive links of the newest quarters, by the period each file name
+    carries under the lenient rule (not by listing order); links without a period are
+    left out. Ties keep the newest year directory, then document order.
+    """
+    years = (
+        links.where(F.col("url") == root)
+        .select(F.regexp_replace(F.col("href"), r"^/+|/+$", "").alias("year_dir"))
+        .where(F.col("year_dir").rlike(r"^[0-9]{4}$"))
+        .distinct()
+        .withColumn("url", F.concat(F.lit(root), F.col("year_dir"), F.lit("/")))
+    )
+    candidates = links.where(F.lower(F.col("href")).endswith(".zip") & F.col("href").rlike(r"[1-4].*[tT]"))
+    file_name = F.regexp_extract(F.col("href"), r"([^/]*)$", 1)
+    year, quarter = archive_period(file_name, lenient=True)
+    dated = join_dimension(candidates, years, "url", "inner").select(
+        "year_dir", "pos", "href", "link", year.alias("year"), quarter.alias("quarter")
+    ).where(F.col("year").isNotNull())
+    order = [F.col("year").desc(), F.col("quarter").desc(), F.col("year_dir").desc(), F.col("pos").asc()]
+    head = dated.orderBy(*order).limit(n)
+    return head.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"),
+        "year_dir", "href", "link", "year", "quarter",
+    )
+
+
 def select_registry_files(
     links: DataFrame, targets: Sequence[tuple[str, str]] = REGISTRY_TARGETS, base: str = REGISTRY_BASE
 ) -> DataFrame:

@@ -65,3 +65,13 @@ def test_discover_registry_files(spark, pages_dir):
         ("operadoras_canceladas/", "Relatorio_cadop_canceladas.csv", False, None, None),
         ("operadoras_suspensas/", "Relatorio_cadop_suspensas.csv", False, None, None),
     ]
+
+
+def test_discover_latest_ledger_archives(spark, pages_dir):
+    got = [(r["pos"], r["year_dir"], r["href"], r["year"], r["quarter"])
+           for r in discovery.discover_latest_ledger_archives(spark, pages_dir).collect()]
+    assert got == [
+        (1, "2025", ROOT + "2025/2T2025.ZIP", 2025, 2),
+        (2, "2025", "1T2025.zip", 2025, 1),
+        (3, "2024", "4T2024.zip", 2024, 4),
+    ]

@@ -18,3 +18,11 @@ def test_consolidate_expenses(spark, tables_dir, duck):
         "tax_id_ok", "name_ok", "amount_ok", "conforming",
     ]
     assert_same(df, duck, ledger.CONSOLIDATE_EXPENSES_SQL)
+
+
+def test_consolidate_expenses_lenient(spark, tables_dir, duck):
+    df = ledger.consolidate_expenses_lenient(spark, tables_dir)
+    assert_same(df, duck, ledger.CONSOLIDATE_EXPENSES_LENIENT_SQL)
+    default_periods = {tuple(r) for r in ledger.consolidate_expenses(spark, tables_dir).select("year", "quarter").distinct().collect()}
+    lenient_periods = {tuple(r) for r in df.select("year", "quarter").distinct().collect()}
+    assert lenient_periods - default_periods
