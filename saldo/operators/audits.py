@@ -67,11 +67,11 @@ def unmatched_keys(expenses: DataFrame, master: DataFrame) -> DataFrame:
         .where(F.col("lines") > 0)
     )
     keys = master.select("entity_id")
-    unmatched = join_dimension(per_key, keys, "entity_id", "left_anti")
+    unmatched = per_key.join(keys, "entity_id", "left_anti")
     padded = F.when(F.col("entity_id").rlike(r"^[0-9]{1,6}$"), F.lpad("entity_id", 6, "0"))
     matched_padded = keys.select(F.col("entity_id").alias("padded"), F.lit(True).alias("hit"))
     return (
-        join_dimension(unmatched.withColumn("padded", padded), matched_padded, "padded", "left")
+        unmatched.withColumn("padded", padded).join(matched_padded, "padded", "left")
         .select("entity_id", "lines", "total", "quarters", F.coalesce("hit", F.lit(False)).alias("padded_match"))
     )
 

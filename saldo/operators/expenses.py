@@ -12,7 +12,6 @@ from saldo.functions.amounts import AMOUNT_TYPE, clean_amount_text, parse_clean_
 from saldo.functions.keys import has_text, trim_all
 from saldo.functions.periods import period_from_texts, period_texts
 from saldo.functions.tax_ids import tax_id_valid
-from saldo.operators.joins import join_dimension
 from saldo.operators.registry import REGISTRY_COLUMNS
 
 # Account descriptions that mark claims expenses (events and claims), matched anywhere
@@ -100,10 +99,11 @@ def enrich(sums: DataFrame, master: DataFrame) -> DataFrame:
     """Left join to the registry master (null keys never match), then placeholders.
 
     Summing before the join is equivalent, because each key matches at most one
-    master record, and it shrinks the join input to one row per operator-quarter.
+    master record, and it shrinks the join input to one row per operator-quarter. The
+    master carries its own broadcast decision (``broadcast_if_bounded``).
     """
     dim = master.select("entity_id", *REGISTRY_COLUMNS)
-    return join_dimension(sums, dim, "entity_id", "left").fillna(PLACEHOLDERS)
+    return sums.join(dim, "entity_id", "left").fillna(PLACEHOLDERS)
 
 
 def add_quality_flags(df: DataFrame) -> DataFrame:

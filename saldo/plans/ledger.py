@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo import tables
 from saldo.operators.expenses import consolidate, expense_lines
+from saldo.operators.joins import broadcast_if_bounded
 from saldo.operators.registry import build_master
 from saldo.plans.sql import EXPENSE_LINES_CTE, LENIENT_CONSOLIDATED_CTE, MASTER_CTE, with_consolidated
 
@@ -15,10 +16,12 @@ def load_expense_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_master(
-        tables.read_table(spark, tables_dir, tables.OPERATORS_ACTIVE),
-        tables.read_table(spark, tables_dir, tables.OPERATORS_CANCELLED),
-    )
+    """The registry master, marked for broadcast when the registries are provably small
+    (the count of raw registry lines bounds the number of master records)."""
+    active = tables.read_table(spark, tables_dir, tables.OPERATORS_ACTIVE)
+    cancelled = tables.read_table(spark, tables_dir, tables.OPERATORS_CANCELLED)
+    lines = active.select("row_no").unionByName(cancelled.select("row_no"))
+    return broadcast_if_bounded(build_master(active, cancelled), bound=lines)
 
 
 def load_consolidated(spark: SparkSession, tables_dir: str) -> DataFrame:
