@@ -1,4 +1,8 @@
-"""CNPJ (Brazilian company tax number) validation as native column expressions."""
+"""CNPJ (Brazilian company tax number) validation as native column expressions.
+
+The check is written as one SQL expression over a named column, so building it costs
+a single call into the JVM and it still compiles into the surrounding generated code.
+"""
 
 from __future__ import annotations
 
@@ -11,45 +15,45 @@ def tax_id_digits(tax_id: Column) -> Column:
     return F.regexp_replace(tax_id, "[^0-9]", "")
 
 
-def _check_digit(digits: Column, count: int) -> Column:
+def _digit(digits: str, position: int) -> str:
+    return f"(ascii(substring({digits}, {position}, 1)) - 48)"
+
+
+def _check_digit(digits: str, count: int) -> str:
     """Check digit over the first ``count`` digits.
 
     Weights cycle 2, 3, ..., 9, 2, ... from the rightmost digit leftwards;
     ``r = sum mod 11``; the digit is 0 when ``r < 2``, else ``11 - r``.
     """
-    total = None
-    for position in range(count):
-        weight = 2 + (count - 1 - position) % 8
-        term = (F.ascii(F.substring(digits, position + 1, 1)) - 48) * weight
-        total = term if total is None else total + term
-    remainder = total % 11
-    return F.when(remainder < 2, F.lit(0)).otherwise(11 - remainder)
+    total = " + ".join(f"{_digit(digits, i + 1)} * {2 + (count - 1 - i) % 8}" for i in range(count))
+    return f"(CASE WHEN ({total}) % 11 < 2 THEN 0 ELSE 11 - ({total}) % 11 END)"
+
+
+def problem_sql(column: str) -> str:
+    tax_id = f"`{column}`"
+    d = f"regexp_replace({tax_id}, '[^0-9]', '')"
+    return (
+        f"CASE WHEN {tax_id} IS NULL THEN 'null' "
+        f"WHEN length({d}) <> 14 THEN 'wrong_length' "
+        f"WHEN {d} = repeat(substring({d}, 1, 1), 14) THEN 'repeated_digit' "
+        f"WHEN {_digit(d, 13)} <> {_check_digit(d, 12)} OR {_digit(d, 14)} <> {_check_digit(d, 13)} "
+        "THEN 'check_digit' END"
+    )
 
 
-def tax_id_problem(tax_id: Column) -> Column:
-    """Why a tax id is invalid, or null when it is valid.
+def tax_id_problem(column: str) -> Column:
+    """Why the tax id in ``column`` is invalid, or null when it is valid.
 
     ``null``: no value. ``wrong_length``: not exactly 14 digits once formatting is
     removed. ``repeated_digit``: all 14 digits equal. ``check_digit``: digit 13 does
     not check the first 12, or digit 14 the first 13.
     """
-    digits = tax_id_digits(tax_id)
-    thirteenth = F.ascii(F.substring(digits, 13, 1)) - 48
-    fourteenth = F.ascii(F.substring(digits, 14, 1)) - 48
-    return (
-        F.when(tax_id.isNull(), F.lit("null"))
-        .when(F.length(digits) != 14, F.lit("wrong_length"))
-        .when(digits == F.repeat(F.substring(digits, 1, 1), 14), F.lit("repeated_digit"))
-        .when(
-            (thirteenth != _check_digit(digits, 12)) | (fourteenth != _check_digit(digits, 13)),
-            F.lit("check_digit"),
-        )
-    )
+    return F.expr(problem_sql(column))
 
 
-def tax_id_valid(tax_id: Column) -> Column:
+def tax_id_valid(column: str) -> Column:
     """True for a well-formed CNPJ with both check digits right; null is false."""
-    return tax_id_problem(tax_id).isNull()
+    return F.expr(f"({problem_sql(column)}) IS NULL")
 
 
 def tax_id_root(tax_id: Column) -> Column:

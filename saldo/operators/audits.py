@@ -24,7 +24,7 @@ def audit_tax_ids(active: DataFrame, cancelled: DataFrame) -> DataFrame:
         for (source, _), df in zip(SOURCES, (active, cancelled))
     ]
     lines = parts[0].unionByName(parts[1])
-    problem = tax_id_problem(F.col("tax_id"))
+    problem = tax_id_problem("tax_id")
     return lines.select(
         "source", "row_no", "entity_id", "tax_id",
         F.when(F.col("tax_id").isNotNull(), tax_id_digits(F.col("tax_id"))).alias("digits"),

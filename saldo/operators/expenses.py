@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from saldo.functions.amounts import AMOUNT_TYPE, clean_amount_text, parse_clean_amount
 from saldo.functions.keys import has_text, trim_all
-from saldo.functions.periods import period_from_texts, period_texts
+from saldo.functions.periods import archive_period, period_from_texts, period_texts
 from saldo.functions.tax_ids import tax_id_valid
 from saldo.operators.registry import REGISTRY_COLUMNS
 
@@ -30,6 +31,11 @@ CONSOLIDATED_COLUMNS = (
     "entity_id", "tax_id", "legal_name", "category", "state", "year", "quarter", "amount",
     "tax_id_ok", "name_ok", "amount_ok", "conforming",
 )
+CONSOLIDATED_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in CONSOLIDATED_COLUMNS[:5]]
+    + [StructField("year", IntegerType()), StructField("quarter", IntegerType()), StructField("amount", AMOUNT_TYPE)]
+    + [StructField(c, BooleanType(), False) for c in CONSOLIDATED_COLUMNS[8:]]
+)
 
 
 def keyword_pattern(keywords: Sequence[str] = EXPENSE_KEYWORDS) -> str:
@@ -113,13 +119,57 @@ def add_quality_flags(df: DataFrame) -> DataFrame:
     """
     return df.withColumns(
         {
-            "tax_id_ok": tax_id_valid(F.col("tax_id")),
+            "tax_id_ok": tax_id_valid("tax_id"),
             "name_ok": has_text(F.col("legal_name")),
             "amount_ok": F.coalesce(F.col("amount") > 0, F.lit(False)),
         }
     ).withColumn("conforming", F.col("tax_id_ok") & F.col("name_ok") & F.col("amount_ok"))
 
 
+def sum_lines_by_operator_quarter(
+    lines: DataFrame, keywords: Sequence[str] = EXPENSE_KEYWORDS, lenient: bool = False
+) -> DataFrame:
+    """``sum_by_operator_quarter`` straight from raw ledger lines.
+
+    Lines are first summed per (operator key, archive) with a partial aggregate; the
+    period is then read from the archive name of those few rows, and the sums are
+    added up per period. Decimal sums are exact, so the result equals summing the
+    expense lines directly, while the archive-name patterns run once per
+    (operator, archive) rather than once per line.
+    """
+    texts = lines.where(F.col("description").rlike(keyword_pattern(keywords))).select(
+        "archive",
+        trim_all(F.col("reg_ans")).alias("entity_id"),
+        clean_amount_text(F.col("amount_text")).alias("amount_clean"),
+    )
+    amounts = texts.select("archive", "entity_id", parse_clean_amount(F.col("amount_clean")).alias("amount"))
+    per_archive = amounts.groupBy("entity_id", "archive").agg(
+        F.sum("amount").alias("amount"), F.count_if(F.col("amount") != 0).alias("kept")
+    )
+    year, quarter = archive_period(F.col("archive"), lenient)
+    dated = per_archive.select("entity_id", year.alias("year"), quarter.alias("quarter"), "amount", "kept").where(
+        F.col("year").isNotNull()
+    )
+    return (
+        dated.groupBy("entity_id", "year", "quarter")
+        .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("amount"), F.sum("kept").alias("kept"))
+        .where(F.col("kept") > 0)
+        .drop("kept")
+    )
+
+
+def consolidate_lines(
+    lines: DataFrame, master: DataFrame, keywords: Sequence[str] = EXPENSE_KEYWORDS, lenient: bool = False
+) -> DataFrame:
+    """Raw ledger lines and master to the consolidated table (see ``consolidate``)."""
+    return (
+        sum_lines_by_operator_quarter(lines, keywords, lenient)
+        .transform(lambda sums: enrich(sums, master))
+        .transform(add_quality_flags)
+        .select(*CONSOLIDATED_COLUMNS)
+    )
+
+
 def consolidate(expenses: DataFrame, master: DataFrame) -> DataFrame:
     """Expense lines and master to the consolidated table, one row per operator-quarter."""
     return (

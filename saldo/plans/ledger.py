@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo import tables
-from saldo.operators.expenses import consolidate, expense_lines
+from saldo.operators.expenses import consolidate_lines, expense_lines
 from saldo.operators.joins import broadcast_if_bounded
 from saldo.operators.registry import build_master
 from saldo.plans.sql import EXPENSE_LINES_CTE, LENIENT_CONSOLIDATED_CTE, MASTER_CTE, with_consolidated
@@ -24,8 +24,10 @@ def load_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return broadcast_if_bounded(build_master(active, cancelled), bound=lines)
 
 
-def load_consolidated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return consolidate(load_expense_lines(spark, tables_dir), load_master(spark, tables_dir))
+def load_consolidated(spark: SparkSession, tables_dir: str, master: DataFrame | None = None) -> DataFrame:
+    """The consolidated table; pass ``master`` when the job also uses it elsewhere."""
+    lines = tables.read_table(spark, tables_dir, tables.LEDGER_LINES)
+    return consolidate_lines(lines, load_master(spark, tables_dir) if master is None else master)
 
 
 def extract_expense_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,8 +61,8 @@ def consolidate_expenses_lenient(spark: SparkSession, tables_dir: str) -> DataFr
     dates ``20130416_1T2012.zip`` to 2013; the lenient rule requires the year to stand
     alone and allows a separator before the ``T``, recovering those quarters.
     """
-    lines = expense_lines(tables.read_table(spark, tables_dir, tables.LEDGER_LINES), lenient=True)
-    return consolidate(lines, load_master(spark, tables_dir))
+    lines = tables.read_table(spark, tables_dir, tables.LEDGER_LINES)
+    return consolidate_lines(lines, load_master(spark, tables_dir), lenient=True)
 
 
 CONSOLIDATE_EXPENSES_LENIENT_SQL = f"WITH {LENIENT_CONSOLIDATED_CTE}\nSELECT * FROM flagged"

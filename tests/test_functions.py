@@ -56,8 +56,8 @@ def test_archive_periods(spark):
 def test_tax_ids(spark):
     valid = ["11222333000181", "11.222.333/0001-81", "01234567000195"]
     invalid = ["11222333000182", "00000000000000", "191", "NAO_ENCONTRADO", None]
-    assert one_column(spark, valid + invalid, tax_id_valid) == [True] * 3 + [False] * 5
-    assert one_column(spark, invalid, tax_id_problem) == [
+    assert one_column(spark, valid + invalid, lambda c: tax_id_valid("v")) == [True] * 3 + [False] * 5
+    assert one_column(spark, invalid, lambda c: tax_id_problem("v")) == [
         "check_digit", "repeated_digit", "wrong_length", "wrong_length", "null",
     ]
 
