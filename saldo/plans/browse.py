@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from saldo.operators import browse
 from saldo.plans.ledger import load_consolidated
 from saldo.plans.sql import with_consolidated
+from saldo.session import materialize
 
 # The operator whose directory entry the lookup and history jobs show by default.
 DEFAULT_ENTITY = "001017"
 
 
-def load_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return browse.entity_directory(load_consolidated(spark, tables_dir))
+def load_directory(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """The operator directory; ``reused=True`` stores it once for jobs that read it twice
+    (a page and its total, a lookup key and the lookup)."""
+    directory = browse.entity_directory(load_consolidated(spark, tables_dir))
+    return materialize(directory) if reused else directory
 
 
 _DIRECTORY_CTE = """, directory AS (
@@ -38,7 +42,7 @@ def search_entities(
     spark: SparkSession, tables_dir: str, term: str = "saúde", page: int = 1, limit: int = 10
 ) -> DataFrame:
     """One page of directory entries whose name or tax id contains ``term`` literally."""
-    return browse.search_page(load_directory(spark, tables_dir), term, page, limit)
+    return browse.search_page(load_directory(spark, tables_dir, reused=True), term, page, limit)
 
 
 def _page_sql(where: str, page: int, limit: int) -> str:
@@ -60,7 +64,7 @@ def search_entities_regex(
     spark: SparkSession, tables_dir: str, pattern: str = "sa.de|odonto", page: int = 2, limit: int = 10
 ) -> DataFrame:
     """One page of directory entries whose lower-cased name or tax id matches ``pattern``."""
-    return browse.search_page(load_directory(spark, tables_dir), pattern, page, limit, regex=True)
+    return browse.search_page(load_directory(spark, tables_dir, reused=True), pattern, page, limit, regex=True)
 
 
 SEARCH_ENTITIES_REGEX_SQL = _page_sql(
@@ -70,7 +74,7 @@ SEARCH_ENTITIES_REGEX_SQL = _page_sql(
 
 def lookup_entity(spark: SparkSession, tables_dir: str, tax_id: str | None = None) -> DataFrame:
     """The directory entry with exactly this tax id (by default, that of operator 001017)."""
-    directory = load_directory(spark, tables_dir)
+    directory = load_directory(spark, tables_dir, reused=True)
     key = tax_id if tax_id is not None else browse.tax_id_of(directory, DEFAULT_ENTITY)
     return browse.lookup(directory, key)
 
@@ -84,7 +88,7 @@ def entity_history(
     spark: SparkSession, tables_dir: str, tax_id: str | None = None, page: int = 1, limit: int = 100
 ) -> DataFrame:
     """One page of an operator's quarterly expenses by tax id, in period order."""
-    consolidated = load_consolidated(spark, tables_dir)
+    consolidated = materialize(load_consolidated(spark, tables_dir))
     key = tax_id if tax_id is not None else browse.tax_id_of(browse.entity_directory(consolidated), DEFAULT_ENTITY)
     return browse.history_page(consolidated, key, page, limit)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saldo.operators import reports
 from saldo.plans.ledger import load_consolidated
 from saldo.plans.sql import with_consolidated
+from saldo.session import materialize
 
 
 def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ TOP_STATES_SQL = with_consolidated(_TOP_STATES)
 
 def dashboard_statistics(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Market totals and the top states in one row."""
-    return reports.dashboard_statistics(load_consolidated(spark, tables_dir), k)
+    return reports.dashboard_statistics(materialize(load_consolidated(spark, tables_dir)), k)
 
 
 DASHBOARD_STATISTICS_SQL = with_consolidated(
@@ -159,7 +160,7 @@ PERIOD_EXPENSE_TOTALS_SQL = with_consolidated(
 
 def top_entities_per_quarter(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k largest spenders of each quarter and their share of its total."""
-    return reports.top_entities_per_quarter(load_consolidated(spark, tables_dir), k)
+    return reports.top_entities_per_quarter(materialize(load_consolidated(spark, tables_dir)), k)
 
 
 TOP_ENTITIES_PER_QUARTER_SQL = with_consolidated(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,3 +42,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/saldo/checkpoints")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and continues from the stored result.
+
+    Used where a job reads the same intermediate table in several branches (a table
+    and statistics derived from it, or two periods of it): without it each branch would
+    rescan and re-aggregate the raw inputs. The result is a reliable checkpoint in the
+    shared folder, so it also survives the loss of the executors that computed it and
+    cuts the lineage that a recovery would otherwise replay.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
