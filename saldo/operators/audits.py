@@ -15,6 +15,7 @@ from saldo.functions.text import has_mojibake, name_key, repair_mojibake
 from saldo.operators.graph import connected_components
 from saldo.operators.joins import join_dimension
 from saldo.operators.registry import SOURCES
+from saldo.session import materialize
 
 
 def audit_tax_ids(active: DataFrame, cancelled: DataFrame) -> DataFrame:
@@ -117,6 +118,9 @@ def hierarchy_overlap(expenses: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("amount") != 0).alias("n"), F.sum("amount").alias("amt"))
         .where(F.col("n") > 0)
     )
+    # Both sides of the prefix join read the per-code sums; store them once so the
+    # ledger is scanned once.
+    per_code = materialize(per_code)
     prefixes = (
         per_code.where(F.length("code") > 1)
         .select(

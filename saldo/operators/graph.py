@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.session import ensure_checkpoint_dir
+from saldo.session import materialize
 
 MAX_ROUNDS = 100
 
@@ -24,17 +24,15 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
     ``nodes``: one column ``node`` (string). ``memberships``: ``(node, hub)`` pairs.
     Returns ``(node, component, component_size)``.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = memberships.select("node", "hub").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    edges = materialize(memberships.select("node", "hub").distinct())
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         hub_labels = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         offered = edges.join(hub_labels, "hub").groupBy("node").agg(F.min("hub_label").alias("offered"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", "label", F.least("label", F.coalesce("offered", "label")).alias("new_label"))
-            .checkpoint()
+        updated = materialize(
+            labels.join(offered, "node", "left").select(
+                "node", "label", F.least("label", F.coalesce("offered", "label")).alias("new_label")
+            )
         )
         moved = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
         labels = updated.select("node", F.col("new_label").alias("label"))
