@@ -226,8 +226,9 @@ def heavy_hitters(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     by the line count, and the result meets any approximation bound.
     """
     keyed = lines.select(trim_all(F.col("reg_ans")).alias("entity_id")).where(F.col("entity_id").isNotNull())
-    counts = keyed.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n"))
-    total = keyed.select(F.count(F.lit(1))).scalar()
+    # One scan: the per-key counts are stored and the total is summed from them.
+    counts = materialize(keyed.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.select(F.sum("n")).scalar()
     return counts.select(
         "entity_id",
         F.col("n").cast("double").alias("lines_estimate"),
