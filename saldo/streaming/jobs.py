@@ -64,8 +64,9 @@ def streaming_quarter_totals(
     """Running expense totals per quarter as ledger lines land, however late.
 
     No watermark: a line landing years after its quarter still counts. The state is
-    one row per quarter and survives restarts in the checkpoint; every micro-batch
-    republishes the complete totals.
+    one row per quarter and survives restarts in the checkpoint. Every micro-batch
+    publishes the complete totals into its own folder (``totals/epoch=N``), so a
+    replayed batch rewrites only its own copy and readers take the newest one.
     """
     out = output_dir or run_dir(spark, "quarter_totals")
     lines = stream_table(spark, source_path or tables.table_path(tables_dir, tables.LEDGER_LINES), max_files_per_trigger)
@@ -77,10 +78,17 @@ def streaming_quarter_totals(
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/totals")
+        batch.write.mode("overwrite").parquet(f"{out}/totals/epoch={epoch_id}")
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/totals").select("year", "quarter", "total", "lines")
+    return latest_totals(spark, f"{out}/totals")
+
+
+def latest_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals published by the newest micro-batch."""
+    published = spark.read.parquet(folder)
+    newest = published.select(F.max("epoch")).scalar()
+    return published.where(F.col("epoch") == newest).select("year", "quarter", "total", "lines")
 
 
 def stream_expense_upsert(
@@ -95,8 +103,11 @@ def stream_expense_upsert(
     A streaming aggregate holds the running sum of every (operator, year, quarter);
     each micro-batch emits the keys it changed with their sums over all lines so far.
     Those rows are enriched and flagged, and the quarters they touch are rewritten:
-    their current rows minus the changed keys, plus the changed rows. Rewriting a
-    quarter with the same sums is idempotent, so replays never double count.
+    their current rows minus the changed keys, plus the changed rows. The new content
+    of those quarters is first committed to a staging folder of the batch; a replayed
+    batch re-applies a committed staging folder instead of recomputing it from a table
+    that a crash may have left half rewritten. Rewriting a quarter with the same rows
+    is idempotent, so replays never double count.
     """
     out = output_dir or run_dir(spark, "expense_upsert")
     table = f"{out}/consolidated"
@@ -105,6 +116,17 @@ def stream_expense_upsert(
     sums = sum_by_operator_quarter(expense_lines(lines))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
+        staging = f"{out}/staging/epoch={epoch_id}"
+        try:
+            staged = spark.read.parquet(staging).select(*CONSOLIDATED_COLUMNS)
+            staged.schema
+            # The batch must still run so the aggregate commits its state.
+            batch.write.format("noop").mode("overwrite").save()
+        except AnalysisException:
+            staged = stage(batch, staging)
+        write_partitions(staged, table)
+
+    def stage(batch: DataFrame, staging: str) -> DataFrame:
         changed = add_quality_flags(enrich(batch, master)).select(*CONSOLIDATED_COLUMNS).persist()
         try:
             current = spark.read.parquet(table).select(*CONSOLIDATED_COLUMNS)
@@ -125,10 +147,9 @@ def stream_expense_upsert(
             rows = kept.join(keys, same_key, "left_anti").select(*CONSOLIDATED_COLUMNS).unionByName(changed)
         else:
             rows = changed
-        staging = f"{out}/staging/epoch={epoch_id}"
         rows.write.mode("overwrite").parquet(staging)
-        write_partitions(spark.read.parquet(staging).select(*CONSOLIDATED_COLUMNS), table)
         changed.unpersist()
+        return spark.read.parquet(staging).select(*CONSOLIDATED_COLUMNS)
 
     _run(sums.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/_checkpoint")
     return spark.read.parquet(table).select(*CONSOLIDATED_COLUMNS)

@@ -83,3 +83,21 @@ def test_archive_stream_lands_each_archive_once(spark, sf01_dir, tmp_path):
     assert result.exceptAll(batch).count() == 0
     rejects = landed_rejects(spark, f"{out}/landing")
     assert rejects.count() == rejects.distinct().count() == files.archive_rejects(spark, sf01_dir).count()
+
+
+def test_expense_upsert_recovers_from_a_crash_mid_rewrite(spark, small, tmp_path):
+    source, later = arrive_in_two_waves(tmp_path, os.path.join(small, "ledger_lines.parquet"), 4)
+    for p in later:
+        shutil.copy(p, source)
+    out = tmp_path / "out"
+    jobs.stream_expense_upsert(spark, small, output_dir=str(out), source_path=source, max_files_per_trigger=1)
+    # Simulate a crash after the last batch staged its rows but before it finished
+    # rewriting the table: its commit marker is gone and one partition it touched too.
+    last = max(int(p.name) for p in (out / "_checkpoint" / "commits").iterdir() if p.name.isdigit())
+    for marker in (str(last), f".{last}.crc"):
+        (out / "_checkpoint" / "commits" / marker).unlink(missing_ok=True)
+    staged = spark.read.parquet(str(out / "staging" / f"epoch={last}")).select("year", "quarter").first()
+    shutil.rmtree(out / "consolidated" / f"year={staged['year']}" / f"quarter={staged['quarter']}")
+    result = jobs.stream_expense_upsert(spark, small, output_dir=str(out), source_path=source, max_files_per_trigger=1)
+    batch = ledger.consolidate_expenses(spark, small)
+    assert result.exceptAll(batch).count() == 0 and batch.exceptAll(result).count() == 0
