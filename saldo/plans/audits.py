@@ -98,6 +98,22 @@ def registry_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.conflicts(*_registries(spark, tables_dir))
 
 
+_CONFLICT_COLUMNS = ("tax_id", "legal_name", "category", "state")
+
+REGISTRY_CONFLICTS_SQL = f"""WITH {REGISTRY_LINES_CTE},
+firsts AS (SELECT * FROM registry_lines WHERE entity_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY entity_id, file_rank ORDER BY row_no) = 1),
+pairs AS (SELECT a.entity_id, a.tax_id AS a_tax_id, c.tax_id AS c_tax_id, a.legal_name AS a_legal_name,
+                 c.legal_name AS c_legal_name, a.category AS a_category, c.category AS c_category,
+                 a.state AS a_state, c.state AS c_state
+          FROM firsts a JOIN firsts c ON a.entity_id = c.entity_id AND a.file_rank = 1 AND c.file_rank = 2)
+""" + "\nUNION ALL\n".join(
+    f"SELECT entity_id, '{c}' AS column_name, a_{c} AS active_value, c_{c} AS cancelled_value FROM pairs "
+    f"WHERE a_{c} IS DISTINCT FROM c_{c}"
+    for c in _CONFLICT_COLUMNS
+)
+
+
 def duplicate_ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger lines landed more than once, identical in every column."""
     return audits.duplicate_lines(_lines(spark, tables_dir))
@@ -181,6 +197,13 @@ def tag_archive_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.archive_name_periods(names)
 
 
+_LY, _LQ = period_sql("name", lenient=True)
+_NY, _NQ = period_sql("name")
+
+TAG_ARCHIVE_PERIODS_SQL = f"""WITH names AS (SELECT archive AS name FROM ledger_lines UNION SELECT name FROM ledger_archives)
+SELECT name, {_NY} AS year, {_NQ} AS quarter, {_LY} AS lenient_year, {_LQ} AS lenient_quarter FROM names"""
+
+
 def route_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed paths classified as registry files, ledger archives or neither."""
     paths = tables.read_table(spark, tables_dir, tables.LEDGER_ARCHIVES).select("path").unionByName(

@@ -13,6 +13,7 @@ from saldo.operators.expenses import CONSOLIDATED_COLUMNS, consolidate, expense_
 from saldo.operators.joins import join_periods
 from saldo.operators.registry import REGISTRY_COLUMNS, build_master
 from saldo.plans.ledger import load_master
+from saldo.plans.sql import MASTER_CTE, period_sql, with_consolidated
 from saldo.session import run_dir
 
 DEFAULT_CUTOFF = datetime.datetime(2020, 1, 1)
@@ -106,3 +107,26 @@ def upsert_operator_dim(spark: SparkSession, tables_dir: str, store_dir: str | N
     merged = merge_dimension(spark.read.parquet(f"{store}/version=1"), batch2)
     merged.write.mode("overwrite").parquet(f"{store}/version=2")
     return spark.read.parquet(f"{store}/version=2").select(*DIM_COLUMNS, "action")
+
+
+_Y, _Q = period_sql("archive")
+
+MERGE_CONSOLIDATED_PERIODS_SQL = with_consolidated(
+    f""", changed AS (
+  SELECT DISTINCT {_Y} AS year, {_Q} AS quarter FROM ledger_lines
+  WHERE landed_at >= TIMESTAMP '2020-01-01 00:00:00' AND {_Y} IS NOT NULL
+    AND regexp_matches(description, 'EVENTO|SINISTRO', 'i'))
+SELECT f.*, (c.year IS NOT NULL) AS rewritten FROM flagged f LEFT JOIN changed c USING (year, quarter)"""
+)
+
+UPSERT_OPERATOR_DIM_SQL = f"""WITH {MASTER_CTE},
+cancelled_only AS (
+  SELECT entity_id, tax_id, legal_name, category, state FROM registry_lines
+  WHERE file_rank = 2 AND entity_id IS NOT NULL AND entity_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY row_no) = 1)
+SELECT m.entity_id, m.tax_id, m.legal_name, m.category, m.state,
+       CASE WHEN c.entity_id IS NULL THEN 'inserted'
+            WHEN m.tax_id IS DISTINCT FROM c.tax_id OR m.legal_name IS DISTINCT FROM c.legal_name
+              OR m.category IS DISTINCT FROM c.category OR m.state IS DISTINCT FROM c.state THEN 'updated'
+            ELSE 'unchanged' END AS action
+FROM master m LEFT JOIN cancelled_only c USING (entity_id)"""

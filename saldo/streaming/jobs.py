@@ -14,6 +14,7 @@ from saldo.operators.expenses import (
 )
 from saldo.plans.incremental import write_partitions
 from saldo.plans.ledger import load_master
+from saldo.plans.sql import with_consolidated
 from saldo.session import run_dir
 from saldo.sources.landing import land_archives, landed_lines
 from saldo.streaming.sources import stream_table
@@ -153,3 +154,11 @@ def stream_expense_upsert(
 
     _run(sums.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/_checkpoint")
     return spark.read.parquet(table).select(*CONSOLIDATED_COLUMNS)
+
+
+STREAMING_QUARTER_TOTALS_SQL = with_consolidated(
+    "SELECT year, quarter, CAST(sum(amount) FILTER (WHERE amount <> 0) AS DECIMAL(18,2)) AS total, "
+    "count(*) FILTER (WHERE amount <> 0) AS lines FROM expense_lines GROUP BY year, quarter "
+    "HAVING count(*) FILTER (WHERE amount <> 0) > 0"
+)
+STREAM_EXPENSE_UPSERT_SQL = with_consolidated("SELECT * FROM flagged")

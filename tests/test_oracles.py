@@ -3,7 +3,8 @@
 import pytest
 from helpers import assert_same
 
-from saldo.plans import audits, browse, reports, warehouse
+from saldo.plans import audits, browse, files, incremental, reports, warehouse
+from saldo.streaming import jobs as streaming
 
 CASES = [
     (warehouse.period_bounds, warehouse.PERIOD_BOUNDS_SQL, False),
@@ -67,3 +68,23 @@ AUDIT_CASES = [
 @pytest.mark.parametrize("job,sql", AUDIT_CASES, ids=[c[0].__name__ for c in AUDIT_CASES])
 def test_audit_matches_sql(spark, tables_dir, duck, job, sql):
     assert_same(job(spark, tables_dir), duck, sql)
+
+
+
+MORE_CASES = [
+    (audits.registry_conflicts, audits.REGISTRY_CONFLICTS_SQL),
+    (audits.tag_archive_periods, audits.TAG_ARCHIVE_PERIODS_SQL),
+    (files.export_consolidated_csv, files.EXPORT_CONSOLIDATED_CSV_SQL),
+    (files.read_consolidated_export, files.READ_CONSOLIDATED_EXPORT_SQL),
+    (files.export_report_csv, files.EXPORT_REPORT_CSV_SQL),
+    (files.read_report_export, files.READ_REPORT_EXPORT_SQL),
+    (incremental.merge_consolidated_periods, incremental.MERGE_CONSOLIDATED_PERIODS_SQL),
+    (incremental.upsert_operator_dim, incremental.UPSERT_OPERATOR_DIM_SQL),
+    (streaming.streaming_quarter_totals, streaming.STREAMING_QUARTER_TOTALS_SQL),
+    (streaming.stream_expense_upsert, streaming.STREAM_EXPENSE_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_file_and_stream_jobs_match_sql(spark, tables_dir, duck, job, sql):
+    assert_same(job(spark, tables_dir), duck, sql)
