@@ -6,13 +6,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.sources.archives import LINE_COLUMNS, scan_archives
+from saldo.sources.archives import LINE_COLUMNS, SCAN_SCHEMA, scan_archives
 
 
 def landed_paths(spark: SparkSession, landing_dir: str) -> DataFrame | None:
     """Archive paths already landed (one ``done`` row each), or None before the first run."""
     try:
-        rows = spark.read.parquet(f"{landing_dir}/rows")
+        rows = _rows(spark, landing_dir)
         rows.schema
     except AnalysisException:
         return None
@@ -35,15 +35,18 @@ def land_archives(archives: DataFrame, landing_dir: str) -> DataFrame:
     return landed_lines(spark, landing_dir)
 
 
+def _rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landing table with its declared schema (also when a run landed no rows)."""
+    return spark.read.schema(SCAN_SCHEMA).parquet(f"{landing_dir}/rows")
+
+
 def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return (
-        spark.read.parquet(f"{landing_dir}/rows").where(F.col("kind") == "line").select(*LINE_COLUMNS)
-    )
+    return _rows(spark, landing_dir).where(F.col("kind") == "line").select(*LINE_COLUMNS)
 
 
 def landed_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
     return (
-        spark.read.parquet(f"{landing_dir}/rows")
+        _rows(spark, landing_dir)
         .where(F.col("kind") == "reject")
         .select("path", "member", "reason")
     )

@@ -136,3 +136,24 @@ def test_exports_round_trip(spark, golden_dir, tmp_path):
     assert parsed[0]["total"] == D("5400.00")
     missing = exports.read_consolidated_csv(spark, str(tmp_path / "absent"))
     assert missing.count() == 0 and "amount" in missing.columns
+
+
+def test_etl_writes_nothing_without_input(spark, golden_dir, tmp_path):
+    no_registry = write_tables(
+        tmp_path / "no_registry",
+        operators_active=registry_frame([]),
+        operators_cancelled=registry_frame([]),
+        ledger_archives=pd.read_parquet(f"{golden_dir}/ledger_archives.parquet"),
+    )
+    out = tmp_path / "out1"
+    assert files.run_expense_etl(spark, str(no_registry), output_dir=str(out)).count() == 0
+    assert not out.exists()
+    no_lines = write_tables(
+        tmp_path / "no_lines",
+        operators_active=registry_frame(ACTIVE),
+        operators_cancelled=registry_frame(CANCELLED),
+        ledger_archives=pd.read_parquet(f"{golden_dir}/ledger_archives.parquet").head(0),
+    )
+    out = tmp_path / "out2"
+    assert files.run_expense_etl(spark, str(no_lines), output_dir=str(out)).count() == 0
+    assert not (out / "consolidated_csv").exists() and not (out / "report_csv").exists()
