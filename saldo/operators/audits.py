@@ -174,9 +174,9 @@ def late_landings(lines: DataFrame, max_delay_days: int = 180) -> DataFrame:
     ntz = isinstance(lines.schema["landed_at"].dataType, TimestampNTZType)
     make = F.make_timestamp_ntz if ntz else F.make_timestamp
     quarter_end = make(next_year, next_month, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    landed_seconds = F.unix_seconds(F.col("landed_at").cast("timestamp"))
-    end_seconds = F.unix_seconds(F.col("quarter_end").cast("timestamp"))
-    delay = landed_seconds - end_seconds
+    # Seconds between two timestamps of the same kind; no time zone enters for
+    # zone-less timestamps, so daylight-saving changes cannot shift the delay.
+    delay = F.timestamp_diff("SECOND", F.col("quarter_end"), F.col("landed_at"))
     return (
         per_archive_period.withColumn("quarter_end", quarter_end)
         .withColumn("delay", delay)

@@ -7,6 +7,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from saldo import tables
 from saldo.operators.expenses import CONSOLIDATED_COLUMNS, consolidate, expense_lines
@@ -33,9 +34,16 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CONSOLIDATED_COLUMNS)
 
 
-def changed_periods(lines: DataFrame, since) -> DataFrame:
+def instant(lines: DataFrame, moment: datetime.datetime):
+    """``moment`` as a literal of the same timestamp type as ``landed_at``, built from its
+    text so that no time-zone conversion shifts it."""
+    kind = "timestamp_ntz" if isinstance(lines.schema["landed_at"].dataType, TimestampNTZType) else "timestamp"
+    return F.lit(moment.isoformat(sep=" ")).cast(kind)
+
+
+def changed_periods(lines: DataFrame, since: datetime.datetime) -> DataFrame:
     """Quarters holding an expense line landed at or after ``since``."""
-    fresh = lines.where(F.col("landed_at") >= F.lit(since))
+    fresh = lines.where(F.col("landed_at") >= instant(lines, since))
     return expense_lines(fresh).select("year", "quarter").distinct()
 
 
@@ -60,7 +68,7 @@ def merge_consolidated_periods(
     table = table_dir or run_dir(spark, "consolidated_by_period")
     lines = tables.read_table(spark, tables_dir, tables.LEDGER_LINES)
     master = load_master(spark, tables_dir)
-    first_run = consolidate(expense_lines(lines.where(F.col("landed_at") < F.lit(cutoff))), master)
+    first_run = consolidate(expense_lines(lines.where(F.col("landed_at") < instant(lines, cutoff))), master)
     write_partitions(first_run, table)
     touched = reconsolidate_changed(lines, master, table, cutoff)
     marks = touched.withColumn("rewritten", F.lit(True))
