@@ -38,20 +38,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/saldo/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/saldo/checkpoints")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once and continues from the stored result.
 
     Used where a job reads the same intermediate table in several branches (a table
     and statistics derived from it, or two periods of it): without it each branch would
-    rescan and re-aggregate the raw inputs. The result is a reliable checkpoint in the
-    shared folder, so it also survives the loss of the executors that computed it and
-    cuts the lineage that a recovery would otherwise replay.
+    rescan and re-aggregate the raw inputs. The result is written once as a Parquet
+    table in a fresh folder below the shared folder and read back, so it survives the
+    loss of the executors that computed it, cuts the lineage a recovery would replay,
+    and gives the optimizer exact sizes. (``DataFrame.checkpoint()`` would compute its
+    input twice unless it were also cached.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, "intermediate")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
