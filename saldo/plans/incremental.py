@@ -15,7 +15,7 @@ from saldo.operators.joins import join_periods
 from saldo.operators.registry import REGISTRY_COLUMNS, build_master
 from saldo.plans.ledger import load_master
 from saldo.plans.sql import MASTER_CTE, period_sql, with_consolidated
-from saldo.session import run_dir
+from saldo.session import materialize, run_dir
 
 DEFAULT_CUTOFF = datetime.datetime(2020, 1, 1)
 
@@ -53,7 +53,9 @@ def reconsolidate_changed(lines: DataFrame, master: DataFrame, table: str, since
     Only lines of the touched quarters are read again (the period filter runs before
     the aggregation), and untouched partitions keep their files.
     """
-    touched = changed_periods(lines, since)
+    # The changed quarters are stored once: they pick the lines to reread and, later,
+    # mark the rewritten rows, and each use would otherwise rescan the ledger.
+    touched = materialize(changed_periods(lines, since))
     affected = join_periods(expense_lines(lines), touched, "left_semi")
     write_partitions(consolidate(affected, master), table)
     return touched
