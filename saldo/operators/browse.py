@@ -40,9 +40,8 @@ def search_directory(directory: DataFrame, term: str = "", regex: bool = False)
     contains it. Literal by default; with ``regex=True`` the term is a Java regular
     expression searched anywhere (an invalid pattern raises)."""
     if regex:
-        import re
-
-        re.compile(term)
+        # Fail fast on an invalid pattern, compiled by the same (Java) engine that runs it.
+        directory.sparkSession.range(1).select(F.lit("").rlike(term)).collect()
         cond = F.lower(F.col("legal_name")).rlike(term) | F.col("tax_id").rlike(term)
     elif term == "":
         return directory

@@ -169,3 +169,8 @@ def test_pages_tile_the_result(spark, sf01_dir):
         assert all(r["total_items"] == len(full) and r["total_pages"] == math.ceil(len(full) / 7) for r in rows)
         tiled += [r["tax_id"] for r in rows]
     assert tiled == full
+
+
+def test_regex_search_uses_the_java_dialect(spark, sf01_dir):
+    letters = browse.search_entities_regex(spark, sf01_dir, pattern=r"^\p{L}", page=1, limit=100)
+    assert letters.count() > 0
