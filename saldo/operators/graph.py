@@ -1,11 +1,11 @@
-"""Connected components over a bipartite node-to-hub graph, by label propagation.
-
-Links are never expanded into node pairs: each node joins the hubs it belongs to (a
-shared tax-id root, a shared name), so a hub with a third of all nodes costs one row
-per member, not a quadratic number of pairs. Every round takes the smallest label per
-hub, then per node, with partial aggregation; the labels are checkpointed to the
-shared folder each round so the lineage stays short and a lost executor recomputes
-one round at most.
+"""Connected components by random contraction.
+
+In every round each node moves to the neighbour (or itself) with the smallest random
+rank, and edges that now join a node to itself disappear. A constant share of the nodes
+vanishes per round in expectation, so long chains take as few rounds as dense groups.
+Ranks are taken with partial aggregation and every round's tables are stored in the
+shared folder, so a node with a third of all edges stays spread over many tasks and a
+lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -15,30 +15,47 @@ from pyspark.sql import functions as F
 
 from saldo.session import materialize
 
-MAX_ROUNDS = 100
 
+def contract(edges: DataFrame) -> DataFrame:
+    """Labels every node of ``edges`` (columns ``src``, ``dst`` of one type) with a node
+    of its component: ``(node, root)``, the same ``root`` for all nodes of a component.
+    """
+    edges = materialize(edges.select("src", "dst").where("src != dst").distinct())
+    labels = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    labels = labels.select("node", F.col("node").alias("root"))
+    seed = 0
+    while not edges.isEmpty():
+        seed += 1
+        ends = edges.select("src", "dst").union(edges.select("dst", "src"))
+        moves = materialize(
+            ends.groupBy("src")
+            .agg(F.min(F.struct(F.xxhash64("dst", F.lit(seed)).alias("rank"), "dst")).alias("best"))
+            .select(
+                F.col("src").alias("root"),
+                F.least("best", F.struct(F.xxhash64("src", F.lit(seed)).alias("rank"), F.col("src").alias("dst")))["dst"].alias("to"),
+            )
+        )
+        edges = materialize(
+            edges.join(moves.select(F.col("root").alias("src"), F.col("to").alias("a")), "src")
+            .join(moves.select(F.col("root").alias("dst"), F.col("to").alias("b")), "dst")
+            .where("a != b")
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct()
+        )
+        labels = labels.join(moves, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+    return materialize(labels)
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Labels every node with the smallest node id of its component.
 
-    ``nodes``: one column ``node`` (string). ``memberships``: ``(node, hub)`` pairs.
+    ``nodes``: one column ``node`` (string). ``memberships``: ``(node, hub)`` pairs, so a
+    shared property costs one row per member instead of one per pair of members.
     Returns ``(node, component, component_size)``.
     """
-    edges = materialize(memberships.select("node", "hub").distinct())
-    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        hub_labels = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        offered = edges.join(hub_labels, "hub").groupBy("node").agg(F.min("hub_label").alias("offered"))
-        updated = materialize(
-            labels.join(offered, "node", "left").select(
-                "node", "label", F.least("label", F.coalesce("offered", "label")).alias("new_label")
-            )
-        )
-        moved = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+    edges = memberships.select(F.concat(F.lit("n"), "node").alias("src"), F.concat(F.lit("h"), "hub").alias("dst"))
+    roots = contract(edges).where(F.col("node").startswith("n")).select(F.expr("substring(node, 2)").alias("node"), "root")
+    labelled = nodes.select("node").distinct().join(roots, "node", "left")
+    labelled = labelled.select("node", F.coalesce("root", F.concat(F.lit("n"), "node")).alias("root"))
+    groups = labelled.groupBy("root").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(groups, "root").select("node", "component", "component_size")
