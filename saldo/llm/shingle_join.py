@@ -32,8 +32,10 @@ from saldo.llm.words import LOWER, hashes, mix, slices, spans, windows
 from saldo.operators.graph import contract
 from saldo.session import materialize
 
-GROUPS = 32  # coordinates of a count vector
+GROUP_BITS = 7  # 128 coordinates of a count vector
+GROUPS = 1 << GROUP_BITS
 FANOUT = 16
+PAIRS = 1 << 14  # pairs whose bounds are computed at once
 BLOCK_ROWS = 1000  # members of a component, or queries, that meet in one comparison
 TASK_ROWS = 4000
 
@@ -116,7 +118,7 @@ def stored_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (len(found), np.bincount((found >> np.uint64(59)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes(), found.tobytes())
+                (len(found), np.bincount((found >> np.uint64(64 - GROUP_BITS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes(), found.tobytes())
                 for _, found in shingle_sets(batch.column("text"), words)
             ]
             if rows:
@@ -149,9 +151,10 @@ class CountTree:
         query, node = (a.ravel() for a in np.indices((len(sizes), len(self.levels[-1][0]))))
         for depth in range(len(self.levels) - 1, -1, -1):
             low, high = self.levels[depth]
-            bound = np.zeros(len(query), np.int64)
-            for group in range(counts.shape[1]):
-                bound += np.minimum(counts[query, group], high[node, group])
+            bound = np.concatenate(
+                [np.minimum(counts[query[i : i + PAIRS]], high[node[i : i + PAIRS]]).sum(axis=1) for i in range(0, len(query), PAIRS)]
+                or [np.empty(0, np.int64)]
+            )
             fits = (100 + self.percent) * bound >= self.percent * (sizes[query] + low[node])
             query, node = query[fits], node[fits]
             if depth:
@@ -279,6 +282,17 @@ def open_candidates(shared: DataFrame, roots: DataFrame, sets: DataFrame, percen
     )
 
 
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """``(key, set_id, copies)``: the keys that different sets share, one key where several
+    are shared by the same sets. ``copies`` counts the documents with that set.
+    """
+    several = keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").select("key")
+    shared = materialize(keys.join(several, "key").groupBy("key", "set_id").agg(F.count(F.lit(1)).alias("copies")))
+    member = F.xxhash64("set_id")
+    alike = shared.groupBy("key").agg(F.bit_xor(member).alias("x"), F.bit_xor(F.xxhash64(member)).alias("y"))
+    return shared.join(alike.groupBy("x", "y").agg(F.min("key").alias("key")).select("key"), "key")
+
+
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: documents joined by links of similar texts.
 
@@ -289,15 +303,14 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     documents with equal ids. Needs ``doc_id`` and ``text``; other columns are ignored.
     """
     found = materialize(summarise(docs, words, percent))
-    keys = found.select(F.explode("keys").alias("key"), "set_id")
-    hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    shared = materialize(keys.join(hubs.select("key", "hub"), "key").distinct())
+    shared = materialize(shared_keys(found.select(F.explode("keys").alias("key"), "set_id")))
 
     chosen = shared.select("set_id").distinct()
     chosen = found.select("set_id", "doc_id").join(chosen, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     sets = materialize(stored_sets(docs, materialize(chosen), words).dropDuplicates(["set_id"]))
 
-    stars = materialize(shared.where("set_id != hub").select(F.col("set_id").alias("query"), F.col("hub").alias("target")).distinct())
+    hubs = shared.groupBy("key").agg(F.max_by("set_id", F.struct("copies", "set_id")).alias("target"))
+    stars = materialize(shared.join(hubs, "key").where("set_id != target").select(F.col("set_id").alias("query"), "target").distinct())
     hub_sets = stars.select("target").distinct().select("target", F.col("target").alias("member"))
     links = materialize(verify(stars, hub_sets, sets, percent))
 
