@@ -7,10 +7,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.llm import shingle_join
+from saldo.llm import quality_rules, shingle_join
 from saldo.tables import read_table
 
 
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85% or more."""
     return shingle_join.jaccard_components(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text counts of every document and whether the quality rules keep it."""
+    found = quality_rules.judge(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
