@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm import decontamination, quality_rules, secret_scans, shingle_join, source_mixing, url_filters
+from saldo.llm import decontamination, language_id, quality_rules, secret_scans, shingle_join, source_mixing, url_filters
 from saldo.tables import read_table
 
 SITE_RULES = (
@@ -57,3 +57,8 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85% or more."""
     return shingle_join.jaccard_components(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def name_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    return language_id.cross_label(read_table(spark, tables_dir, "documents")).select("doc_id", "held_out", "lang_pred", "score")
