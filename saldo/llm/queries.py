@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm import decontamination, language_id, quality_rules, secret_scans, shingle_join, source_mixing, url_filters
+from saldo.llm import (
+    chat_formatting,
+    decontamination,
+    language_id,
+    license_scans,
+    lm_scoring,
+    quality_rules,
+    secret_scans,
+    shingle_join,
+    source_mixing,
+    url_filters,
+)
 from saldo.tables import read_table
 
 SITE_RULES = (
@@ -62,3 +73,18 @@ def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def name_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
     return language_id.cross_label(read_table(spark, tables_dir, "documents")).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable a language model finds every text, learned from six sevenths of them."""
+    return lm_scoring.score(read_table(spark, tables_dir, "documents"), language_id.held_out(folds=7, fold=2))
+
+
+def render_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dialogue from the view of each participant, as training text with masks."""
+    return chat_formatting.rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def find_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scans.find_notices(read_table(spark, tables_dir, "documents"))
