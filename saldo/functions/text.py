@@ -40,6 +40,6 @@ def repair_mojibake(text: Column) -> Column:
 
     Null when a character lies outside Latin-1 or the bytes are not valid UTF-8.
     """
-    latin1_only = text.rlike(r"^[\x{00}-\x{FF}]*$")
+    latin1_only = text.rlike(r"\A[\x{00}-\x{FF}]*\z")
     raw = F.encode(text, "ISO-8859-1").cast("string")
     return F.when(latin1_only, F.try_validate_utf8(raw))

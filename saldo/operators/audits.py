@@ -3,7 +3,7 @@ republications, account hierarchy, text encoding, landing delays and names."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -13,7 +13,6 @@ from saldo.functions.periods import archive_period
 from saldo.functions.tax_ids import tax_id_digits, tax_id_problem, tax_id_root
 from saldo.functions.text import has_mojibake, name_key, repair_mojibake
 from saldo.operators.graph import connected_components
-from saldo.operators.joins import join_dimension
 from saldo.operators.registry import SOURCES
 from saldo.session import materialize
 
@@ -108,8 +107,8 @@ def hierarchy_overlap(expenses: DataFrame) -> DataFrame:
 
     Lines are first summed per (operator, quarter, account code), counting only lines
     with a non-zero amount (null and zero amounts add nothing to the sums), so a hot
-    operator is pre-aggregated; each code then emits its proper prefixes, and a code is a parent
-    when it equals a prefix of another code in its group. No pairs of lines are formed.
+    operator is pre-aggregated. Codes that start with another code follow it in text
+    order, so a code is a parent exactly when the next one starts with it.
     """
     group = ["entity_id", "year", "quarter"]
     per_code = (
@@ -118,29 +117,8 @@ def hierarchy_overlap(expenses: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("amount") != 0).alias("n"), F.sum("amount").alias("amt"))
         .where(F.col("n") > 0)
     )
-    # Both sides of the prefix join read the per-code sums; store them once so the
-    # ledger is scanned once.
-    per_code = materialize(per_code)
-    prefixes = (
-        per_code.where(F.length("code") > 1)
-        .select(
-            F.col("entity_id").alias("p_entity_id"),
-            F.col("year").alias("p_year"),
-            F.col("quarter").alias("p_quarter"),
-            F.explode(F.expr("transform(sequence(1, length(code) - 1), i -> substring(code, 1, i))")).alias("prefix"),
-        )
-        .distinct()
-        .withColumn("is_parent", F.lit(True))
-    )
-    cond = (
-        F.col("entity_id").eqNullSafe(F.col("p_entity_id"))
-        & (F.col("year") == F.col("p_year"))
-        & (F.col("quarter") == F.col("p_quarter"))
-        & (F.col("code") == F.col("prefix"))
-    )
-    flagged = per_code.join(prefixes, cond, "left").select(
-        *group, "n", "amt", F.coalesce("is_parent", F.lit(False)).alias("is_parent")
-    )
+    following = F.lead("code").over(Window.partitionBy(*group).orderBy("code"))
+    flagged = per_code.withColumn("is_parent", F.coalesce(following.startswith(F.col("code")), F.lit(False)))
     return (
         flagged.groupBy(*group)
         .agg(
@@ -258,6 +236,6 @@ def route_paths(paths: DataFrame) -> DataFrame:
 
 def not_yet_landed(archives: DataFrame, landed: DataFrame) -> DataFrame:
     """Archives whose file name has not landed before (names compare exactly)."""
-    return join_dimension(archives.select("path", "name"), landed.select("name"), "name", "left_anti").select(
+    return archives.select("path", "name").join(landed.select("name"), "name", "left_anti").select(
         "path", "name"
     )

@@ -68,7 +68,7 @@ def duplicate_keys(active: DataFrame, cancelled: DataFrame) -> DataFrame:
             F.count_if(F.col("file_rank") == 1).alias("active_rows"),
             F.count_if(F.col("file_rank") == 2).alias("cancelled_rows"),
             F.count("*").alias("lines"),
-            F.size(F.collect_set(record)).cast("long").alias("distinct_records"),
+            F.count_distinct(record).alias("distinct_records"),
         )
         .where(F.col("lines") >= 2)
         .select("entity_id", "active_rows", "cancelled_rows", "distinct_records")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.operators.expenses import consolidate_lines, expense_lines
-from saldo.operators.joins import broadcast_if_bounded
+from saldo.functions.keys import trim_all
+from saldo.functions.periods import archive_period
+from saldo.operators.expenses import CONSOLIDATED_COLUMNS, consolidate_lines, expense_lines
 from saldo.operators.registry import build_master
 from saldo.plans.sql import EXPENSE_LINES_CTE, LENIENT_CONSOLIDATED_CTE, MASTER_CTE, with_consolidated
+from saldo.session import materialize
 
 
 def load_expense_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,12 +19,10 @@ def load_expense_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The registry master, marked for broadcast when the registries are provably small
-    (the count of raw registry lines bounds the number of master records)."""
+    """The registry master; Spark broadcasts it where its measured size allows."""
     active = tables.read_table(spark, tables_dir, tables.OPERATORS_ACTIVE)
     cancelled = tables.read_table(spark, tables_dir, tables.OPERATORS_CANCELLED)
-    lines = active.select("row_no").unionByName(cancelled.select("row_no"))
-    return broadcast_if_bounded(build_master(active, cancelled), bound=lines)
+    return build_master(active, cancelled)
 
 
 def load_consolidated(spark: SparkSession, tables_dir: str, master: DataFrame | None = None) -> DataFrame:
@@ -54,6 +55,46 @@ def consolidate_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 CONSOLIDATE_EXPENSES_SQL = with_consolidated("SELECT * FROM flagged")
 
 
+def latest_archives(lines: DataFrame) -> DataFrame:
+    """``(archive, year, quarter)``: of each quarter the archive that landed last, or the
+    greatest name where several did. Periods follow the lenient archive-name rule."""
+    year, quarter = archive_period(F.col("archive"), lenient=True)
+    landed = lines.groupBy("archive").agg(F.max("landed_at").alias("landed_at"))
+    dated = landed.select("archive", "landed_at", year.alias("year"), quarter.alias("quarter")).where("year is not null")
+    return dated.groupBy("year", "quarter").agg(F.max_by("archive", F.struct("landed_at", "archive")).alias("archive"))
+
+
+def consolidate_latest_republication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated table from the newest archive of each quarter only, so that money
+    of a quarter published again is not added twice. ``archive`` names the one used."""
+    lines = tables.read_table(spark, tables_dir, tables.LEDGER_LINES)
+    used = materialize(latest_archives(lines))
+    kept = lines.join(used.select("archive"), "archive", "left_semi")
+    return consolidate_lines(kept, load_master(spark, tables_dir), lenient=True).join(used, ["year", "quarter"]).select(
+        *CONSOLIDATED_COLUMNS, "archive"
+    )
+
+
+def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registry line per operator in file order, active file first, marking changes of
+    tax id, name and state from one line to the next."""
+    files = [("active", tables.OPERATORS_ACTIVE), ("cancelled", tables.OPERATORS_CANCELLED)]
+    columns = ("row_no", "tax_id", "legal_name", "state", "registered_on")
+    parts = [
+        tables.read_table(spark, tables_dir, table).select(trim_all(F.col("entity_id")).alias("entity_id"), F.lit(source).alias("source"), *columns)
+        for source, table in files
+    ]
+    order = Window.partitionBy("entity_id").orderBy("source", *columns)
+    position = F.row_number().over(order)
+
+    def changed(column: str):
+        return ((position > 1) & ~F.col(column).eqNullSafe(F.lag(column).over(order))).alias(f"{column}_changed")
+
+    return parts[0].unionByName(parts[1]).where("entity_id != ''").select(
+        "entity_id", position.alias("position"), "source", *columns, *map(changed, ("tax_id", "legal_name", "state"))
+    )
+
+
 def consolidate_expenses_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consolidated table with periods read by the lenient archive-name rule.
 

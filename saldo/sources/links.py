@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from saldo.functions.periods import archive_period
 from saldo.functions.urls import resolve_url
-from saldo.operators.joins import join_dimension
 
 # An opening anchor tag, in any case, up to its closing ">".
 ANCHOR_TAG = r"(?is)<a(?:\s[^>]*)?>"
@@ -66,7 +65,7 @@ def select_recent_archives(links: DataFrame, root: str = LEDGER_ROOT, n: int = 3
         .withColumn("url", F.concat(F.lit(root), F.col("year_dir"), F.lit("/")))
     )
     candidates = links.where(F.lower(F.col("href")).endswith(".zip") & F.col("href").rlike(r"[1-4].*[tT]"))
-    chosen = join_dimension(candidates, years, "url", "inner")
+    chosen = candidates.join(years, "url")
     order = [F.col("year_dir").desc(), F.col("pos").asc()]
     head = chosen.orderBy(*order).limit(n)
     return head.select(
@@ -89,7 +88,7 @@ def select_latest_archives(links: DataFrame, root: str = LEDGER_ROOT, n: int = 3
     candidates = links.where(F.lower(F.col("href")).endswith(".zip") & F.col("href").rlike(r"[1-4].*[tT]"))
     file_name = F.regexp_extract(F.col("href"), r"([^/]*)$", 1)
     year, quarter = archive_period(file_name, lenient=True)
-    dated = join_dimension(candidates, years, "url", "inner").select(
+    dated = candidates.join(years, "url").select(
         "year_dir", "pos", "href", "link", year.alias("year"), quarter.alias("quarter")
     ).where(F.col("year").isNotNull())
     order = [F.col("year").desc(), F.col("quarter").desc(), F.col("year_dir").desc(), F.col("pos").asc()]
@@ -110,7 +109,7 @@ def select_registry_files(
         [(i, d, t, base + d, t.lower().removesuffix(".csv")) for i, (d, t) in enumerate(targets)],
         "ord int, directory string, target string, url string, stem string",
     )
-    matches = join_dimension(links, wanted.select("url", "stem"), "url", "inner").where(
+    matches = links.join(wanted.select("url", "stem"), "url").where(
         F.lower(F.col("href")).contains(F.col("stem"))
     )
     first = matches.groupBy("url").agg(F.min_by(F.struct("href", "link"), F.col("pos")).alias("m"))

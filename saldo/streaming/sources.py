@@ -13,9 +13,12 @@ def file_pattern(path: str) -> str:
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reads a Parquet table as a stream of arriving files, with the table's schema."""
+    """Reads a Parquet table as a stream of arriving files, with the table's schema.
+
+    Files count however old their modification time is, as copies may keep old times.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(file_pattern(path))
