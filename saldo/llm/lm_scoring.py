@@ -31,6 +31,7 @@ FREQUENT, SHAPES = 15, 17
 CLASSES = FREQUENT + SHAPES
 ROW_BITS = 14  # rows of the weight table that features hash to
 BATCH = 4096
+BLOCK_TOKENS = 200_000  # tokens whose features are held at once
 RATE, CALM = 0.7, 4.0  # step size, and how many sightings of a feature halve its noise
 ROUNDS = 2
 PACKED = "chunk long, doc_ids array<long>, held array<boolean>, sizes array<long>, tokens binary, words binary, shapes binary, seen binary"
@@ -52,7 +53,7 @@ def pack(docs: DataFrame) -> DataFrame:
             ids, held, sizes, tokens, shapes = (np.concatenate(column) for column in zip(*parts, strict=True))
             parts.clear()
             words, first, numbers = np.unique(tokens, return_index=True, return_inverse=True)
-            seen = np.bincount(numbers, weights=np.repeat(~held, sizes), minlength=len(words)).astype(np.int64)
+            seen = np.bincount(numbers, weights=np.repeat(~held, sizes), minlength=len(words)).astype(np.int32)
             chunk = (TaskContext.get().partitionId() << 32) + written
             written += 1
             row = [chunk, ids.tolist(), held.tolist(), sizes.tolist(), *(a.tobytes() for a in (numbers.astype(np.int32), words, shapes[first], seen))]
@@ -86,7 +87,7 @@ def word_rows(packed: DataFrame) -> DataFrame:
         for batch in batches:
             for chunk, words, shapes, seen in zip(*(batch.column(c).to_pylist() for c in ("chunk", "words", "shapes", "seen")), strict=True):
                 words = np.frombuffer(words, np.int64)
-                columns = [np.full(len(words), chunk), words, np.frombuffer(shapes, np.uint16).astype(np.int32), np.frombuffer(seen, np.int64)]
+                columns = [np.full(len(words), chunk), words, np.frombuffer(shapes, np.uint16).astype(np.int32), np.frombuffer(seen, np.int32).astype(np.int64)]
                 for at in range(0, len(words), 100_000):
                     yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], ["chunk", "word", "shape", "n"])
 
@@ -145,6 +146,16 @@ def unpack(row: dict) -> tuple[np.ndarray, ...]:
     return np.array(row["sizes"], np.int64), *(np.frombuffer(row[name], kind) for name, kind in kinds)
 
 
+def blocks(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Runs of whole documents with about BLOCK_TOKENS tokens: their documents and tokens."""
+    ends, first = np.cumsum(sizes), 0
+    while first < len(sizes):
+        start = int(ends[first] - sizes[first])
+        last = max(first + 1, int(np.searchsorted(ends, start + BLOCK_TOKENS, "right")))
+        yield slice(first, last), slice(start, int(ends[last - 1]))
+        first = last
+
+
 def train(packed: DataFrame, classes: Classes, prior: np.ndarray) -> np.ndarray:
     """Class weights from all texts that are not held out, in ROUNDS rounds over different
     chunks, starting at the classes' frequencies ``prior``. Every task descends from the shared weights; their results are averaged by tokens.
@@ -160,12 +171,14 @@ def train(packed: DataFrame, classes: Classes, prior: np.ndarray) -> np.ndarray:
             for batch in batches:
                 for row in batch.to_pylist():
                     sizes, tokens, words, shapes = unpack(row)
-                    target, rows = classes.of(words, shapes)[tokens], features(words[tokens], sizes)
-                    known = np.flatnonzero(np.repeat(~np.array(row["held"], bool), sizes))
-                    for at in range(0, len(known), BATCH):
-                        part = known[at : at + BATCH]
-                        descend(own, rows[:, part], target[part])
-                    n += len(known)
+                    held, kinds = np.array(row["held"], bool), classes.of(words, shapes)
+                    for texts, at in blocks(sizes):
+                        target, rows = kinds[tokens[at]], features(words[tokens[at]], sizes[texts])
+                        known = np.flatnonzero(np.repeat(~held[texts], sizes[texts]))
+                        for first in range(0, len(known), BATCH):
+                            part = known[first : first + BATCH]
+                            descend(own, rows[:, part], target[part])
+                        n += len(known)
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([(own * np.float32(n)).tobytes()])], ["n", "weights"])
 
@@ -213,22 +226,25 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         found = []
         for row in chunk.to_dict("records"):
             sizes, tokens, words, shapes = unpack(row)
-            c = np.zeros(len(words))
+            c = np.frombuffer(row["seen"], np.int32).astype(float)
             c[np.searchsorted(words, counts["word"].to_numpy(np.int64).view(np.uint64))] = counts["c"]
             own = classes.of(words, shapes)
             share = np.where(own < FREQUENT, 0.0, np.log10((c + 1) / in_class[own]))
-            base, target, rows = np.log10((c + 1) / (n + v + 1)), own[tokens], features(words[tokens], sizes)
-            value = share[tokens]
-            for at in range(0, len(tokens), BATCH):
-                part = slice(at, at + BATCH)
-                likely = softmax(weights.value, rows[:, part])
-                value[part] += np.log10(np.maximum(likely[np.arange(len(likely)), target[part]], 1e-30))
-            starts = np.cumsum(sizes) - sizes
-            sums = [np.add.reduceat(a, starts) for a in ((c > 0)[tokens].astype(np.int64), base[tokens], value)]
-            found.append(pd.DataFrame(dict(zip(("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"), (row["doc_ids"], row["held"], sizes, *sums), strict=True))))
+            base = np.log10((c + 1) / (n + v + 1))
+            for texts, at in blocks(sizes):
+                numbers = tokens[at]
+                target, rows, value = own[numbers], features(words[numbers], sizes[texts]), share[numbers]
+                for first in range(0, len(numbers), BATCH):
+                    part = slice(first, first + BATCH)
+                    likely = softmax(weights.value, rows[:, part])
+                    value[part] += np.log10(np.maximum(likely[np.arange(len(likely)), target[part]], 1e-30))
+                starts = np.cumsum(sizes[texts]) - sizes[texts]
+                sums = [np.add.reduceat(a, starts) for a in ((c[numbers] > 0).astype(np.int64), base[numbers], value)]
+                columns = (row["doc_ids"][texts], row["held"][texts], sizes[texts], *sums)
+                found.append(pd.DataFrame(dict(zip(("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"), columns, strict=True))))
         return pd.concat(found).assign(train_tokens=n) if found else pd.DataFrame({})
 
-    counted = rows.select("chunk", "word").join(vocabulary.select("word", "c"), "word")
+    # A chunk knows the count of a word that occurs nowhere else.
+    counted = rows.select("chunk", "word", "n").join(vocabulary.select("word", "c"), "word").where("c > n").drop("n")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    chunks = packed.select("chunk", "doc_ids", "held", "sizes", "tokens", "words", "shapes")
-    return chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInPandas(evaluate, schema)
+    return packed.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInPandas(evaluate, schema)
