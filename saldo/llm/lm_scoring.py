@@ -26,7 +26,7 @@ from saldo.llm.words import LOWER, hashes, mix, slices, spans
 from saldo.session import materialize
 
 END = np.uint64(0x5851F42D4C957F2D)  # the token that ends every text
-CHUNK_TOKENS = 3_000_000
+CHUNK_TOKENS = 2_000_000
 FREQUENT, SHAPES = 15, 17
 CLASSES = FREQUENT + SHAPES
 ROW_BITS = 14  # rows of the weight table that features hash to
@@ -37,6 +37,17 @@ ROUNDS = 2
 PACKED = "chunk long, doc_ids array<long>, held array<boolean>, sizes array<long>, tokens binary, words binary, shapes binary, seen binary"
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next: mostly zeros at the end,
+    which compress to nothing.
+    """
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def pack(docs: DataFrame) -> DataFrame:
     """Rows of PACKED from ``doc_id``, ``text`` and ``held``.
 
@@ -56,7 +67,7 @@ def pack(docs: DataFrame) -> DataFrame:
             seen = np.bincount(numbers, weights=np.repeat(~held, sizes), minlength=len(words)).astype(np.int32)
             chunk = (TaskContext.get().partitionId() << 32) + written
             written += 1
-            row = [chunk, ids.tolist(), held.tolist(), sizes.tolist(), *(a.tobytes() for a in (numbers.astype(np.int32), words, shapes[first], seen))]
+            row = [chunk, ids.tolist(), held.tolist(), sizes.tolist(), planes(numbers), words.tobytes(), shapes[first].tobytes(), planes(seen)]
             types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), *[pa.binary()] * 4]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], [f.split()[0] for f in PACKED.split(", ")])
 
@@ -87,7 +98,7 @@ def word_rows(packed: DataFrame) -> DataFrame:
         for batch in batches:
             for chunk, words, shapes, seen in zip(*(batch.column(c).to_pylist() for c in ("chunk", "words", "shapes", "seen")), strict=True):
                 words = np.frombuffer(words, np.int64)
-                columns = [np.full(len(words), chunk), words, np.frombuffer(shapes, np.uint16).astype(np.int32), np.frombuffer(seen, np.int32).astype(np.int64)]
+                columns = [np.full(len(words), chunk), words, np.frombuffer(shapes, np.uint16).astype(np.int32), from_planes(seen).astype(np.int64)]
                 for at in range(0, len(words), 100_000):
                     yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], ["chunk", "word", "shape", "n"])
 
@@ -142,8 +153,8 @@ def descend(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
 
 def unpack(row: dict) -> tuple[np.ndarray, ...]:
     """Document sizes, token numbers, words and shapes of a packed chunk."""
-    kinds = (("tokens", np.int32), ("words", np.uint64), ("shapes", np.uint16))
-    return np.array(row["sizes"], np.int64), *(np.frombuffer(row[name], kind) for name, kind in kinds)
+    words, shapes = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["shapes"], np.uint16)
+    return np.array(row["sizes"], np.int64), from_planes(row["tokens"]), words, shapes
 
 
 def blocks(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
@@ -226,7 +237,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         found = []
         for row in chunk.to_dict("records"):
             sizes, tokens, words, shapes = unpack(row)
-            c = np.frombuffer(row["seen"], np.int32).astype(float)
+            c = from_planes(row["seen"]).astype(float)
             c[np.searchsorted(words, counts["word"].to_numpy(np.int64).view(np.uint64))] = counts["c"]
             own = classes.of(words, shapes)
             share = np.where(own < FREQUENT, 0.0, np.log10((c + 1) / in_class[own]))
