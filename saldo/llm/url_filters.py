@@ -77,11 +77,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     listed = spark.createDataFrame(list(rules), "name string, pattern string, tokens array<string>, verdict string, rank int")
     wanted = listed.select("name", "pattern", "verdict", "rank", F.explode("tokens").alias("token"))
-    frequency = tokens.join(wanted.select("token").distinct(), "token").groupBy("token").count()
+    frequency = tokens.join(F.broadcast(wanted.select("token").distinct()), "token").groupBy("token").count()
     rarest = F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token")).alias("token")
     index = wanted.join(frequency, "token", "left").groupBy("name", "pattern", "verdict", "rank").agg(rarest)
 
-    matching = tokens.join(index, "token").where(F.regexp_like(F.concat("host", "path"), F.col("pattern")))
+    # The rules come from a list in memory, so their index can go to every task. Addresses with
+    # a common word then stay where they are.
+    matching = tokens.join(F.broadcast(index), "token").where(F.regexp_like(F.concat("host", "path"), F.col("pattern")))
     best = matching.groupBy("host", "path").agg(F.max(F.struct("rank", "name", "verdict")).alias("best"))
     return pages.join(best, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.name").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict")
