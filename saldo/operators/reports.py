@@ -11,6 +11,7 @@ from saldo.functions.currency import format_brl
 from saldo.functions.periods import period_key, quarter_index
 from saldo.operators.joins import join_periods
 from saldo.operators.ranking import top_k, top_k_per_group
+from saldo.session import materialize
 
 def report_order():
     return (F.col("total").desc(), F.col("legal_name").asc_nulls_last(), F.col("state").asc_nulls_last())
@@ -222,3 +223,34 @@ def approx_distinct_entities_by_state(consolidated: DataFrame, rsd: float = 0.01
     return consolidated.groupBy("state").agg(
         F.approx_count_distinct("entity_id", rsd).cast("double").alias("distinct_entities")
     )
+
+
+def abc_curve(report: DataFrame) -> DataFrame:
+    """Running totals of the report from its largest row down, and the class of each row:
+    A up to 80% of all expenses, B up to 95%, then C.
+
+    The sorted report is stored with the number of each sorted part. Running totals are
+    taken inside the parts, and the sums of earlier parts are added.
+    """
+    stored = materialize(report.select("legal_name", "state", "total").orderBy(*report_order()).withColumn("part", F.spark_partition_id()))
+    every = Window.orderBy("part")
+    earlier = every.rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored.groupBy("part").agg(F.sum("total").alias("sum"), F.count(F.lit(1)).alias("n")).select(
+        "part",
+        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("sum_before"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
+        F.sum("sum").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).cast("decimal(20,2)").alias("all"),
+    )
+    within = Window.partitionBy("part").orderBy(*report_order())
+    running = F.sum("total").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = stored.select("*", running.alias("running"), F.row_number().over(within).alias("place")).join(parts, "part")
+    rows = rows.withColumn("cumulative", (F.col("running") + F.col("sum_before")).cast("decimal(20,2)"))
+    before, total = F.col("cumulative") - F.col("total"), F.col("all")
+    rank = F.when(before * 100 < total * 80, "A").when(before * 100 < total * 95, "B").otherwise("C")
+    share = F.round((F.col("cumulative") * 100).cast("decimal(22,2)") / total, 2).cast(AMOUNT_TYPE)
+    return rows.select(
+        (F.col("place") + F.col("n_before")).cast("int").alias("position"), "legal_name", "state", "total",
+        F.col("cumulative").cast(AMOUNT_TYPE).alias("cumulative_total"),
+        F.when(total > 0, share).alias("share_pct"),
+        F.when(total > 0, rank).alias("abc_class"),
+    )

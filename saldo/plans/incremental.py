@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from saldo import tables
-from saldo.operators.expenses import CONSOLIDATED_COLUMNS, consolidate, expense_lines
+from saldo.operators.expenses import CONSOLIDATED_COLUMNS, CONSOLIDATED_SCHEMA, consolidate, expense_lines
 from saldo.operators.joins import join_periods
 from saldo.operators.registry import REGISTRY_COLUMNS, build_master
 from saldo.plans.ledger import load_master
@@ -31,7 +32,7 @@ def write_partitions(df: DataFrame, path: str) -> None:
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CONSOLIDATED_COLUMNS)
+    return spark.read.schema(CONSOLIDATED_SCHEMA).parquet(path).select(*CONSOLIDATED_COLUMNS)
 
 
 def instant(lines: DataFrame, moment: datetime.datetime):
@@ -103,20 +104,34 @@ def merge_dimension(target: DataFrame, updates: DataFrame) -> DataFrame:
     return both.select("entity_id", *values, action.alias("action"))
 
 
+def merge_snapshot(store: str, snapshot: DataFrame) -> DataFrame:
+    """Merges a registry snapshot into the dimension stored in the folder ``store``.
+
+    Every merge writes the next version, so readers never see a half-written one. Operators
+    that the snapshot lacks stay. Returns the new version with the ``action`` per operator.
+    """
+    spark, version = snapshot.sparkSession, 0
+    stored = snapshot.limit(0)
+    try:
+        versions = spark.read.parquet(store)
+    except AnalysisException:  # nothing is stored yet
+        pass
+    else:
+        version = versions.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+        stored = versions.where(F.col("version") == version)
+    path = f"{store}/version={version + 1}"
+    merge_dimension(stored, snapshot).write.mode("append").parquet(path)
+    return spark.read.parquet(path).select(*DIM_COLUMNS, "action")
+
+
 def upsert_operator_dim(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Batch 1 (the cancelled registry alone) becomes the stored dimension; batch 2
-    (both registries) is merged into it. Each merge writes a new version of the table,
-    so a reader never sees a half-written one; merging the same snapshot again changes
-    no value."""
+    """Merges the cancelled registry alone, then both registries, into the stored dimension.
+    Merging the same snapshot again changes no value."""
     store = store_dir or run_dir(spark, "operator_dim")
     active = tables.read_table(spark, tables_dir, tables.OPERATORS_ACTIVE)
     cancelled = tables.read_table(spark, tables_dir, tables.OPERATORS_CANCELLED)
-    batch1 = build_master(active.limit(0), cancelled).select(*DIM_COLUMNS)
-    batch1.write.mode("overwrite").parquet(f"{store}/version=1")
-    batch2 = build_master(active, cancelled).select(*DIM_COLUMNS)
-    merged = merge_dimension(spark.read.parquet(f"{store}/version=1"), batch2)
-    merged.write.mode("overwrite").parquet(f"{store}/version=2")
-    return spark.read.parquet(f"{store}/version=2").select(*DIM_COLUMNS, "action")
+    merge_snapshot(store, build_master(active.limit(0), cancelled).select(*DIM_COLUMNS))
+    return merge_snapshot(store, build_master(active, cancelled).select(*DIM_COLUMNS))
 
 
 _Y, _Q = period_sql("archive")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from saldo import tables
 from saldo.functions.keys import trim_all
 from saldo.functions.periods import archive_period
-from saldo.operators.expenses import CONSOLIDATED_COLUMNS, consolidate_lines, expense_lines
+from saldo.operators import accounts
+from saldo.operators.expenses import CONSOLIDATED_COLUMNS, add_quality_flags, consolidate_lines, enrich, expense_lines
 from saldo.operators.registry import build_master
 from saldo.plans.sql import EXPENSE_LINES_CTE, LENIENT_CONSOLIDATED_CTE, MASTER_CTE, with_consolidated
 from saldo.session import materialize
@@ -64,6 +65,26 @@ def latest_archives(lines: DataFrame) -> DataFrame:
     return dated.groupBy("year", "quarter").agg(F.max_by("archive", F.struct("landed_at", "archive")).alias("archive"))
 
 
+def latest_expense_lines(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
+    """Expense lines of the newest archive of each quarter; repeated lines count once."""
+    lines = tables.read_table(spark, tables_dir, tables.LEDGER_LINES)
+    kept = lines.join(latest_archives(lines).select("archive"), "archive", "left_semi")
+    return expense_lines(kept.distinct(), keep=keep, lenient=True)
+
+
+def consolidate_leaf_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated table with all money counted once: newest archives, lowest account
+    level, no repeated lines. The last columns tell what the accounts above would add."""
+    sums = accounts.leaf_totals(latest_expense_lines(spark, tables_dir, "account_code"))
+    flagged = add_quality_flags(enrich(sums, load_master(spark, tables_dir)))
+    return flagged.select(*CONSOLIDATED_COLUMNS, "parent_lines", "parent_amount")
+
+
+def quarterly_expense_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each operator spent within each quarter; reported balances are cumulative."""
+    return accounts.movements(latest_expense_lines(spark, tables_dir, "account_code", "opening_text"))
+
+
 def consolidate_latest_republication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consolidated table from the newest archive of each quarter only, so that money
     of a quarter published again is not added twice. ``archive`` names the one used."""

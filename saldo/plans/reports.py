@@ -35,6 +35,11 @@ def entity_state_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 ENTITY_STATE_REPORT_SQL = with_report("SELECT * FROM report")
 
 
+def expense_abc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How few operators carry most of the market's expenses."""
+    return reports.abc_curve(load_report(spark, tables_dir))
+
+
 def report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand total and row count of the operator-by-state report."""
     return reports.report_summary(load_report(spark, tables_dir))

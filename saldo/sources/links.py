@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from saldo.functions.periods import archive_period
 from saldo.functions.urls import resolve_url
 
-# An opening anchor tag, in any case, up to its closing ">".
-ANCHOR_TAG = r"(?is)<a(?:\s[^>]*)?>"
+# Comments, which run to the end of the page when left open.
+COMMENT = r"(?s)<!--.*?(?:-->|\z)"
+# An opening anchor tag, in any case, up to its closing ">"; quoted values may hold ">".
+ANCHOR_TAG = r"(?is)<a(?:\s(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)?>"
 # An href attribute with a double- or single-quoted value; spaces may surround "=".
 HAS_HREF = r"(?is)\shref\s*=\s*[\"']"
 HREF_QUOTE = r"(?is)\shref\s*=\s*([\"'])"
@@ -40,7 +42,7 @@ def fetched_pages(pages: DataFrame) -> DataFrame:
 def extract_links(pages: DataFrame) -> DataFrame:
     """``(url, pos, href, link)``: each anchor with an href, numbered per page in
     document order, its href as written and resolved against the page URL."""
-    anchors = F.filter(F.regexp_extract_all(F.col("html"), F.lit(ANCHOR_TAG), 0), lambda tag: tag.rlike(HAS_HREF))
+    anchors = F.filter(F.regexp_extract_all(F.regexp_replace("html", COMMENT, ""), F.lit(ANCHOR_TAG), 0), lambda tag: tag.rlike(HAS_HREF))
     exploded = fetched_pages(pages).select("url", F.posexplode(anchors).alias("i", "tag"))
     quote = F.regexp_extract(F.col("tag"), HREF_QUOTE, 1)
     href = F.when(quote == '"', F.regexp_extract(F.col("tag"), HREF_DOUBLE, 1)).otherwise(

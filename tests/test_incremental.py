@@ -33,3 +33,15 @@ def test_dimension_upsert_actions_and_idempotence(spark, sf01_dir, tmp_path):
     again = incremental.merge_dimension(values, both)
     assert again.where(F.col("action") != "unchanged").count() == 0
     assert again.select(*incremental.DIM_COLUMNS).exceptAll(values).count() == 0
+
+
+def test_snapshots_merge_into_the_stored_dimension(spark, tmp_path):
+    def merge(*rows):
+        snapshot = spark.createDataFrame(rows, "entity_id string, tax_id string, legal_name string, category string, state string")
+        return sorted((r.entity_id, r.legal_name, r.action) for r in incremental.merge_snapshot(str(tmp_path / "dim"), snapshot).collect())
+
+    a, b, c = ("1", None, "A", "x", "SP"), ("2", "9", "B", "x", "RJ"), ("2", "9", "C", "x", "RJ")
+    assert merge(a) == [("1", "A", "inserted")]
+    assert merge(b) == [("1", "A", "unchanged"), ("2", "B", "inserted")]
+    assert merge(c) == [("1", "A", "unchanged"), ("2", "C", "updated")]
+    assert merge(c) == [("1", "A", "unchanged"), ("2", "C", "unchanged")]
