@@ -319,7 +319,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     rest = materialize(open_candidates(shared.select("key", "set_id"), roots, sets, percent))
     more = verify(rest, roots.select(F.col("root").alias("target"), F.col("set_id").alias("member")), sets, percent)
 
-    joined = contract(links.union(more)).select(F.col("node").alias("set_id"), "root")
+    ends = more.join(roots.select(F.col("set_id").alias("src"), F.col("root").alias("a")), "src")
+    ends = ends.join(roots.select(F.col("set_id").alias("dst"), F.col("root").alias("b")), "dst")
+    merged = contract(ends.select(F.col("a").alias("src"), F.col("b").alias("dst"))).select(F.col("node").alias("root"), F.col("root").alias("to"))
+    joined = roots.join(merged, "root", "left").select("set_id", F.coalesce("to", "root").alias("root"))
     placed = found.select("doc_id", "n_shingles", "set_id").join(joined, "set_id", "left")
     placed = placed.select("doc_id", "n_shingles", "set_id", F.coalesce("root", "set_id").alias("root"))
     smallest = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
