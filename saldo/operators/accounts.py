@@ -41,9 +41,9 @@ def leaf_totals(expenses: DataFrame) -> DataFrame:
         .withColumn("parent", is_parent(*GROUP))
     )
     return per_code.groupBy(*GROUP).agg(
-        F.sum(F.when(~F.col("parent"), F.col("sum"))).cast(AMOUNT_TYPE).alias("amount"),
+        F.sum(F.when(~F.col("parent"), F.col("sum"))).try_cast(AMOUNT_TYPE).alias("amount"),
         F.sum(F.when(F.col("parent"), F.col("lines")).otherwise(0)).alias("parent_lines"),
-        F.coalesce(F.sum(F.when(F.col("parent"), F.col("sum"))), F.lit(0)).cast(AMOUNT_TYPE).alias("parent_amount"),
+        F.coalesce(F.sum(F.when(F.col("parent"), F.col("sum"))), F.lit(0)).try_cast(AMOUNT_TYPE).alias("parent_amount"),
     )
 
 
@@ -61,7 +61,7 @@ def movements(expenses: DataFrame) -> DataFrame:
         .withColumn("parent", is_parent(*GROUP, "usable"))
     )
     return per_code.groupBy(*GROUP).agg(
-        F.sum(F.when(~F.col("parent"), F.col("sum"))).cast(AMOUNT_TYPE).alias("movement"),
+        F.sum(F.when(~F.col("parent"), F.col("sum"))).try_cast(AMOUNT_TYPE).alias("movement"),
         F.sum(F.when(~F.col("parent"), F.col("lines")).otherwise(0)).alias("lines"),
         F.sum("unusable").alias("unusable_lines"),
     )

@@ -61,7 +61,7 @@ def unmatched_keys(expenses: DataFrame, master: DataFrame) -> DataFrame:
         expenses.groupBy("entity_id")
         .agg(
             F.count_if(kept).alias("lines"),
-            F.sum("amount").cast(AMOUNT_TYPE).alias("total"),
+            F.sum("amount").try_cast(AMOUNT_TYPE).alias("total"),
             F.count_distinct(F.when(kept, F.struct("year", "quarter"))).alias("quarters"),
         )
         .where(F.col("lines") > 0)
@@ -123,8 +123,8 @@ def hierarchy_overlap(expenses: DataFrame) -> DataFrame:
         flagged.groupBy(*group)
         .agg(
             F.sum(F.when(F.col("is_parent"), F.col("n")).otherwise(0)).alias("parent_lines"),
-            F.coalesce(F.sum(F.when(F.col("is_parent"), F.col("amt"))), F.lit(0)).cast(AMOUNT_TYPE).alias("parent_amount"),
-            F.sum("amt").cast(AMOUNT_TYPE).alias("total"),
+            F.coalesce(F.sum(F.when(F.col("is_parent"), F.col("amt"))), F.lit(0)).try_cast(AMOUNT_TYPE).alias("parent_amount"),
+            F.sum("amt").try_cast(AMOUNT_TYPE).alias("total"),
         )
         .where(F.col("parent_lines") > 0)
     )

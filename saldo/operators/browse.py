@@ -86,10 +86,18 @@ def entity_detail(consolidated: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("quarters"),
         F.min(pk).cast("int").alias("first_period"),
         F.max(pk).cast("int").alias("last_period"),
-        F.sum("amount").cast(AMOUNT_TYPE).alias("total"),
+        F.sum("amount").try_cast(AMOUNT_TYPE).alias("total"),
         F.count_if(~F.col("conforming")).alias("non_conforming"),
     )
     return summary.select(
         "tax_id", "first.legal_name", "first.entity_id", "first.category", "first.state",
         "quarters", "first_period", "last_period", "total", "non_conforming",
     )
+
+
+def entity_documents(consolidated: DataFrame) -> DataFrame:
+    """Directory entries with their whole history as an array ordered by quarter and key."""
+    row = F.struct("year", "quarter", F.col("entity_id").isNull().alias("no_key"), "entity_id", "amount")
+    grouped = consolidated.groupBy("tax_id").agg(_first_entry(), F.sort_array(F.collect_list(row)).alias("rows"))
+    history = F.transform("rows", lambda r: F.struct(r["year"].alias("year"), r["quarter"].alias("quarter"), r["amount"].alias("amount")))
+    return grouped.select("tax_id", "first.legal_name", "first.entity_id", "first.category", "first.state", history.alias("history"))

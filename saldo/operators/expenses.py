@@ -95,7 +95,7 @@ def sum_by_operator_quarter(expenses: DataFrame) -> DataFrame:
     """
     return (
         expenses.groupBy("entity_id", "year", "quarter")
-        .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("amount"), F.count_if(F.col("amount") != 0).alias("kept"))
+        .agg(F.sum("amount").try_cast(AMOUNT_TYPE).alias("amount"), F.count_if(F.col("amount") != 0).alias("kept"))
         .where(F.col("kept") > 0)
         .drop("kept")
     )
@@ -151,7 +151,7 @@ def sum_lines_by_operator_quarter(
     )
     return (
         dated.groupBy("entity_id", "year", "quarter")
-        .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("amount"), F.sum("kept").alias("kept"))
+        .agg(F.sum("amount").try_cast(AMOUNT_TYPE).alias("amount"), F.sum("kept").alias("kept"))
         .where(F.col("kept") > 0)
         .drop("kept")
     )

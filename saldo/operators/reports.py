@@ -28,21 +28,21 @@ def entity_state_report(consolidated: DataFrame) -> DataFrame:
     return grouped.select(
         "legal_name",
         "state",
-        F.col("sum").cast(AMOUNT_TYPE).alias("total"),
-        F.round(F.col("sum") / F.col("n"), 2).cast(MEAN_TYPE).alias("mean"),
-        F.coalesce(F.round(F.col("sd"), 2), F.lit(0.0)).cast(MEAN_TYPE).alias("stddev"),
+        F.col("sum").try_cast(AMOUNT_TYPE).alias("total"),
+        F.round(F.col("sum") / F.col("n"), 2).try_cast(MEAN_TYPE).alias("mean"),
+        F.coalesce(F.round(F.col("sd"), 2), F.lit(0.0)).try_cast(MEAN_TYPE).alias("stddev"),
     ).orderBy(*report_order())
 
 
 def report_summary(report: DataFrame) -> DataFrame:
     return report.agg(
-        F.coalesce(F.sum("total"), F.lit(0)).cast(AMOUNT_TYPE).alias("total"),
+        F.coalesce(F.sum("total"), F.lit(0)).try_cast(AMOUNT_TYPE).alias("total"),
         F.count(F.lit(1)).alias("report_rows"),
     )
 
 
 def totals_by_state(report: DataFrame) -> DataFrame:
-    return report.groupBy("state").agg(F.sum("total").cast(AMOUNT_TYPE).alias("total"))
+    return report.groupBy("state").agg(F.sum("total").try_cast(AMOUNT_TYPE).alias("total"))
 
 
 def top_report_entities(report: DataFrame, k: int = 10) -> DataFrame:
@@ -72,14 +72,14 @@ def market_summary(consolidated: DataFrame) -> DataFrame:
         F.count_distinct("tax_id").alias("companies"),
     )
     return agg.select(
-        F.coalesce(F.col("sum"), F.lit(0)).cast(AMOUNT_TYPE).alias("total_amount"),
-        F.coalesce(F.round(F.col("sum") / F.col("n"), 2), F.lit(0)).cast(AMOUNT_TYPE).alias("mean_amount"),
+        F.coalesce(F.col("sum"), F.lit(0)).try_cast(AMOUNT_TYPE).alias("total_amount"),
+        F.coalesce(F.round(F.col("sum") / F.col("n"), 2), F.lit(0)).try_cast(AMOUNT_TYPE).alias("mean_amount"),
         F.col("companies"),
     )
 
 
 def state_totals(consolidated: DataFrame) -> DataFrame:
-    return consolidated.groupBy("state").agg(F.sum("amount").cast(AMOUNT_TYPE).alias("total"))
+    return consolidated.groupBy("state").agg(F.sum("amount").try_cast(AMOUNT_TYPE).alias("total"))
 
 
 def top_states(consolidated: DataFrame, k: int = 5) -> DataFrame:
@@ -109,7 +109,7 @@ def state_period_totals(consolidated: DataFrame) -> DataFrame:
 
 def _group_totals(consolidated: DataFrame, by: str) -> DataFrame:
     return consolidated.groupBy(by, "year", "quarter").agg(
-        F.sum("amount").cast(AMOUNT_TYPE).alias("total"),
+        F.sum("amount").try_cast(AMOUNT_TYPE).alias("total"),
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("entity_id").alias("operators"),
     )
@@ -117,8 +117,8 @@ def _group_totals(consolidated: DataFrame, by: str) -> DataFrame:
 
 def period_expense_totals(consolidated: DataFrame) -> DataFrame:
     return consolidated.groupBy("year", "quarter").agg(
-        F.sum("amount").cast(AMOUNT_TYPE).alias("total"),
-        F.coalesce(F.sum(F.when(F.col("conforming"), F.col("amount"))), F.lit(0)).cast(AMOUNT_TYPE).alias(
+        F.sum("amount").try_cast(AMOUNT_TYPE).alias("total"),
+        F.coalesce(F.sum(F.when(F.col("conforming"), F.col("amount"))), F.lit(0)).try_cast(AMOUNT_TYPE).alias(
             "conforming_total"
         ),
         F.count(F.lit(1)).alias("rows"),
@@ -168,7 +168,7 @@ def quarter_over_quarter_growth(consolidated: DataFrame) -> DataFrame:
     growth = F.when(
         F.col("previous_amount") > 0,
         F.round((F.col("amount") - F.col("previous_amount")) * 100 / F.col("previous_amount"), 2),
-    ).cast(AMOUNT_TYPE)
+    ).try_cast(AMOUNT_TYPE)
     return withprev.select("entity_id", "year", "quarter", "previous_amount", "amount", growth.alias("growth_pct"))
 
 
@@ -247,10 +247,10 @@ def abc_curve(report: DataFrame) -> DataFrame:
     rows = rows.withColumn("cumulative", (F.col("running") + F.col("sum_before")).cast("decimal(20,2)"))
     before, total = F.col("cumulative") - F.col("total"), F.col("all")
     rank = F.when(before * 100 < total * 80, "A").when(before * 100 < total * 95, "B").otherwise("C")
-    share = F.round((F.col("cumulative") * 100).cast("decimal(22,2)") / total, 2).cast(AMOUNT_TYPE)
+    share = F.round((F.col("cumulative") * 100).cast("decimal(22,2)") / total, 2).try_cast(AMOUNT_TYPE)
     return rows.select(
         (F.col("place") + F.col("n_before")).cast("int").alias("position"), "legal_name", "state", "total",
-        F.col("cumulative").cast(AMOUNT_TYPE).alias("cumulative_total"),
+        F.col("cumulative").try_cast(AMOUNT_TYPE).alias("cumulative_total"),
         F.when(total > 0, share).alias("share_pct"),
         F.when(total > 0, rank).alias("abc_class"),
     )

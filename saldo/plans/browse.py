@@ -1,4 +1,8 @@
-"""Browsing-service jobs: directory, search, lookup, history and detail cards."""
+"""Browsing-service jobs: directory, search, lookup, history, detail cards and documents.
+
+Each job can answer from a consolidated table that an earlier job stored: ``stored`` is its
+folder. Without one the table is computed from the ledger.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from saldo.operators import browse
 from saldo.plans.ledger import load_consolidated
 from saldo.plans.sql import with_consolidated
-from saldo.session import materialize
+from saldo.session import materialize, run_dir
 
 # The operator whose directory entry the lookup and history jobs show by default.
 DEFAULT_ENTITY = "001017"
 
 
-def load_directory(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+def load_served(spark: SparkSession, tables_dir: str, stored: str | None) -> DataFrame:
+    return load_consolidated(spark, tables_dir) if stored is None else spark.read.parquet(stored)
+
+
+def load_directory(spark: SparkSession, tables_dir: str, stored: str | None = None, reused: bool = False) -> DataFrame:
     """The operator directory; ``reused=True`` stores it once for jobs that read it twice
     (a page and its total, a lookup key and the lookup)."""
-    directory = browse.entity_directory(load_consolidated(spark, tables_dir))
+    directory = browse.entity_directory(load_served(spark, tables_dir, stored))
     return materialize(directory) if reused else directory
 
 
@@ -30,19 +38,19 @@ def with_directory(select: str) -> str:
     return with_consolidated(f"{_DIRECTORY_CTE}\n{select}")
 
 
-def entity_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+def entity_directory(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """One directory entry per tax id among operators with expenses, sorted by name."""
-    return load_directory(spark, tables_dir)
+    return load_directory(spark, tables_dir, stored)
 
 
 ENTITY_DIRECTORY_SQL = with_directory("SELECT * FROM directory ORDER BY legal_name, tax_id")
 
 
 def search_entities(
-    spark: SparkSession, tables_dir: str, term: str = "saúde", page: int = 1, limit: int = 10
+    spark: SparkSession, tables_dir: str, term: str = "saúde", page: int = 1, limit: int = 10, stored: str | None = None
 ) -> DataFrame:
     """One page of directory entries whose name or tax id contains ``term`` literally."""
-    return browse.search_page(load_directory(spark, tables_dir, reused=True), term, page, limit)
+    return browse.search_page(load_directory(spark, tables_dir, stored, reused=True), term, page, limit)
 
 
 def _page_sql(where: str, page: int, limit: int) -> str:
@@ -61,10 +69,10 @@ SEARCH_ENTITIES_SQL = _page_sql(
 
 
 def search_entities_regex(
-    spark: SparkSession, tables_dir: str, pattern: str = "sa.de|odonto", page: int = 2, limit: int = 10
+    spark: SparkSession, tables_dir: str, pattern: str = "sa.de|odonto", page: int = 2, limit: int = 10, stored: str | None = None
 ) -> DataFrame:
     """One page of directory entries whose lower-cased name or tax id matches ``pattern``."""
-    return browse.search_page(load_directory(spark, tables_dir, reused=True), pattern, page, limit, regex=True)
+    return browse.search_page(load_directory(spark, tables_dir, stored, reused=True), pattern, page, limit, regex=True)
 
 
 SEARCH_ENTITIES_REGEX_SQL = _page_sql(
@@ -72,9 +80,9 @@ SEARCH_ENTITIES_REGEX_SQL = _page_sql(
 )
 
 
-def lookup_entity(spark: SparkSession, tables_dir: str, tax_id: str | None = None) -> DataFrame:
+def lookup_entity(spark: SparkSession, tables_dir: str, tax_id: str | None = None, stored: str | None = None) -> DataFrame:
     """The directory entry with exactly this tax id (by default, that of operator 001017)."""
-    directory = load_directory(spark, tables_dir, reused=True)
+    directory = load_directory(spark, tables_dir, stored, reused=tax_id is None)
     key = tax_id if tax_id is not None else browse.tax_id_of(directory, DEFAULT_ENTITY)
     return browse.lookup(directory, key)
 
@@ -85,10 +93,11 @@ LOOKUP_ENTITY_SQL = with_directory(
 
 
 def entity_history(
-    spark: SparkSession, tables_dir: str, tax_id: str | None = None, page: int = 1, limit: int = 100
+    spark: SparkSession, tables_dir: str, tax_id: str | None = None, page: int = 1, limit: int = 100, stored: str | None = None
 ) -> DataFrame:
     """One page of an operator's quarterly expenses by tax id, in period order."""
-    consolidated = materialize(load_consolidated(spark, tables_dir))
+    consolidated = load_served(spark, tables_dir, stored)
+    consolidated = materialize(consolidated) if stored is None else consolidated
     key = tax_id if tax_id is not None else browse.tax_id_of(browse.entity_directory(consolidated), DEFAULT_ENTITY)
     return browse.history_page(consolidated, key, page, limit)
 
@@ -101,9 +110,9 @@ ENTITY_HISTORY_SQL = with_directory(
 )
 
 
-def entity_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def entity_detail(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Directory entries with a summary of their expense history."""
-    return browse.entity_detail(load_consolidated(spark, tables_dir))
+    return browse.entity_detail(load_served(spark, tables_dir, stored))
 
 
 ENTITY_DETAIL_SQL = with_directory(
@@ -112,3 +121,23 @@ ENTITY_DETAIL_SQL = with_directory(
     "count(*) FILTER (WHERE NOT conforming) AS non_conforming FROM flagged GROUP BY tax_id) "
     "SELECT d.*, s.quarters, s.first_period, s.last_period, s.total, s.non_conforming FROM directory d JOIN s USING (tax_id)"
 )
+
+
+def publish_operator_documents(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The service's full answer for every tax id: directory entry and expense history.
+
+    Stores the consolidated table below ``output_dir`` in ``consolidated/``, where the other
+    jobs can read it, and the documents made from it in ``documents/``.
+    """
+    out = output_dir or run_dir(spark, "operator_documents")
+    load_consolidated(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/consolidated")
+    documents = browse.entity_documents(spark.read.parquet(f"{out}/consolidated"))
+    documents.write.mode("overwrite").parquet(f"{out}/documents")
+    return spark.read.parquet(f"{out}/documents")
+
+
+PUBLISH_OPERATOR_DOCUMENTS_SQL = with_directory(
+    ", h AS (SELECT tax_id, list({'year': year, 'quarter': quarter, 'amount': amount} "
+    "ORDER BY year, quarter, entity_id NULLS LAST) AS history FROM flagged GROUP BY tax_id) "
+    "SELECT d.*, h.history FROM directory d JOIN h USING (tax_id)"
+)

@@ -8,15 +8,17 @@ import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from saldo import tables
+from saldo.functions.periods import archive_period
 from saldo.operators.expenses import CONSOLIDATED_COLUMNS, CONSOLIDATED_SCHEMA, consolidate, expense_lines
 from saldo.operators.joins import join_periods
 from saldo.operators.registry import REGISTRY_COLUMNS, build_master
 from saldo.plans.ledger import load_master
 from saldo.plans.sql import MASTER_CTE, period_sql, with_consolidated
 from saldo.session import materialize, run_dir
+from saldo.stores import add_batch, read_batches
 
 DEFAULT_CUTOFF = datetime.datetime(2020, 1, 1)
 
@@ -32,7 +34,11 @@ def write_partitions(df: DataFrame, path: str) -> None:
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CONSOLIDATED_SCHEMA).parquet(path).select(*CONSOLIDATED_COLUMNS)
+    """The table written by ``write_partitions``; no rows before the first write."""
+    try:
+        return spark.read.schema(CONSOLIDATED_SCHEMA).parquet(path).select(*CONSOLIDATED_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], CONSOLIDATED_SCHEMA)
 
 
 def instant(lines: DataFrame, moment: datetime.datetime):
@@ -51,14 +57,16 @@ def changed_periods(lines: DataFrame, since: datetime.datetime) -> DataFrame:
 def reconsolidate_changed(lines: DataFrame, master: DataFrame, table: str, since) -> DataFrame:
     """Recomputes and rewrites the partitions touched by lines landed since ``since``.
 
-    Only lines of the touched quarters are read again (the period filter runs before
-    the aggregation), and untouched partitions keep their files.
+    Only archives of the touched quarters are read again: their names, a few per quarter,
+    become a filter of the scan. Untouched partitions keep their files.
     """
     # The changed quarters are stored once: they pick the lines to reread and, later,
     # mark the rewritten rows, and each use would otherwise rescan the ledger.
     touched = materialize(changed_periods(lines, since))
-    affected = join_periods(expense_lines(lines), touched, "left_semi")
-    write_partitions(consolidate(affected, master), table)
+    year, quarter = archive_period(F.col("archive"))
+    dated = lines.select("archive").distinct().select("archive", year.alias("year"), quarter.alias("quarter"))
+    archives = [row["archive"] for row in join_periods(dated, touched, "left_semi").collect()]
+    write_partitions(consolidate(expense_lines(lines.where(F.col("archive").isin(archives))), master), table)
     return touched
 
 
@@ -80,6 +88,7 @@ def merge_consolidated_periods(
 
 
 DIM_COLUMNS = ("entity_id", *REGISTRY_COLUMNS)
+DIM_SCHEMA = StructType([StructField(c, StringType()) for c in (*DIM_COLUMNS, "action")])
 
 
 def merge_dimension(target: DataFrame, updates: DataFrame) -> DataFrame:
@@ -110,18 +119,9 @@ def merge_snapshot(store: str, snapshot: DataFrame) -> DataFrame:
     Every merge writes the next version, so readers never see a half-written one. Operators
     that the snapshot lacks stay. Returns the new version with the ``action`` per operator.
     """
-    spark, version = snapshot.sparkSession, 0
-    stored = snapshot.limit(0)
-    try:
-        versions = spark.read.parquet(store)
-    except AnalysisException:  # nothing is stored yet
-        pass
-    else:
-        version = versions.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
-        stored = versions.where(F.col("version") == version)
-    path = f"{store}/version={version + 1}"
-    merge_dimension(stored, snapshot).write.mode("append").parquet(path)
-    return spark.read.parquet(path).select(*DIM_COLUMNS, "action")
+    spark = snapshot.sparkSession
+    add_batch(merge_dimension(read_batches(spark, store, DIM_SCHEMA, latest=True), snapshot), store)
+    return read_batches(spark, store, DIM_SCHEMA, latest=True)
 
 
 def upsert_operator_dim(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -1,52 +1,42 @@
-"""The landing table of scanned archives, shared by batch and streaming ingestion."""
+"""The landing tables of scanned files, shared by batch and streaming ingestion.
+
+They hold data rows, ``reject`` and ``done`` rows, partitioned by ``kind``. A ``done`` row
+per file records progress: a rerun opens only files without one. A call's rows are one batch
+of the store, which appears whole or not at all, so a retried call never lands a file twice.
+"""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from saldo.sources.archives import LINE_COLUMNS, SCAN_SCHEMA, scan_archives
+from saldo.session import materialize
+from saldo.sources.archives import SCAN_SCHEMA, lines_of, rejects_of, scan_archives
+from saldo.stores import add_batch, finished_batches, read_batches
 
 
-def landed_paths(spark: SparkSession, landing_dir: str) -> DataFrame | None:
-    """Archive paths already landed (one ``done`` row each), or None before the first run."""
-    try:
-        rows = _rows(spark, landing_dir)
-        rows.schema
-    except AnalysisException:
-        return None
-    return rows.where(F.col("kind") == "done").select("path").distinct()
+def land(files: DataFrame, scan: Callable[[DataFrame], DataFrame], schema: StructType, landing_dir: str) -> DataFrame:
+    """Scans the files (by ``path``) not landed before and returns all landed rows."""
+    spark = files.sparkSession
+    if finished_batches(spark, landing_dir):
+        done = read_batches(spark, landing_dir, schema).where("kind = 'done'").select("path")
+        # Paths are compared alone, so that the contents of old files are not shuffled.
+        new = materialize(files.select("path").distinct().join(done, "path", "left_anti"))
+        files = files.join(new, "path", "left_semi")
+    add_batch(scan(files), landing_dir, "kind")
+    return read_batches(spark, landing_dir, schema)
 
 
 def land_archives(archives: DataFrame, landing_dir: str) -> DataFrame:
-    """Scans the archives not landed before and appends their rows to ``landing_dir``.
-
-    The landing table holds ``line``, ``reject`` and ``done`` rows, partitioned by
-    ``kind``. A ``done`` row per archive records progress: a rerun anti-joins on it and
-    opens only new archives. Each call appends in one write job, whose commit makes
-    its rows appear together or not at all, so a retried call never lands twice.
-    Returns all landed lines.
-    """
-    spark = archives.sparkSession
-    done = landed_paths(spark, landing_dir)
-    todo = archives if done is None else archives.join(done, "path", "left_anti")
-    scan_archives(todo).write.mode("append").partitionBy("kind").parquet(f"{landing_dir}/rows")
-    return landed_lines(spark, landing_dir)
-
-
-def _rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The landing table with its declared schema (also when a run landed no rows)."""
-    return spark.read.schema(SCAN_SCHEMA).parquet(f"{landing_dir}/rows")
+    """Lands the ledger archives not landed before; returns all landed lines."""
+    return lines_of(land(archives, scan_archives, SCAN_SCHEMA, landing_dir))
 
 
 def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _rows(spark, landing_dir).where(F.col("kind") == "line").select(*LINE_COLUMNS)
+    return lines_of(read_batches(spark, landing_dir, SCAN_SCHEMA))
 
 
 def landed_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return (
-        _rows(spark, landing_dir)
-        .where(F.col("kind") == "reject")
-        .select("path", "member", "reason")
-    )
+    return rejects_of(read_batches(spark, landing_dir, SCAN_SCHEMA))

@@ -1,19 +1,23 @@
-"""Registry files as published: ``;``-separated CSV with drifting headers.
+"""Registry files as published: delimited text with drifting headers and encodings.
 
-Each file is read by Spark's CSV reader with every column as text. The encoding is
-detected per file from its bytes (UTF-8 when valid, otherwise Latin-1), and headers
-are normalised and aliased per file before the union, so files whose key column has
-a different name still line up.
+Files are read in one job, each in the task that holds its bytes. Headers are aliased per
+file, so files whose key column has another name still line up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import codecs
+import io
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from saldo.operators.registry import REGISTRY_COLUMNS
+from saldo.sources.delimited import NULL_TOKENS, arrow_batches, pick, text_encoding, text_records
+from saldo.sources.landing import land
 
 # Registry headers (trimmed and upper-cased) and the canonical column each maps to.
 REGISTRY_ALIASES = {
@@ -28,49 +32,58 @@ REGISTRY_ALIASES = {
     "UF": "state",
 }
 
+RECORD_COLUMNS = ("path", "record_no", "source", "delivered_at", "entity_id", *REGISTRY_COLUMNS)
+TYPES = {"record_no": IntegerType(), "delivered_at": TimestampType()}
+SCAN_SCHEMA = StructType([StructField(c, TYPES.get(c, StringType())) for c in ("kind", *RECORD_COLUMNS, "reason")])
+# Tasks handle delivery times as microseconds.
+TASK_SCHEMA = StructType([StructField(f.name, LongType() if f.name == "delivered_at" else f.dataType) for f in SCAN_SCHEMA])
 
-def file_encoding(spark: SparkSession, path: str) -> str:
-    """``UTF-8`` when the file's bytes are valid UTF-8, else ``ISO-8859-1``; the check
-    runs on an executor and only the verdict comes back."""
-    verdict = (
-        spark.read.format("binaryFile").load(path)
-        .select(F.is_valid_utf8(F.col("content").cast("string")).alias("utf8"))
-        .first()
-    )
-    return "UTF-8" if verdict is None or verdict["utf8"] else "ISO-8859-1"
-
-
-def read_registry_file(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """One registry file with canonical columns; absent optional columns are null and
-    a file without a key column is an error. ``row_no`` keeps the file order."""
-    raw = (
-        spark.read.option("sep", ";").option("header", "true").option("quote", '"').option("escape", '"')
-        .option("encoding", encoding).option("inferSchema", "false").csv(path)
-    )
-    renamed = {}
-    for name in raw.columns:
-        canonical = REGISTRY_ALIASES.get(name.lstrip("﻿").strip().upper())
-        if canonical and canonical not in renamed.values():
-            renamed[name] = canonical
-    if "entity_id" not in renamed.values():
-        raise ValueError(f"registry file {path} has no operator key column")
-    by_canonical = {v: k for k, v in renamed.items()}
-    columns = [
-        F.col(f"`{by_canonical[c]}`").alias(c) if c in by_canonical else F.lit(None).cast("string").alias(c)
-        for c in ("entity_id", *REGISTRY_COLUMNS)
-    ]
-    return raw.select(*columns).withColumn("row_no", F.monotonically_increasing_id() + 1)
+
+def scan_file(path: str, source: str, delivered: int, content: bytes | None) -> Iterator[tuple]:
+    """Rows of TASK_SCHEMA for one file: its records or a reject, and a final ``done``."""
+    nothing = [None] * (1 + len(REGISTRY_COLUMNS))
+    data = (content or b"").removeprefix(codecs.BOM_UTF8)
+    records = text_records(io.BytesIO(data), text_encoding(io.BytesIO(data)))
+    header = next(records, None)
+    names = [REGISTRY_ALIASES.get(name.strip().upper()) for name in header or ()]
+    if "entity_id" in names:
+        positions = [names.index(c) if c in names else None for c in ("entity_id", *REGISTRY_COLUMNS)]
+        for number, record in enumerate(records, 1):
+            yield ("record", path, number, source, delivered, *pick(record, positions, NULL_TOKENS), None)
+    else:
+        yield ("reject", path, None, source, delivered, *nothing, "missing_columns" if header else "empty_file")
+    yield ("done", path, None, source, delivered, *nothing, None)
+
+
+def scan_registry_files(files: DataFrame) -> DataFrame:
+    """Scans ``(path, name, delivered_at, content)`` rows into rows of SCAN_SCHEMA.
+
+    Only names with ``cadop`` are registry files; those with ``cancelad`` list cancelled
+    operators, the others active ones.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for i in range(batch.num_rows) for row in scan_file(*(column[i].as_py() for column in batch.columns)))
+        return arrow_batches(rows, TASK_SCHEMA)
+
+    source = F.when(F.lower("name").contains("cancelad"), "cancelled").otherwise("active")
+    delivered = F.unix_micros(F.col("delivered_at").cast("timestamp"))
+    chosen = files.where(F.lower("name").contains("cadop")).select("path", source.alias("source"), delivered.alias("delivered_at"), "content")
+    return chosen.mapInArrow(scan, TASK_SCHEMA).withColumn("delivered_at", F.timestamp_micros("delivered_at"))
+
+
+def land_registry_files(files: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Lands the files not landed before; returns all records and all rejected files."""
+    rows = land(files, scan_registry_files, SCAN_SCHEMA, landing_dir)
+    return rows.where("kind = 'record'").select(*RECORD_COLUMNS), rows.where("kind = 'reject'").select("path", "reason")
 
 
 def read_registry_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """All files of one registry, in the order given; ``row_no`` increases in file order
-    across them (each file's lines are offset past the previous file's)."""
-    result = None
-    for rank, path in enumerate(paths):
-        part = read_registry_file(spark, path, file_encoding(spark, path))
-        part = part.withColumn("row_no", F.col("row_no") + F.lit(rank).cast("long") * F.lit(1 << 40))
-        result = part if result is None else result.unionByName(part)
-    return result
+    """The records of registry files by path, with ``row_no`` in the order of paths and lines."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    named = files.select("path", F.lit("cadop").alias("name"), F.col("modificationTime").alias("delivered_at"), "content")
+    records = scan_registry_files(named).where("kind = 'record'")
+    return records.select("entity_id", *REGISTRY_COLUMNS, F.struct("path", "record_no").alias("row_no"))
 
 
 def read_registries(

@@ -3,20 +3,20 @@ consolidated table."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo import tables
 from saldo.functions.amounts import AMOUNT_TYPE
 from saldo.operators.expenses import (
-    CONSOLIDATED_COLUMNS, add_quality_flags, enrich, expense_lines, sum_by_operator_quarter,
+    CONSOLIDATED_COLUMNS, CONSOLIDATED_SCHEMA, add_quality_flags, enrich, expense_lines, sum_by_operator_quarter,
 )
-from saldo.plans.incremental import write_partitions
+from saldo.plans.incremental import read_partitioned, write_partitions
 from saldo.plans.ledger import load_master
 from saldo.plans.sql import with_consolidated
 from saldo.session import run_dir
 from saldo.sources.landing import land_archives, landed_lines
+from saldo.stores import add_batch, finished_batches, read_batches
 from saldo.streaming.sources import stream_table
 
 
@@ -48,11 +48,7 @@ def stream_ledger_archives(
         land_archives(batch, f"{out}/landing")
 
     _run(source.writeStream.foreachBatch(land), f"{out}/_checkpoint")
-    try:
-        return landed_lines(spark, f"{out}/landing")
-    except AnalysisException:
-        return spark.createDataFrame([], "path string, member string, line_no int, year int, quarter int, "
-                                     "reg_ans string, account_code string, description string, amount_text string")
+    return landed_lines(spark, f"{out}/landing")
 
 
 def streaming_quarter_totals(
@@ -74,7 +70,7 @@ def streaming_quarter_totals(
     totals = (
         expense_lines(lines)
         .groupBy("year", "quarter")
-        .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("total"), F.count_if(F.col("amount") != 0).alias("lines"))
+        .agg(F.sum("amount").try_cast(AMOUNT_TYPE).alias("total"), F.count_if(F.col("amount") != 0).alias("lines"))
         .where(F.col("lines") > 0)
     )
 
@@ -118,42 +114,30 @@ def stream_expense_upsert(
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         staging = f"{out}/staging/epoch={epoch_id}"
-        try:
-            staged = spark.read.parquet(staging).select(*CONSOLIDATED_COLUMNS)
-            staged.schema
+        if finished_batches(spark, staging):
             # The batch must still run so the aggregate commits its state.
             batch.write.format("noop").mode("overwrite").save()
-        except AnalysisException:
-            staged = stage(batch, staging)
-        write_partitions(staged, table)
+        else:
+            stage(batch, staging)
+        write_partitions(read_batches(spark, staging, CONSOLIDATED_SCHEMA), table)
 
-    def stage(batch: DataFrame, staging: str) -> DataFrame:
+    def stage(batch: DataFrame, staging: str) -> None:
         changed = add_quality_flags(enrich(batch, master)).select(*CONSOLIDATED_COLUMNS).persist()
-        try:
-            current = spark.read.parquet(table).select(*CONSOLIDATED_COLUMNS)
-            current.schema
-        except AnalysisException:
-            current = None
-        if current is not None:
-            touched = changed.select("year", "quarter").distinct()
-            kept = current.join(touched, ["year", "quarter"], "left_semi")
-            keys = changed.select(
-                F.col("entity_id").alias("c_entity_id"), F.col("year").alias("c_year"), F.col("quarter").alias("c_quarter")
-            )
-            same_key = (
-                kept["entity_id"].eqNullSafe(keys["c_entity_id"])
-                & (kept["year"] == keys["c_year"])
-                & (kept["quarter"] == keys["c_quarter"])
-            )
-            rows = kept.join(keys, same_key, "left_anti").select(*CONSOLIDATED_COLUMNS).unionByName(changed)
-        else:
-            rows = changed
-        rows.write.mode("overwrite").parquet(staging)
+        touched = changed.select("year", "quarter").distinct()
+        kept = read_partitioned(spark, table).join(touched, ["year", "quarter"], "left_semi")
+        keys = changed.select(
+            F.col("entity_id").alias("c_entity_id"), F.col("year").alias("c_year"), F.col("quarter").alias("c_quarter")
+        )
+        same_key = (
+            kept["entity_id"].eqNullSafe(keys["c_entity_id"])
+            & (kept["year"] == keys["c_year"])
+            & (kept["quarter"] == keys["c_quarter"])
+        )
+        add_batch(kept.join(keys, same_key, "left_anti").select(*CONSOLIDATED_COLUMNS).unionByName(changed), staging)
         changed.unpersist()
-        return spark.read.parquet(staging).select(*CONSOLIDATED_COLUMNS)
 
     _run(sums.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/_checkpoint")
-    return spark.read.parquet(table).select(*CONSOLIDATED_COLUMNS)
+    return read_partitioned(spark, table)
 
 
 STREAMING_QUARTER_TOTALS_SQL = with_consolidated(

@@ -13,6 +13,7 @@ LEDGER_LINES = "ledger_lines"
 OPERATORS_ACTIVE = "operators_active"
 OPERATORS_CANCELLED = "operators_cancelled"
 LEDGER_ARCHIVES = "ledger_archives"
+REGISTRY_FILES = "registry_files"
 LISTING_PAGES = "listing_pages"
 LANDED_FILES = "landed_files"
 

@@ -126,7 +126,7 @@ def test_exports_round_trip(spark, golden_dir, tmp_path):
     exports.write_consolidated_csv(consolidated, str(tmp_path / "c"))
     back = _by_key(exports.read_consolidated_csv(spark, str(tmp_path / "c")).collect())
     assert {(k[0], int(k[1])): r["amount"] for k, r in back.items()} == EXPECTED
-    text = exports._read_text_csv(spark, str(tmp_path / "c"), exports.CONSOLIDATED_EXPORT_COLUMNS).collect()
+    text = exports.read_consolidated_text(spark, str(tmp_path / "c")).collect()
     assert [(r["year"], r["quarter"]) for r in text] == sorted((r["year"], r["quarter"]) for r in text)
     assert {r["conforming"] for r in text} == {"True", "False"}
     exports.write_report_csv(reports.load_report(spark, golden_dir), str(tmp_path / "r"))
@@ -156,4 +156,29 @@ def test_etl_writes_nothing_without_input(spark, golden_dir, tmp_path):
     )
     out = tmp_path / "out2"
     assert files.run_expense_etl(spark, str(no_lines), output_dir=str(out)).count() == 0
-    assert not (out / "consolidated_csv").exists() and not (out / "report_csv").exists()
+    assert [p.name for p in out.iterdir()] == ["rejects"]
+
+
+def test_values_out_of_range_stop_no_job(spark, golden_dir, tmp_path):
+    huge, large = "9" * 16, "1" + "0" * 13
+    folder = write_tables(
+        tmp_path / "t",
+        operators_active=registry_frame([*ACTIVE, ("", None, "", "", "SP")]),
+        operators_cancelled=registry_frame(CANCELLED),
+        ledger_lines=ledger_frame({"1T2025.zip": [("000101", "1", "EVENTOS", huge), ("000101", "2", "EVENTOS", huge), ("000102", "1", "EVENTOS", large)]}),
+    )
+    rows = _by_key(ledger.consolidate_expenses(spark, str(folder)).collect())
+    assert (rows["000101", 1]["amount"], rows["000101", 1]["amount_ok"]) == (None, False)
+    assert rows["000102", 1]["amount"] == D(large)
+    report = {r["legal_name"]: (r["total"], r["mean"]) for r in reports.entity_state_report(spark, str(folder)).collect()}
+    assert report == {"ALFA SAÚDE": (None, None), "BETA MED": (D(large), None)}
+    assert warehouse.load_star_schema(spark, str(folder), output_dir=str(tmp_path / "star")).count() == 0
+    assert spark.read.parquet(str(tmp_path / "star" / "out_of_range")).count() == 2
+
+
+def test_export_tells_null_from_empty_text(spark, golden_dir, tmp_path):
+    names = ["", None, 'a "b"; c\\', " two\r\nlines ", "\\"]
+    first = ledger.consolidate_expenses(spark, golden_dir).limit(1).drop("legal_name")
+    rows = first.crossJoin(spark.createDataFrame([(n,) for n in names], "legal_name string"))
+    exports.write_consolidated_csv(rows, str(tmp_path / "c"))
+    assert {r["legal_name"] for r in exports.read_consolidated_text(spark, str(tmp_path / "c")).collect()} == set(names)

@@ -42,5 +42,5 @@ def test_long_cells_land():
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         archive.writestr("a.csv", "DATA;" + text.replace("\r\n", "\r\n2020-01-01;", 3))
-    kinds = [kind for batch in scan_archive("p", packed.getvalue(), 2020, 1) for kind in batch.column(0).to_pylist()]
+    kinds = [row[0] for row in scan_archive("p", packed.getvalue(), 2020, 1)]
     assert kinds == ["line"] * 3 + ["done"]

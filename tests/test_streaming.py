@@ -6,8 +6,10 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from saldo.operators.expenses import CONSOLIDATED_SCHEMA
 from saldo.plans import files, ledger
 from saldo.sources.landing import landed_rejects
+from saldo.stores import read_batches
 from saldo.streaming import jobs
 
 
@@ -96,8 +98,16 @@ def test_expense_upsert_recovers_from_a_crash_mid_rewrite(spark, small, tmp_path
     last = max(int(p.name) for p in (out / "_checkpoint" / "commits").iterdir() if p.name.isdigit())
     for marker in (str(last), f".{last}.crc"):
         (out / "_checkpoint" / "commits" / marker).unlink(missing_ok=True)
-    staged = spark.read.parquet(str(out / "staging" / f"epoch={last}")).select("year", "quarter").first()
+    staged = read_batches(spark, str(out / "staging" / f"epoch={last}"), CONSOLIDATED_SCHEMA).select("year", "quarter").first()
     shutil.rmtree(out / "consolidated" / f"year={staged['year']}" / f"quarter={staged['quarter']}")
     result = jobs.stream_expense_upsert(spark, small, output_dir=str(out), source_path=source, max_files_per_trigger=1)
     batch = ledger.consolidate_expenses(spark, small)
     assert result.exceptAll(batch).count() == 0 and batch.exceptAll(result).count() == 0
+
+
+def test_streams_of_empty_tables_keep_their_columns(spark, small, tmp_path):
+    for name in ("ledger_lines", "ledger_archives", "operators_active", "operators_cancelled"):
+        pq.write_table(pq.read_table(os.path.join(small, f"{name}.parquet")).slice(0, 0), tmp_path / f"{name}.parquet")
+    for job in (jobs.stream_expense_upsert, jobs.streaming_quarter_totals, jobs.stream_ledger_archives):
+        empty = job(spark, str(tmp_path))
+        assert empty.count() == 0 and empty.schema.names == job(spark, small).schema.names
