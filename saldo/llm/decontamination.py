@@ -1,14 +1,12 @@
 """Finds passages of benchmark items in documents, edited copies included.
 
-An item-sized window of a document is turned into a string that random walks over its
-characters (the CGK embedding) read off. Two texts a few edits apart soon walk in step, so
-their edit distance becomes a Hamming distance, and a few sampled characters of the walks
-agree in one of many repetitions. Windows that agree with an item are then compared with it
+An item with room for ``k`` edits is cut into ``k + 1`` pieces, so every copy within the
+allowed distance keeps a piece unchanged. Places that hold a piece are compared further only
+if enough runs of four characters around them occur in the item: ``k`` edits destroy at most
+``4 * k`` runs. Both tests let every such copy pass. What is left is compared with the item
 by exact edit distance.
 
-Windows start only where a document has three words in a row from an item, at the place
-where that item would start. A text within the allowed distance keeps such a run except in
-rare cases.
+Items of a few words have no room for edits and are looked for word by word.
 """
 
 from __future__ import annotations
@@ -20,15 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from saldo.llm.words import LOWER, hashes, slices, spans, windows
+from saldo.llm.words import LOWER, SPACE, Texts, hashes, slices, spans, windows
 
-SEED_WORDS = 3
-LEAST_WORDS = 8  # shorter items are phrases that clean texts contain too
+LEAST_WORDS = 8  # shorter items must match exactly
 ALLOWED_PERCENT = 10  # edits per 100 characters of an item
-WALKS, SAMPLES, PER_SAMPLE = 6, 6, 4
-STRETCH = 3  # steps of a walk per character
+PIECE_SIZES = (8, 6)  # characters of a piece that are looked up; items of 8 words have room for 6
+PIECE_BITS, RUN_BITS = 22, 12
+RUN = 4
+FACTOR = 0x9E3779B97F4A7C15
+COMPARED = 1 << 20  # characters around places that are tested at once
 ITEMS_PER_SCAN = 5000
-SYMBOLS = 256
+
+# White space, and ASCII characters other than letters and digits.
+BREAKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 def normal_words(text: str | None) -> list[str]:
@@ -36,31 +38,32 @@ def normal_words(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().lower().split()]
 
 
-def embed(texts: list[str], size: int) -> np.ndarray:
-    """For each text WALKS * SAMPLES keys of sampled characters of its walks.
+def normal_texts(texts: Texts) -> Texts:
+    """The texts in lower case with single spaces between words."""
+    solid = ~SPACE[texts.data]
+    after_word = np.concatenate(([False], solid))
+    after_word[texts.bounds] = False
+    kept = solid | after_word[:-1]
+    data = np.where(solid, LOWER[texts.data], np.uint8(0x20))[kept]
+    return Texts(texts.first, data, np.concatenate(([0], np.cumsum(kept)))[texts.bounds])
+
 
-    Texts are read as if ``size`` characters long: cut there or filled up with blanks.
+def symbols(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One byte for each character, and where the characters start. Equal characters have
+    equal bytes; a few different ones do too.
     """
-    codes = np.zeros((len(texts), size + 1), np.uint8)
-    for row, text in enumerate(texts):
-        symbols = np.frombuffer(text[:size].encode("utf-32-le"), np.uint32)
-        codes[row, : len(symbols)] = symbols % (SYMBOLS - 1) + 1
-    rng, rows, keys = np.random.default_rng(size), np.arange(len(texts)), []
-    for walk in range(WALKS):
-        moves = rng.integers(0, 2, (STRETCH * size, SYMBOLS), dtype=np.int64)
-        # Most walks reach the end of the text after two steps per character.
-        sampled = rng.integers(0, 2 * size, (SAMPLES, PER_SAMPLE))
-        last = int(sampled.max())
-        seen, at = np.zeros((last + 1, len(texts)), np.uint8), np.zeros(len(texts), np.int64)
-        for step in range(last + 1):
-            seen[step] = codes[rows, at]
-            at = np.minimum(at + moves[step][seen[step]], size)
-        for sample, places in enumerate(sampled):
-            key = np.full(len(texts), walk * SAMPLES + sample, np.int64)
-            for place in places:
-                key = key * SYMBOLS + seen[place]
-            keys.append(key)
-    return np.array(keys).T
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    return (np.add.reduceat(data, starts, dtype=np.uint8) if len(starts) < len(data) and len(starts) else data[starts]), starts
+
+
+def runs_of(codes: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` bytes from each place on as one number, filled up with zeros."""
+    padded = np.concatenate((codes, np.zeros(8, np.uint8)))
+    return np.ndarray(len(codes), "<u8", padded, strides=(1,)) & np.uint64((1 << 8 * size) - 1)
+
+
+def bucket(values: np.ndarray, bits: int) -> np.ndarray:
+    return (values * np.uint64(FACTOR)) >> np.uint64(64 - bits)
 
 
 def edits_to_match(item: str, text: str) -> tuple[int, int]:
@@ -84,37 +87,87 @@ def edits_to_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+class Pieces:
+    """Pieces of one size of all items, sorted, with a table that rules most places out."""
+
+    def __init__(self, found: list[tuple[int, int, int]]):
+        code, item, offset = (np.array(c, t) for c, t in zip(zip(*found, strict=True), (np.uint64, np.int64, np.int64), strict=True))
+        order = np.argsort(code, kind="stable")
+        self.code, self.item, self.offset = code[order], item[order], offset[order]
+        self.some = np.zeros(1 << PIECE_BITS, bool)
+        self.some[bucket(code, PIECE_BITS)] = True
+
+    def places(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(item, start)``: where an item would start, for each piece in the text."""
+        at = np.flatnonzero(self.some[bucket(values, PIECE_BITS)])
+        low, high = (np.searchsorted(self.code, values[at], side) for side in ("left", "right"))
+        count = high - low
+        piece = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return self.item[piece], np.repeat(at, count) - self.offset[piece]
+
+
 class Index:
-    """Benchmark items by their seeds and by the keys of their embeddings."""
+    """Benchmark items: long ones by their pieces, short ones by their words."""
 
     def __init__(self, items: list[Row]):
         words = {r.item_id: normal_words(r.text) for r in items if r.item_id is not None}
-        words = {i: w for i, w in words.items() if len(w) >= LEAST_WORDS}
+        words = {i: w for i, w in words.items() if w}
         self.ids, self.texts = list(words), [" ".join(w) for w in words.values()]
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
-        column = pa.array(self.texts, pa.large_string())
-        seeds, item, offset = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for texts in slices(column):
-            found = spans(texts)
-            runs, at = windows(hashes(texts.data, found.starts, found.ends), found.bounds, SEED_WORDS)
-            owner = np.searchsorted(found.bounds, at, "right") - 1
-            seeds.append(runs), item.append(owner + texts.first), offset.append(at - found.bounds[owner])
-        order = np.argsort(np.concatenate(seeds), kind="stable")
-        self.seeds, self.item, self.offset = (np.concatenate(a)[order] for a in (seeds, item, offset))
-        self.by_key: dict[int, dict[int, list[int]]] = {}
-        for size in set(self.sizes.tolist()):
-            own = np.flatnonzero(self.sizes == size)
-            table = self.by_key.setdefault(size, {})
-            for i, keys in zip(own.tolist(), embed([self.texts[i] for i in own], size).tolist(), strict=True):
-                for key in keys:
-                    table.setdefault(key, []).append(i)
-
-    def starts(self, runs: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Distinct ``(first word, item size)`` of the windows that the seeds call for."""
-        low, high = np.searchsorted(self.seeds, runs, "left"), np.searchsorted(self.seeds, runs, "right")
-        count = high - low
-        place = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.unique(np.column_stack((np.repeat(at, count) - self.offset[place], self.sizes[self.item[place]])), axis=0)
+        self.allowed = self.sizes * ALLOWED_PERCENT // 100
+        self.runs = np.zeros((len(self.ids), 1 << RUN_BITS), bool)
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        self.short: dict[int, dict[int, list[tuple[int, bytes, int]]]] = {}
+        for item, own in enumerate(words.values()):
+            data = np.frombuffer(self.texts[item].encode(), np.uint8)
+            if len(own) < LEAST_WORDS:
+                found = spans(Texts(0, data, np.array([0, len(data)])), BREAKS)
+                if count := len(found.starts):
+                    run = int(windows(hashes(data, found.starts, found.ends), found.bounds, count)[0][0])
+                    self.short.setdefault(count, {}).setdefault(run, []).append((item, data.tobytes(), int(found.starts[0])))
+                continue
+            codes, _ = symbols(data)
+            self.runs[item, bucket(runs_of(codes, RUN)[: len(codes) - RUN + 1], RUN_BITS)] = True
+            step = len(codes) // (int(self.allowed[item]) + 1)
+            size = next(s for s in PIECE_SIZES if s <= step)
+            code = runs_of(codes, size)
+            pieces.setdefault(size, []).extend((int(code[i * step]), item, i * step) for i in range(int(self.allowed[item]) + 1))
+        self.pieces = {size: Pieces(found) for size, found in pieces.items()}
+
+    def candidates(self, codes: np.ndarray) -> np.ndarray:
+        """Distinct ``(item, start)`` where enough of an item is there for a full comparison."""
+        kept = [np.empty((0, 2), np.int64)]
+        runs = np.concatenate((bucket(runs_of(codes, RUN), RUN_BITS).astype(np.int64), np.zeros(1, np.int64)))
+        for size, pieces in self.pieces.items():
+            item, start = pieces.places(runs_of(codes, size))
+            order = np.argsort(self.sizes[item], kind="stable")
+            item, start = item[order], start[order]
+            width = int((self.sizes + 2 * self.allowed).max())
+            for low in range(0, len(item), COMPARED // width + 1):
+                i, s = item[low : low + COMPARED // width + 1], start[low : low + COMPARED // width + 1]
+                reach = int((self.sizes[i] + 2 * self.allowed[i]).max())
+                around = np.clip((s - self.allowed[i])[:, None] + np.arange(reach), 0, len(codes))
+                shared = np.count_nonzero(self.runs.ravel()[runs[around] + (i << RUN_BITS)[:, None]], axis=1)
+                good = shared >= self.sizes[i] - RUN + 1 - RUN * self.allowed[i]
+                kept.append(np.column_stack((i[good], s[good])))
+        return np.unique(np.concatenate(kept), axis=0)
+
+
+def search_short(index: Index, texts: Texts) -> Iterator[tuple[int, int, int]]:
+    """``(document, item, first byte)`` of the short items in normal texts."""
+    if not index.short:
+        return
+    found = spans(texts, BREAKS)
+    words = hashes(texts.data, found.starts, found.ends)
+    for count, items in index.short.items():
+        runs, at = windows(words, found.bounds, count)
+        hits = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+        owner = np.searchsorted(found.bounds, at[hits], "right") - 1
+        for doc, run, byte in zip(owner.tolist(), runs[hits].tolist(), found.starts[at[hits]].tolist(), strict=True):
+            for item, text, lead in items[run]:
+                first = byte - lead
+                if first >= texts.bounds[doc] and texts.data[first : min(first + len(text), texts.bounds[doc + 1])].tobytes() == text:
+                    yield doc, item, first
 
 
 def search(index: Index, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
@@ -122,37 +175,29 @@ def search(index: Index, column: pa.Array) -> Iterator[tuple[int, int, int, int]
 
     Characters count in the text with single spaces between words.
     """
-    by_size: dict[int, list[tuple[int, int, str]]] = {}
-    normal: dict[int, str] = {}
-    for texts in slices(column):
-        data, found = LOWER[texts.data], spans(texts)
-        runs, at = windows(hashes(data, found.starts, found.ends), found.bounds, SEED_WORDS)
-        known = np.isin(runs, index.seeds)
-        runs, at = runs[known], at[known]
-        owner = np.searchsorted(found.bounds, at, "right") - 1
-        for doc in np.unique(owner).tolist():
-            mine, first = owner == doc if len(owner) < 64 else slice(*np.searchsorted(owner, (doc, doc + 1))), found.bounds[doc]
-            words = [w.decode() for w in data[texts.bounds[doc] : texts.bounds[doc + 1]].tobytes().split()]
-            row, text = texts.first + doc, " ".join(words)
-            places = np.cumsum([0, *(len(w) + 1 for w in words)])
-            for word, size in index.starts(runs[mine], at[mine] - first).tolist():
-                start = int(places[max(word, 0)])
-                normal[row] = text
-                by_size.setdefault(size, []).append((row, start, text[start : start + size]))
-    best: dict[tuple[int, int], tuple[int, int]] = {}
-    for size, found in by_size.items():
-        table = index.by_key[size]
-        for (row, start, _), keys in zip(found, embed([text for _, _, text in found], size).tolist(), strict=True):
-            for item in {i for key in keys for i in table.get(key, ())}:
-                if best.get((row, item), (1, 0))[0] == 0:
-                    continue
-                allowed, low = size * ALLOWED_PERCENT // 100, max(0, start - size // 4)
-                edits, end = edits_to_match(index.texts[item], normal[row][low : start + size + size // 4])
-                if edits <= allowed:
-                    match = (edits, max(0, low + end - size))
-                    best[row, item] = min(best.get((row, item), match), match)
-    for (row, item), (edits, start) in sorted(best.items()):
-        yield row, item, edits, start
+    for texts in map(normal_texts, slices(column)):
+        codes, starts = symbols(texts.data)
+        bounds, byte = np.searchsorted(starts, texts.bounds), np.append(starts, len(texts.data))
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for doc, item, first in search_short(index, texts):
+            match = (0, int(np.searchsorted(starts, first) - bounds[doc]))
+            best[doc, item] = min(best.get((doc, item), match), match)
+        item, start = index.candidates(codes).T
+        # Neighbouring places of one item are compared as one stretch.
+        low, high = start - index.allowed[item], start + index.sizes[item] + index.allowed[item]
+        cuts = np.flatnonzero((np.diff(item) != 0) | (low[1:] > high[:-1])) + 1
+        begins, ends = np.concatenate(([0], cuts))[: len(item)], np.append(cuts, len(item))[: len(item)]
+        for i, a, b in zip(item[begins].tolist(), low[begins].tolist(), high[ends - 1].tolist(), strict=True):
+            first, last = np.searchsorted(bounds, (max(a, 0), min(b, len(codes)) - 1), "right") - 1
+            for doc in range(int(first), int(last) + 1):
+                left, right = max(a, int(bounds[doc])), min(b, int(bounds[doc + 1]))
+                text = texts.data[byte[left] : byte[right]].tobytes().decode(errors="replace")
+                edits, end = edits_to_match(index.texts[i], text)
+                if edits <= index.allowed[i]:
+                    match = (edits, max(0, left - int(bounds[doc]) + end - int(index.sizes[i])))
+                    best[doc, i] = min(best.get((doc, i), match), match)
+        for (doc, i), (edits, first) in sorted(best.items()):
+            yield texts.first + doc, i, edits, first
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -160,7 +205,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A passage counts when ``edits`` is at most ALLOWED_PERCENT of the item's characters.
     Case of ASCII letters and kinds of white space make no difference. Items under
-    LEAST_WORDS words and null texts match nothing. The benchmark is read in blocks of
+    LEAST_WORDS words count only where all their words stand unchanged. Null texts and items
+    without a letter or digit match nothing. The benchmark is read in blocks of
     ITEMS_PER_SCAN items, each compared with all documents. Other columns are ignored.
     """
     schema = "doc_id long, item_id long, edits long, start long"

@@ -32,30 +32,41 @@ def edited(rng, text, edits):
     return "".join(chars)
 
 
-@pytest.mark.parametrize("share, least", [(0, 1.0), (0.02, 0.97), (0.05, 0.9)])
-def test_recall_and_no_false_alarms(spark, share, least):
+@pytest.mark.parametrize("share", [0, 0.02, 0.05, 0.1])
+def test_recall_and_no_false_alarms(spark, share):
     """Invented items, copied with deliberate misspellings into invented texts."""
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefghijé", k=rng.randint(1, 8))) for _ in range(300)]
-    items = [" ".join(rng.choices(words, k=rng.randint(12, 70))) for _ in range(60)]
+    items = [" ".join(rng.choices(words, k=rng.randint(8, 70))) for _ in range(60)]
     rows, want = [], set()
     for doc in range(400):
         text = rng.choices(words, k=rng.randint(5, 600))
         if doc % 2:
             item = rng.randrange(len(items))
-            text.insert(rng.randrange(len(text)), edited(rng, items[item], int(share * len(items[item]))).upper().replace(" ", "\n "))
-            want.add((doc, item))
+            copy = edited(rng, items[item], int(share * len(items[item])))
+            text.insert(rng.randrange(len(text)), copy.upper().replace(" ", "\n "))
+            # A word deleted whole takes a space with it, which may be one edit too many.
+            if edits_to_match(items[item], " ".join(" ".join(text).lower().split()))[0] <= len(items[item]) // 10:
+                want.add((doc, item))
         rows.append((doc, " ".join(text).replace("É", "é"), "x"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
     got = {(r.doc_id, r.item_id) for r in contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
-    assert got <= want
-    assert len(got) >= least * len(want)
+    assert got == want and len(want) > 180
 
 
 def test_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "one two"), (None, item), (5, item)], "item_id long, text string")
     docs = spark.createDataFrame([(1, None), (2, ""), (3, item), (3, item), (4, "one two"), (5, "a " * 100_000 + item)], "doc_id long, text string")
-    assert sorted((r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()) == [(3, 1), (3, 1), (3, 5), (3, 5), (5, 1), (5, 5)]
-    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [1, 2, 4]
+    assert sorted((r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()) == [
+        (3, 1), (3, 1), (3, 4), (3, 4), (3, 5), (3, 5), (4, 4), (5, 1), (5, 4), (5, 5),
+    ]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [1, 2]
     assert contaminated(docs.limit(0), benchmark).count() == 0 and contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_match_word_by_word(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote C++?"), (2, "(é) yes"), (3, "?!")], "item_id long, text string")
+    texts = ['He asked: "who  wrote\nc++?"', "who wrote c", "so (É) yes", "so (é) yes.", "(é) yesterday ?!", "who wrote", "C++?"]
+    got = contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 0, 11), (3, 2, 0, 3)]
