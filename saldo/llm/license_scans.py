@@ -1,14 +1,16 @@
 """Finds licence notices in texts by comparing them with templates.
 
-Words count without case and punctuation. Stretches of a text that share word pairs with
-templates are compared with them by the Dice coefficient of their pairs. A stretch much
-shorter or longer than a template cannot reach the limit, so sizes rule most templates out
-before any comparison.
+Words count without case and punctuation. Parts of a text are compared with each template by
+the Dice coefficient of their word pairs. A part that is much longer than a template, or
+shares too few pairs with it, cannot reach the limit, so counts of shared pairs rule most
+places out before any comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 from saldo.llm.words import LOWER, hashes, slices, spans, windows
 
 LEAST_DICE = 0.75
-GAP = 3  # unknown word pairs in a row that still belong to a notice
 
 # Notices as projects write them, by SPDX licence identifier.
 TEMPLATES = (
@@ -53,39 +54,96 @@ TEMPLATES = (
 BREAKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
+class Match(NamedTuple):
+    """Word pairs ``begin`` to ``end`` of a text, ``shared`` of them from a template."""
+
+    begin: int
+    end: int
+    template: int
+    dice: float
+    shared: int
+
+
+def apart(matches: Iterable[Match]) -> list[Match]:
+    """The matches, best first, that have no word in common with a better one; in text order."""
+    kept: list[Match] = []
+    for match in matches:
+        at = bisect(kept, match)
+        if (at == 0 or kept[at - 1].end < match.begin) and (at == len(kept) or match.end < kept[at].begin):
+            kept.insert(at, match)
+    return kept
+
+
+def earlier(values: np.ndarray) -> np.ndarray:
+    """Where each value occurred last before, or -1."""
+    order, last = np.argsort(values, kind="stable"), np.full(len(values), -1)
+    same = values[order[1:]] == values[order[:-1]]
+    last[order[1:][same]] = order[:-1][same]
+    return last
+
+
 class Notices:
     """Word pairs of all templates."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...]):
-        self.names = [name for name, _ in templates]
-        self.pairs = []
+        self.names, pairs = [name for name, _ in templates], []
         for texts in slices(pa.array([text for _, text in templates])):
             found = spans(texts, BREAKS)
             runs, at = windows(hashes(LOWER[texts.data], found.starts, found.ends), found.bounds, 2)
             cuts = np.searchsorted(at, found.bounds)
-            self.pairs += [np.unique(runs[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
-        self.known = np.unique(np.concatenate(self.pairs))
-        self.sizes = np.array([len(p) for p in self.pairs])
-
-    def best(self, pairs: np.ndarray) -> tuple[float, int]:
-        """The highest Dice coefficient and its template."""
-        pairs = np.unique(pairs)
-        shorter, longer = np.minimum(self.sizes, len(pairs)), np.maximum(self.sizes, len(pairs))
-        close = np.flatnonzero(2 * shorter >= LEAST_DICE * (shorter + longer))
-        scores = [(2 * len(np.intersect1d(pairs, self.pairs[i], True)) / (len(pairs) + self.sizes[i]), -i) for i in close.tolist()]
-        score, at = max(scores, default=(0.0, 0))
-        return score, -at
+            pairs += [runs[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        self.known = np.unique(np.concatenate(pairs))
+        self.has = np.array([np.isin(self.known, p) for p in pairs])
+        self.sizes = self.has.sum(axis=1)
+        # No longer part of a text can reach the limit, unless it repeats itself.
+        self.longest = [int(len(p) * (2 - LEAST_DICE) / LEAST_DICE) for p in pairs]
+
+    def search(self, runs: np.ndarray, cuts: np.ndarray) -> list[Match]:
+        """All notices in the word pairs of several texts, which begin at ``cuts``."""
+        known = np.flatnonzero(np.isin(runs, self.known))
+        pair = np.searchsorted(self.known, runs[known])
+        found: list[Match] = []
+        for template in range(len(self.names)):
+            own = self.has[template][pair]
+            found += apart(sorted(self.compare(template, runs, cuts, known[own], pair[own]), key=lambda m: (-m.dice, -m.shared, m.begin)))
+        return apart(sorted(found, key=lambda m: (-m.shared, -m.dice, m.template, m.begin)))
+
+    def compare(self, template: int, runs: np.ndarray, cuts: np.ndarray, hits: np.ndarray, pair: np.ndarray) -> Iterator[Match]:
+        """The best match from each place on; ``hits`` are the places of the template's pairs."""
+        size, longest = int(self.sizes[template]), self.longest[template]
+        if not len(hits):
+            return
+        # A pair counts for the places before it that are near enough and not before its last copy.
+        text = np.searchsorted(cuts, hits, "right")
+        low = np.maximum(np.searchsorted(hits, np.maximum(hits - longest + 1, cuts[text - 1])), earlier(pair) + 1)
+        change = np.bincount(low, minlength=len(hits) + 1) - np.concatenate(([0], np.ones(len(hits), np.int64)))
+        good = np.flatnonzero(np.cumsum(change)[:-1] >= LEAST_DICE / (2 - LEAST_DICE) * size - 1e-9)
+        begins, ends = hits[good], np.minimum(hits[good] + longest, cuts[text[good]])
+        groups = np.flatnonzero(begins[1:] >= ends[:-1]) + 1
+        for starts, stops in zip(np.split(begins, groups), np.split(ends, groups), strict=True):
+            if not len(starts):
+                continue
+            first, last = int(starts[0]), int(stops[-1])
+            part = runs[first:last]
+            before, own = earlier(part), np.isin(part, self.known[self.has[template]])
+            for a, b in zip((starts - first).tolist(), (stops - first).tolist(), strict=True):
+                new = before[a:b] < a
+                shared = np.cumsum(new & own[a:b])
+                dice = 2 * shared / (np.cumsum(new) + size)
+                at = int(np.argmax(dice))
+                if dice[at] >= LEAST_DICE:
+                    yield Match(first + a, first + a + at + 1, template, float(dice[at]), int(shared[at]))
 
 
 def find_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """``(doc_id, license, dice, first_word, words)``: every licence notice in the texts.
 
+    Where matches overlap, the one that shares most word pairs with its template counts.
     ``first_word`` counts words between ASCII punctuation and white space. Null and empty
     texts have no notice; repeated rows and notices are all returned. Other columns are
     ignored.
     """
     notices = Notices(templates)
-    least = int(np.ceil(LEAST_DICE / (2 - LEAST_DICE) * notices.sizes.min()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,17 +151,10 @@ def find_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPL
             for texts in slices(batch.column("text")):
                 words = spans(texts, BREAKS)
                 runs, at = windows(hashes(LOWER[texts.data], words.starts, words.ends), words.bounds, 2)
-                known = np.flatnonzero(np.isin(runs, notices.known))
-                if not len(known):
-                    continue
-                owner = np.searchsorted(words.bounds, at[known], "right") - 1
-                cuts = np.flatnonzero((np.diff(known) > GAP + 1) | (np.diff(owner) > 0)) + 1
-                begins, ends = np.concatenate(([0], cuts)), np.append(cuts, len(known))
-                for a, b in zip(begins[ends - begins >= least].tolist(), ends[ends - begins >= least].tolist(), strict=True):
-                    dice, template = notices.best(runs[known[a] : known[b - 1] + 1])
-                    if dice >= LEAST_DICE:
-                        first = int(at[known[a]] - words.bounds[owner[a]])
-                        found.append((texts.first + int(owner[a]), notices.names[template], dice, first, int(known[b - 1] - known[a]) + 2))
+                for match in notices.search(runs, np.searchsorted(at, words.bounds)):
+                    owner = int(np.searchsorted(words.bounds, at[match.begin], "right")) - 1
+                    first = int(at[match.begin] - words.bounds[owner])
+                    found.append((texts.first + owner, notices.names[match.template], match.dice, first, match.end - match.begin + 1))
             if found:
                 rows, *columns = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(

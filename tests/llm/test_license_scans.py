@@ -1,4 +1,5 @@
 import random
+import re
 
 from saldo.llm.license_scans import TEMPLATES, find_notices
 
@@ -24,3 +25,12 @@ def test_edited_notice_and_odd_rows(spark):
     got = sorted((r.doc_id, r.license, r.dice < 1) for r in find_notices(docs).collect())
     assert got == [(4, "MIT", True), (6, "MIT", False), (6, "MIT", False)]
     assert find_notices(docs.limit(0)).count() == 0
+
+
+def test_neighbours_do_not_hide_a_notice(spark):
+    apache, mit = TEMPLATES[4][1], TEMPLATES[2][1]
+    texts = ["The parser lives in the old house. Released under the MIT License.", f"{apache} {mit}", "Released under the MIT License. " * 3]
+    got = find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.license, r.dice) for r in got) == [
+        (0, 7, "MIT", 1.0), (1, 0, "Apache-2.0", 1.0), (1, len(re.findall("[A-Za-z0-9]+", apache)), "MIT", 1.0), (2, 0, "MIT", 1.0), (2, 5, "MIT", 1.0), (2, 10, "MIT", 1.0),
+    ]
