@@ -24,9 +24,10 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
 
     ``mask`` lists the stretches ``(start, end)`` of ``text``, in characters, that the
     speaker says, closing marks included. Long dialogues come in parts of TURNS_PER_PART
-    turn numbers, so none is gathered whole; a part is rendered for those who speak in it.
-    System turns keep their role and are no participant; a part with nothing else has no
-    row. Repeated rows count once. Null roles are UNNAMED, null texts empty, and turns with
+    turn numbers, so none is gathered whole. Every participant gets every part, in the order
+    of ``part``, also where they are silent. System turns keep their role and are no
+    participant; each part begins with those of the parts before, which ``n_turns`` leaves
+    out. A dialogue of system turns alone has no row. Repeated rows count once. Null roles are UNNAMED, null texts empty, and turns with
     no number come first. Without ``conv_id`` a turn is a dialogue of its own. Marks inside a
     text are broken up. Other columns are ignored.
     """
@@ -36,8 +37,12 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).alias("alone")
     part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0)).alias("part")
     parts = turns.groupBy("conv_id", alone, part).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    speakers = F.filter(F.array_distinct(F.transform("turns", lambda t: t["role"])), lambda r: r != SYSTEM)
-    views = parts.select("conv_id", "part", "turns", F.explode(speakers).alias("speaker"))
+    said_by = F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role"))).alias("speakers")
+    system = F.collect_list(F.when(F.col("role") == SYSTEM, F.struct("turn", "role", "text", part))).alias("system")
+    dialogues = turns.groupBy(F.col("conv_id").alias("id"), alone.alias("lone")).agg(said_by, system)
+    views = parts.join(dialogues, F.col("conv_id").eqNullSafe(F.col("id")) & F.col("alone").eqNullSafe(F.col("lone")))
+    before = F.transform(F.filter("system", lambda t: t["part"] < F.col("part")), lambda t: F.struct(t["turn"].alias("turn"), t["role"].alias("role"), t["text"].alias("text")))
+    views = views.select("conv_id", "part", F.size("turns").alias("n_turns"), F.concat(F.array_sort(before), "turns").alias("turns"), F.explode("speakers").alias("speaker"))
 
     def add(state: Column, turn: Column) -> Column:
         said = F.concat(turn["text"], F.lit("<|end|>\n"))
@@ -48,4 +53,4 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit("").alias("text"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
     views = views.withColumn("view", F.aggregate("turns", start, add))
-    return views.select("conv_id", "part", "speaker", F.size("turns").alias("n_turns"), "view.text", "view.mask")
+    return views.select("conv_id", "part", "speaker", "n_turns", "view.text", "view.mask")
