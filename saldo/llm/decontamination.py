@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from saldo.llm.words import LOWER, SPACE, Texts, hashes, slices, spans, windows
+from saldo.session import number_rows
 
 LEAST_WORDS = 8  # shorter items must match exactly
 ALLOWED_PERCENT = 10  # edits per 100 characters of an item
@@ -236,4 +237,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, with all their columns."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs)
+    found = contaminated(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")

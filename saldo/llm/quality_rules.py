@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.llm.words import SPACE, Texts, hashes, mix, slices, spans, totals, windows
-from saldo.session import materialize
+from saldo.session import materialize, number_rows
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -163,4 +163,6 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns."""
-    return docs.join(judge(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs)
+    judged = judge(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang", "doc.source"))
+    return rows.join(judged.where("not kept").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")

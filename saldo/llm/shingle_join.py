@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from saldo.llm.words import LOWER, hashes, mix, slices, spans, windows
 from saldo.operators.graph import contract
-from saldo.session import materialize
+from saldo.session import materialize, number_rows
 
 GROUP_BITS = 7  # 128 coordinates of a count vector
 GROUPS = 1 << GROUP_BITS
@@ -333,7 +333,11 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: of each component the one with the smallest id.
 
-    Empty texts are no copies of each other and stay. Returns the columns of ``docs``.
+    Empty texts are no copies of each other and stay. Rows are documents of their own even
+    where ids repeat or are null; null ids come last. Returns the columns of ``docs``.
     """
-    kept = jaccard_components(docs, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = number_rows(docs)
+    found = jaccard_components(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, percent)
+    ids = rows.select("row", F.struct(F.col("doc.doc_id").isNull().alias("unknown"), "doc.doc_id", "row").alias("id"))
+    kept = found.join(ids, found["doc_id"] == ids["row"]).groupBy("component_id").agg(F.min("id").alias("id")).select("id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -18,7 +18,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.session import materialize
+from saldo.session import materialize, number_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -30,10 +30,16 @@ CHUNK_ROWS = 4096
 GOLDEN = (sqrt(5) - 1) / 2
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, size)``, size in words; null texts have none."""
+def document_sizes(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """``(row, doc_id, source, size, place)``, size in words; null texts have none.
+
+    ``row`` is unique once the result is stored. ``place`` shuffles the documents of a
+    source: a hash of ``doc_id``, or of the text where that is null.
+    """
+    row = F.monotonically_increasing_id() if row is None else row
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(17))).otherwise(F.xxhash64(F.col("doc_id").cast("long"), F.lit(17)))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"))
+    return docs.select(row.alias("row"), F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"), place.alias("place"))
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -94,11 +100,11 @@ def schedule(sources: DataFrame) -> DataFrame:
 
 
 def mix_sources(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    """The mix: ``(slot, doc_id, size, sid, start, first_word, words)``, one row for each
+    """The mix: ``(slot, row, size, sid, start, first_word, words)``, one row for each
     piece of a document in each slot that takes it. ``start`` is the document's place in its
     source. Takes the stored results of ``document_sizes`` and ``source_targets``.
 
-    The order within a source comes from hashes of ``doc_id``, so reruns agree.
+    The order within a source comes from hashes, so reruns agree.
     """
     width = F.least(F.lit(BLOCK_WORDS), F.greatest(F.lit(1), F.floor(F.col("source_size") / LEAST_BLOCKS)))
     sources = sources.withColumn("width", width.cast("long"))
@@ -106,19 +112,25 @@ def mix_sources(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     shuffled = (
         sizes.where("size > 0")
         .join(sources, sizes["source"].eqNullSafe(sources["source"]))
-        .select("doc_id", "size", "sid", "width", F.xxhash64("doc_id", F.lit(17)).alias("place"))
+        .select("row", "doc_id", "size", "sid", "width", "place")
     )
     part = F.floor((F.col("place") / 2.0**64 + 0.5) * chunks)
-    placed = running_total(shuffled, part, ["place", "doc_id", "size"], F.col("size"), "start")
+    placed = running_total(shuffled, part, ["place", "doc_id", "size", "row"], F.col("size"), "start")
     within = F.sequence(F.floor(F.col("start") / F.col("width")), F.floor((F.col("start") + F.col("size") - 1) / F.col("width")))
     pieces = placed.withColumn("block", F.explode(within)).withColumn("from", F.greatest("start", F.col("block") * F.col("width")))
     words = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("width")) - F.col("from")
-    pieces = pieces.select("doc_id", "size", "sid", "start", "block", (F.col("from") - F.col("start")).alias("first_word"), words.alias("words"))
+    pieces = pieces.select("row", "size", "sid", "start", "block", (F.col("from") - F.col("start")).alias("first_word"), words.alias("words"))
     return schedule(sources).join(pieces, ["sid", "block"]).drop("block")
 
 
-def copy_number(order: str) -> Column:
-    return F.row_number().over(Window.partitionBy("sid", "doc_id", "size").orderBy(order)).alias("copy")
+def taken_by_row(sizes: DataFrame) -> DataFrame:
+    """``words_taken`` with the ``row`` of each document, from stored ``document_sizes``."""
+    sources = materialize(source_targets(sizes))
+    mixed = mix_sources(sizes, sources).groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    every = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"]))
+    return every.join(mixed, "row", "left").select(
+        "row", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"
+    )
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
@@ -126,24 +138,17 @@ def words_taken(docs: DataFrame) -> DataFrame:
 
     ``taken`` counts the words the mix takes of it, repeats included; ``first_slot`` is the
     earliest slot with a piece of it, null if there is none. Documents without words are
-    never taken. Rows that repeat a ``doc_id`` are documents of their own.
+    never taken. Rows that repeat a ``doc_id``, or have none, are documents of their own.
     """
-    sizes = materialize(document_sizes(docs))
-    sources = materialize(source_targets(sizes))
-    mixed = mix_sources(sizes, sources).groupBy("sid", "start", "doc_id", "size").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
-    # Copies of a row differ only in their places, so both sides number them.
-    mixed = mixed.select("sid", "doc_id", "size", "taken", "first_slot", copy_number("start"))
-    every = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).drop("source")
-    every = every.select("sid", "doc_id", "size", "source_size", "target", copy_number("size"))
-    return every.join(mixed, ["sid", "doc_id", "size", "copy"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"
-    )
+    return taken_by_row(materialize(document_sizes(docs))).drop("row")
 
 
 def take_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix with all their columns, and ``words_taken`` of each.
 
-    Documents that no slot takes go. Rows that repeat a ``doc_id`` share one figure.
+    Documents that no slot takes go.
     """
-    taken = words_taken(docs).groupBy("doc_id").agg(F.sum("taken").alias("words_taken")).where("words_taken > 0")
-    return docs.drop("words_taken").join(taken, "doc_id").select(*(c for c in docs.columns if c != "words_taken"), "words_taken")
+    rows = number_rows(docs.drop("words_taken"))
+    sizes = materialize(document_sizes(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), F.col("row")))
+    taken = taken_by_row(sizes).where("taken > 0").select("row", F.col("taken").alias("words_taken"))
+    return rows.join(taken, "row").select("doc.*", "words_taken")

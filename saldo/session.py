@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,3 +54,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = run_dir(spark, "intermediate")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def number_rows(df: DataFrame) -> DataFrame:
+    """``(row, doc)``: every row of ``df`` as a struct, with a unique number.
+
+    The numbers are stored with the rows, so all branches of a job see the same ones. Joins
+    on them keep rows apart whose own ids are null or repeated.
+    """
+    return materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*df.columns).alias("doc")))

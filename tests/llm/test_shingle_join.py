@@ -77,6 +77,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4, 5]
 
 
+def test_null_and_repeated_ids(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(None, "all alone in this table"), (None, text), (7, text), (7, text), (7, "same id but other words"), (None, None)]
+    kept = keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([rows[0], rows[2], rows[4], rows[5]], key=repr)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, key string")
     assert jaccard_components(docs).count() == 0

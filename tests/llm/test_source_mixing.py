@@ -75,3 +75,13 @@ def test_documents_of_the_mix(docs):
 
 def test_empty_table(docs):
     assert words_taken(docs.limit(0)).count() == 0
+
+
+def test_null_and_repeated_ids_are_documents_of_their_own(spark):
+    rows = [(None, "w " * 40, "a"), (None, "v " * 30, "a"), (1, "u " * 20, "a"), (1, "u " * 20, "a"), (1, "t " * 10, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = words_taken(docs).collect()
+    assert sorted(r.size for r in got) == [10, 20, 20, 30, 40]
+    assert sum(r.taken for r in got) == 180 and all(r.size <= r.taken <= 2 * r.size for r in got)
+    mixed = take_documents(docs).collect()
+    assert len(mixed) == 5 and sum(r.words_taken for r in mixed) == 180
