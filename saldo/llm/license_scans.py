@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections.abc import Iterable, Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,14 @@ from saldo.llm.words import LOWER, hashes, slices, spans, windows
 
 LEAST_DICE = 0.75
 
-# Notices as projects write them, by SPDX licence identifier.
-TEMPLATES = (
+GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as "
+    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+)
+GNU_TERMS = "under the terms of the GNU {name} Public License as published by the Free Software Foundation"
+
+# Notices and file headers as projects write them, by SPDX licence identifier.
+NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
     (
@@ -48,7 +55,31 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("GPL-2.0", GNU_HEADER.format(work="program", name="General", version="2")),
+    ("GPL-3.0", GNU_HEADER.format(work="program", name="General", version="3")),
+    ("LGPL-2.1", GNU_HEADER.format(work="library", name="Lesser General", version="2.1")),
+    ("LGPL-3.0", GNU_HEADER.format(work="library", name="Lesser General", version="3")),
+    ("AGPL-3.0", GNU_HEADER.format(work="program", name="Affero General", version="3")),
+    ("GPL", GNU_TERMS.format(name="General")),
+    ("LGPL", GNU_TERMS.format(name="Lesser General")),
+    ("AGPL", GNU_TERMS.format(name="Affero General")),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
+        "available at https://www.eclipse.org/legal/epl-2.0/",
+    ),
+    (
+        "EPL-1.0",
+        "All rights reserved. This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    ),
+)
+# Full texts, one file for each licence.
+FULL_TEXTS = tuple(
+    (file.name.removesuffix(".txt"), file.read_text("utf-8"))
+    for file in sorted((files("saldo.llm") / "licenses").iterdir(), key=lambda file: file.name)
 )
+TEMPLATES = NOTICES + FULL_TEXTS
 
 # White space, and ASCII characters other than letters and digits.
 BREAKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])

@@ -1,7 +1,7 @@
 import random
 import re
 
-from saldo.llm.license_scans import TEMPLATES, find_notices
+from saldo.llm.license_scans import FULL_TEXTS, NOTICES, TEMPLATES, find_notices
 
 
 def test_notices_are_found_in_prose(spark):
@@ -9,7 +9,7 @@ def test_notices_are_found_in_prose(spark):
     words = [f"{a}{b}" for a in ("the", "under", "license", "of", "this", "zu", "ré") for b in ("", "s", "x", "ing")]
     rows, want = [], []
     for i in range(300):
-        text, (name, notice) = rng.choices(words, k=rng.randint(0, 300)), rng.choice(TEMPLATES)
+        text, (name, notice) = rng.choices(words, k=rng.randint(0, 300)), rng.choice(NOTICES)
         if i % 2:
             text.insert(rng.randint(0, len(text)), f"\n# {notice.upper().replace(' ', '  ')}\n")
             want.append((i, name))
@@ -34,3 +34,11 @@ def test_neighbours_do_not_hide_a_notice(spark):
     assert sorted((r.doc_id, r.first_word, r.license, r.dice) for r in got) == [
         (0, 7, "MIT", 1.0), (1, 0, "Apache-2.0", 1.0), (1, len(re.findall("[A-Za-z0-9]+", apache)), "MIT", 1.0), (2, 0, "MIT", 1.0), (2, 5, "MIT", 1.0), (2, 10, "MIT", 1.0),
     ]
+
+
+def test_full_texts_and_file_headers(spark):
+    header = "it under the terms of the GNU General Public License as published by the Free Software Foundation."
+    texts = [*(f"Some words before. {text} And some after." for _, text in FULL_TEXTS), header]
+    got = find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    best = {i: max((r.words, r.license) for r in got if r.doc_id == i)[1] for i in range(len(texts))}
+    assert list(best.values()) == [*(name for name, _ in FULL_TEXTS), "GPL"]
