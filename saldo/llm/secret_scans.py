@@ -22,9 +22,15 @@ HEX = r"[0-9a-f]{16,}"
 
 WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-# Runs of token characters with a digit and a letter; words and plain numbers are neither.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
-HEX_BITS, MIXED_BITS = 3.0, 3.7
+# Runs of token characters with a digit and a letter, and long runs of letters alone.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+    r"|(?<![A-Za-z0-9])[A-Za-z]{20,}(?![A-Za-z0-9])"
+)
+# Letters in one case, or with capitals only where words begin, as in long words and names in
+# code. The entropy of such words reaches 3.92 bits.
+WORDLIKE = r"(?:[A-Z]*+[a-z]{2,}+)+[A-Z]*|[A-Z]+"
+HEX_BITS, MIXED_BITS, WORDLIKE_BITS = 3.0, 3.7, 3.95
 # Identifiers that look random but give nothing away.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUID
@@ -92,7 +98,7 @@ def looks_random(string: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | string.rlike(f"^(?:{pattern})$")
-    limit = F.when(string.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    limit = F.when(string.rlike("^[0-9a-fA-F]+$"), HEX_BITS).when(string.rlike(f"^(?:{WORDLIKE})$"), WORDLIKE_BITS).otherwise(MIXED_BITS)
     return F.when(allowed, False).otherwise(highest_entropy(string) >= limit)
 
 
