@@ -18,6 +18,7 @@ from saldo.llm import (
     secret_scans,
     shingle_join,
     source_mixing,
+    spelling_variants,
     url_filters,
 )
 from saldo.tables import read_table
@@ -88,3 +89,8 @@ def render_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return license_scans.find_notices(read_table(spark, tables_dir, "documents"))
+
+
+def group_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with the usual spelling that each is a variant of."""
+    return spelling_variants.group_variants(spelling_variants.with_typing_errors(read_table(spark, tables_dir, "documents")))
