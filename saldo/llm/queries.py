@@ -14,12 +14,14 @@ from saldo.llm import (
     language_id,
     license_scans,
     lm_scoring,
+    phrase_mining,
     quality_rules,
     secret_scans,
     shingle_join,
     source_mixing,
     spelling_variants,
     url_filters,
+    vector_search,
 )
 from saldo.tables import read_table
 
@@ -94,3 +96,13 @@ def find_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of all documents with the usual spelling that each is a variant of."""
     return spelling_variants.group_variants(spelling_variants.with_typing_errors(read_table(spark, tables_dir, "documents")))
+
+
+def mine_document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The set phrases of every language in the documents."""
+    return phrase_mining.mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
