@@ -146,7 +146,7 @@ def place(points: DataFrame, forest: Forest) -> DataFrame:
 
 
 def compare(placed: DataFrame, k: int, number: type) -> DataFrame:
-    """``(query, point, score)``: the best ``k`` points of each block that a query visits.
+    """``(query, point, first_id, score)``: the best ``k`` points of each block that a query visits.
     Vectors hold numbers of the type ``number``.
     """
     members = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.count(F.lit(1)).alias("members"))
@@ -164,10 +164,10 @@ def compare(placed: DataFrame, k: int, number: type) -> DataFrame:
     def best(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("first_id", kind="stable")
         ask, have = rows[rows["asks"]], rows[~rows["asks"]]
-        found = [pd.DataFrame({"query": [], "point": [], "score": []})]
+        found = [pd.DataFrame({"query": [], "point": [], "first_id": [], "score": []})]
         if len(ask) and len(have):
             there = np.frombuffer(b"".join(have["vector"]), number).astype(np.float64).reshape(len(have), -1)
-            points = have["point"].to_numpy()
+            points, ids = have["point"].to_numpy(), have["first_id"].to_numpy()
             for start in range(0, len(ask), 256):
                 part = ask.iloc[start : start + 256]
                 vectors = np.frombuffer(b"".join(part["vector"]), number).astype(np.float64).reshape(len(part), -1)
@@ -175,12 +175,12 @@ def compare(placed: DataFrame, k: int, number: type) -> DataFrame:
                 top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
                 query, at = np.repeat(np.arange(len(part)), top.shape[1]), top.ravel()
                 exact = np.einsum("ij,ij->i", vectors[query], there[at])
-                found.append(pd.DataFrame({"query": part["point"].to_numpy()[query], "point": points[at], "score": exact}))
-        return pd.concat(found).astype({"query": "int64", "point": "int64", "score": "float64"})
+                found.append(pd.DataFrame({"query": part["point"].to_numpy()[query], "point": points[at], "first_id": ids[at], "score": exact}))
+        return pd.concat(found).astype({"query": "int64", "point": "int64", "first_id": "int64", "score": "float64"})
 
     columns = ["leaf", "mb", "qb", "point", "first_id", "vector", "asks"]
     rows = spread("leaves", "mb", "qb", False).select(columns).union(spread("route", "qb", "mb", True).select(columns))
-    return rows.groupBy("leaf", "mb", "qb").applyInPandas(best, "query long, point long, score double")
+    return rows.groupBy("leaf", "mb", "qb").applyInPandas(best, "query long, point long, first_id long, score double")
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -221,7 +221,9 @@ def nearest(vectors: DataFrame, asking: Column, k: int = 20, recall: float = 0.9
     sampled = matrix(sample)
     placed = materialize(place(points, fit(sampled.astype(np.float64), longest, count, k, recall)))
 
-    found = compare(placed, k + 1, sampled.dtype.type).groupBy("query", "point").agg(F.max("score").alias("score"))
+    found = compare(placed, k + 1, sampled.dtype.type).groupBy("query", "point", "first_id").agg(F.max("score").alias("score"))
+    ahead = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first_id"))
+    found = found.withColumn("place", ahead).where(F.col("place") <= k + 1).drop("place")
     found = found.join(points.select("point", "ids"), "point").select("query", (F.col("query") == F.col("point")).alias("own"), "score", F.explode("ids").alias("vec_id"))
     place_of = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     found = found.withColumn("place", place_of).where(F.col("place") <= k + 1)
