@@ -29,7 +29,7 @@ from saldo.session import materialize
 
 PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 BITS_PER_PHRASE = 16
 LARGEST_BITMAP = 1 << 29  # bits; 64 MB
 BUCKET = 1 << 15  # bits in one row of Spark's bitmaps
@@ -55,7 +55,7 @@ def read_shard(lang: pa.Array, texts: Texts) -> Shard:
     salts = np.array([int.from_bytes(n.encode(), "little") % ((1 << 61) - 1) for n in names.dictionary.to_pylist()], np.uint64)
     values = hashes(LOWER[texts.data], words.starts, words.ends)
     values = mix(values + mix(salts)[names.indices.to_numpy()][doc]) if len(doc) else values
-    ends = np.concatenate(([0], np.cumsum(PIECE_ENDS[texts.data])))[words.starts]
+    ends = np.concatenate(([0], np.cumsum(PIECE_ENDS[texts.data], dtype=np.int32)))[words.starts]
     follows = np.concatenate(([False], (ends[1:] == ends[:-1]) & (doc[1:] == doc[:-1])))[: len(doc)]
     return Shard(texts, words, langs.take(pa.array(doc)), values, follows)
 
@@ -222,7 +222,7 @@ def per_shard(docs: DataFrame, count: Callable[[Shard], Iterator[pa.RecordBatch]
             table = pa.Table.from_batches(batches)
             text = pa.concat_arrays([c.cast(pa.large_string()) for c in table["text"].chunks])
             lang = pa.concat_arrays([c.cast(pa.string()) for c in table["lang"].chunks])
-            for texts in slices(text, 2 * SHARD_BYTES):
+            for texts in slices(text, SHARD_BYTES):
                 yield from count(read_shard(lang, texts))
 
     return docs.select("lang", "text").mapInArrow(scan, schema)
