@@ -56,10 +56,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def number_rows(df: DataFrame) -> DataFrame:
+def number_rows(df: DataFrame, stored: bool = False) -> DataFrame:
     """``(row, doc)``: every row of ``df`` as a struct, with a unique number.
 
-    The numbers are stored with the rows, so all branches of a job see the same ones. Joins
-    on them keep rows apart whose own ids are null or repeated.
+    All branches of a job see the same numbers. Joins on them keep rows apart whose own ids
+    are null or repeated. ``stored`` says that ``df`` is a Parquet table as it was read: its
+    rows are numbered by file and place there, without a copy. Else they are stored anew.
     """
-    return materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*df.columns).alias("doc")))
+    doc = F.struct(*df.columns).alias("doc")
+    if not stored:
+        return materialize(df.select(F.monotonically_increasing_id().alias("row"), doc))
+    placed = df.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"), doc)
+    names = sorted(r["file"] for r in placed.select("file").distinct().collect())
+    files = df.sparkSession.createDataFrame(list(enumerate(names)), "number long, file string")
+    # The driver holds the list of a table's files in any case, so it is small enough to send.
+    return placed.join(F.broadcast(files), "file").select((F.shiftleft("number", 36) + F.col("at")).alias("row"), "doc")
