@@ -235,8 +235,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return result.union(compare(block)) if block else result
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, with all their columns."""
-    rows = number_rows(docs)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, stored: bool = False) -> DataFrame:
+    """The documents without any benchmark passage, with all their columns.
+
+    ``stored``: ``docs`` is a table as read from its files, which needs no second copy.
+    """
+    rows = number_rows(docs, stored)
     found = contaminated(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark)
     return rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")

@@ -161,8 +161,11 @@ def judge(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that ``judge`` keeps, with all their columns."""
-    rows = number_rows(docs)
+def keep_good(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """The documents that ``judge`` keeps, with all their columns.
+
+    ``stored``: ``docs`` is a table as read from its files, which needs no second copy.
+    """
+    rows = number_rows(docs, stored)
     judged = judge(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang", "doc.source"))
     return rows.join(judged.where("not kept").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")

@@ -20,7 +20,7 @@ costs a row per copy and key, not a pair for every two copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import exp
+from math import ceil, exp
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,7 @@ FANOUT = 16
 PAIRS = 1 << 14  # pairs whose bounds are computed at once
 BLOCK_ROWS = 1000  # members of a component, or queries, that meet in one comparison
 TASK_ROWS = 4000
+UNTOUCHED = 24  # ranges that two similar sets are expected to share
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -67,11 +68,17 @@ def range_bits(size: int, percent: int) -> int:
     some range stays untouched by any allowed difference.
     """
     different, bits = most_different(size, percent), 5
-    while different > 8 and (1 << bits) * exp(-different / (1 << bits)) < 24:
+    while different > 8 and (1 << bits) * exp(-different / (1 << bits)) < UNTOUCHED:
         bits += 1
     return bits
 
 
+def range_count(size: int, percent: int, bits: int) -> int:
+    """How many of ``1 << bits`` ranges are enough to leave UNTOUCHED ones as they are."""
+    different = most_different(size, percent)
+    return min(1 << bits, ceil(UNTOUCHED * exp(different / (1 << bits)))) if different > 8 else 1 << bits
+
+
 def range_keys(found: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's ranges, also on the scale of the largest similar set."""
     largest = len(found) * 100 // percent
@@ -80,9 +87,12 @@ def range_keys(found: np.ndarray, percent: int) -> np.ndarray:
     keys, mixed = [], mix(found)
     for bits in range(range_bits(len(found), percent), range_bits(largest, percent) + 1):
         at = found >> np.uint64(64 - bits)
+        at = at[: np.searchsorted(at, np.uint64(range_count(largest, percent, bits)))]
+        if not len(at):
+            continue
         starts = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-        keys.append(mix(np.add.reduceat(mixed, starts) + at[starts] * np.uint64(0xD6E8FEB86659FD93) + np.uint64(bits)))
-    return np.concatenate(keys)
+        keys.append(mix(np.add.reduceat(mixed[: len(at)], starts) + at[starts] * np.uint64(0xD6E8FEB86659FD93) + np.uint64(bits)))
+    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
 def summarise(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -241,6 +251,22 @@ def verify(candidates: DataFrame, members: DataFrame, sets: DataFrame, percent:
     )
 
 
+def within_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(query, target)`` whose count vectors allow similarity."""
+
+    def bound(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                both = np.minimum(vectors(frame["a"]), vectors(frame["b"])).sum(axis=1)
+                yield frame.loc[(100 + percent) * both >= percent * frame["n"], ["query", "target"]]
+
+    points = sets.select("set_id", "n", "counts")
+    one = points.select(F.col("set_id").alias("query"), F.col("n").alias("n1"), F.col("counts").alias("a"))
+    other = points.select(F.col("set_id").alias("target"), F.col("n").alias("n2"), F.col("counts").alias("b"))
+    joined = pairs.join(one, "query").join(other, "target").select("query", "target", (F.col("n1") + F.col("n2")).alias("n"), "a", "b")
+    return joined.mapInPandas(bound, "query long, target long")
+
+
 def open_candidates(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(query, target)``: sets that share a key with a set of another component and may
     be similar to it by the bound on the overlap.
@@ -282,12 +308,14 @@ def open_candidates(shared: DataFrame, roots: DataFrame, sets: DataFrame, percen
     )
 
 
-def shared_keys(keys: DataFrame) -> DataFrame:
+def shared_keys(found: DataFrame) -> DataFrame:
     """``(key, set_id, copies)``: the keys that different sets share, one key where several
     are shared by the same sets. ``copies`` counts the documents with that set.
     """
-    several = keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").select("key")
-    shared = materialize(keys.join(several, "key").groupBy("key", "set_id").agg(F.count(F.lit(1)).alias("copies")))
+    sets = found.where("n_shingles > 0").groupBy("set_id").agg(F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"))
+    keys = sets.select(F.explode("keys").alias("key"), "set_id", "copies").repartition("key")  # for both uses
+    several = keys.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("key")
+    shared = materialize(keys.join(several, "key"))
     member = F.xxhash64("set_id")
     alike = shared.groupBy("key").agg(F.bit_xor(member).alias("x"), F.bit_xor(F.xxhash64(member)).alias("y"))
     return shared.join(alike.groupBy("x", "y").agg(F.min("key").alias("key")).select("key"), "key")
@@ -303,14 +331,15 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     documents with equal ids. Needs ``doc_id`` and ``text``; other columns are ignored.
     """
     found = materialize(summarise(docs, words, percent))
-    shared = materialize(shared_keys(found.select(F.explode("keys").alias("key"), "set_id")))
+    shared = materialize(shared_keys(found))
 
     chosen = shared.select("set_id").distinct()
     chosen = found.select("set_id", "doc_id").join(chosen, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     sets = materialize(stored_sets(docs, materialize(chosen), words).dropDuplicates(["set_id"]))
 
     hubs = shared.groupBy("key").agg(F.max_by("set_id", F.struct("copies", "set_id")).alias("target"))
-    stars = materialize(shared.join(hubs, "key").where("set_id != target").select(F.col("set_id").alias("query"), "target").distinct())
+    stars = shared.join(hubs, "key").where("set_id != target").select(F.col("set_id").alias("query"), "target").distinct()
+    stars = materialize(within_bound(stars, sets, percent))
     hub_sets = stars.select("target").distinct().select("target", F.col("target").alias("member"))
     links = materialize(verify(stars, hub_sets, sets, percent))
 
@@ -330,13 +359,14 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     return linked.union(placed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, stored: bool = False) -> DataFrame:
     """The documents without near copies: of each component the one with the smallest id.
 
     Empty texts are no copies of each other and stay. Rows are documents of their own even
     where ids repeat or are null; null ids come last. Returns the columns of ``docs``.
+    ``stored``: ``docs`` is a table as read from its files, which needs no second copy.
     """
-    rows = number_rows(docs)
+    rows = number_rows(docs, stored)
     found = jaccard_components(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, percent)
     ids = rows.select("row", F.struct(F.col("doc.doc_id").isNull().alias("unknown"), "doc.doc_id", "row").alias("id"))
     kept = found.join(ids, found["doc_id"] == ids["row"]).groupBy("component_id").agg(F.min("id").alias("id")).select("id.row")

@@ -143,12 +143,13 @@ def words_taken(docs: DataFrame) -> DataFrame:
     return taken_by_row(materialize(document_sizes(docs))).drop("row")
 
 
-def take_documents(docs: DataFrame) -> DataFrame:
+def take_documents(docs: DataFrame, stored: bool = False) -> DataFrame:
     """The documents of the mix with all their columns, and ``words_taken`` of each.
 
-    Documents that no slot takes go.
+    Documents that no slot takes go. ``stored``: ``docs`` is a table as read from its
+    files, which needs no second copy.
     """
-    rows = number_rows(docs.drop("words_taken"))
+    rows = number_rows(docs.drop("words_taken"), stored)
     sizes = materialize(document_sizes(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), F.col("row")))
     taken = taken_by_row(sizes).where("taken > 0").select("row", F.col("taken").alias("words_taken"))
     return rows.join(taken, "row").select("doc.*", "words_taken")
