@@ -29,14 +29,14 @@ CANDIDATE = (
 )
 # Letters in one case, or with capitals only where words begin, as in long words and names in
 # code. The entropy of such words reaches 3.92 bits.
-WORDLIKE = r"(?:[A-Z]*+[a-z]{2,}+)+[A-Z]*|[A-Z]+"
+WORDLIKE = r"(?:[A-Z]*+[a-z]{2,}+)++[A-Z]*+|[A-Z]++"
 HEX_BITS, MIXED_BITS, WORDLIKE_BITS = 3.0, 3.7, 3.95
 # Identifiers that look random but give nothing away.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUID
     r".*(EXAMPLE|example|XXXX|xxxx).*",  # documentation
     r"sha(1|256|384|512)-.*",  # integrity digest
-    r"[A-Za-z]+([/_=-]+([A-Za-z]+|[0-9]{1,4}))+",  # words and small numbers, as in paths
+    r"[A-Za-z]++(?:[/_=-]++(?:[A-Za-z]++|[0-9]{1,4}+))++",  # words and small numbers, as in paths
 )
 
 
@@ -129,12 +129,16 @@ def with_secrets(rows: DataFrame) -> DataFrame:
     Random-looking strings that a known format covers are left out.
     """
     rows = rows.select("row", "text", secret_spans(F.col("text")).alias("found"))
-    rows = rows.withColumn("known", F.filter("found", lambda s: s["kind"] < 3))
 
-    def covered(span: Column) -> Column:
-        return F.exists("known", lambda k: (k["start"] <= span["start"]) & (span["end"] <= k["end"]))
-
-    return rows.select("row", "text", F.filter("found", lambda s: (s["kind"] < 3) | ~covered(s)).alias("secrets"))
+    def step(state: Column, span: Column) -> Column:
+        """Spans come by start, so those known before reach over this one or end earlier."""
+        known = span["kind"] < 3
+        spans = F.when(known | (span["end"] > state["reach"]), F.array_append(state["spans"], span)).otherwise(state["spans"])
+        reach = F.when(known, F.greatest(state["reach"], span["end"])).otherwise(state["reach"])
+        return F.struct(reach.alias("reach"), spans.alias("spans"))
+
+    start = F.struct(F.lit(0).cast("long").alias("reach"), F.array().cast("array<struct<start:long,kind:int,end:long>>").alias("spans"))
+    return rows.select("row", "text", F.aggregate("found", start, step, lambda state: state["spans"]).alias("secrets"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
