@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.amounts import AMOUNT_TYPE, parse_amount
 from saldo.functions.keys import trim_all
+from saldo.session import materialize
 
 GROUP = ("entity_id", "year", "quarter")
 
@@ -65,3 +66,47 @@ def movements(expenses: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("parent"), F.col("lines")).otherwise(0)).alias("lines"),
         F.sum("unusable").alias("unusable_lines"),
     )
+
+
+def account_balances(lines: DataFrame) -> DataFrame:
+    """The balance of every account of an operator's quarter: ``(*GROUP, code, balance)``.
+
+    Lines without an amount or an account code take no part. ``lines`` has the columns of
+    the ledger next to ``GROUP``.
+    """
+    posted = lines.select(*GROUP, account("account_code").alias("code"), parse_amount(F.col("amount_text")).alias("amount"))
+    posted = posted.where(F.col("amount").isNotNull() & (F.col("code") != ""))
+    return posted.groupBy(*GROUP, "code").agg(F.sum("amount").cast("decimal(38,2)").alias("balance"))
+
+
+def with_ancestors(balances: DataFrame) -> DataFrame:
+    """Adds ``above``: the group's other codes that this one begins with, nearest first.
+
+    A code is cut only to lengths that codes of its group have, so a row meets as many
+    others as its chart of accounts has levels, and equal keys join them.
+    """
+    group = F.to_json(F.struct(*GROUP))
+    rows = balances.withColumn("group", group).withColumn("lengths", F.collect_set(F.length("code")).over(Window.partitionBy("group")))
+    shorter = F.filter("lengths", lambda n: n < F.length("code"))
+    cuts = rows.select("group", F.col("code").alias("own"), F.explode(shorter).alias("n")).select("group", "own", F.expr("left(own, n)").alias("code"))
+    found = cuts.join(rows.select("group", "code"), ["group", "code"]).groupBy("group", "own")
+    found = found.agg(F.reverse(F.array_sort(F.collect_list("code"))).alias("above")).withColumnRenamed("own", "code")
+    return rows.drop("lengths").join(found, ["group", "code"], "left").withColumn("above", F.coalesce("above", F.array().cast("array<string>")))
+
+
+def unbalanced_parents(balances: DataFrame) -> DataFrame:
+    """The deepest accounts whose balance is not the sum of their direct sub-accounts.
+
+    An account belongs to the nearest one above it, the longest other code it begins with.
+    One that fails is left out where another fails anywhere beneath it, since that may be
+    the cause. ``balances`` comes from ``account_balances``.
+    """
+    tree = materialize(with_ancestors(balances))
+    sums = tree.where(F.size("above") > 0).groupBy("group", F.col("above")[0].alias("code"))
+    sums = sums.agg(F.count(F.lit(1)).alias("children"), F.sum("balance").cast("decimal(38,2)").alias("children_balance"))
+    failing = materialize(tree.join(sums, ["group", "code"]).where("balance != children_balance"))
+    causes = failing.select("group", F.explode("above").alias("code"))
+    return failing.join(causes, ["group", "code"], "left_anti").select(
+        *GROUP, F.col("code").alias("account_code"), "balance", "children", "children_balance",
+        (F.col("balance") - F.col("children_balance")).cast("decimal(38,2)").alias("difference"),
+    )

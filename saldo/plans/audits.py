@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.operators import audits, registry
+from saldo.operators import audits, key_repair, registry
 from saldo.operators.expenses import expense_lines
 from saldo.plans.ledger import load_expense_lines, load_master
 from saldo.plans.sql import (
@@ -82,6 +82,24 @@ SELECT entity_id, lines, total, quarters,
 FROM k WHERE entity_id IS NULL OR entity_id NOT IN (SELECT entity_id FROM master)"""
 
 
+def repair_operator_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The operator that each mistyped ledger key probably means; unclear cases are listed."""
+    master = load_master(spark, tables_dir)
+    return key_repair.repair_keys(audits.unmatched_keys(load_expense_lines(spark, tables_dir), master), master)
+
+
+_PADDED = "CASE WHEN regexp_full_match({0}, '[0-9]{{1,6}}') THEN lpad({0}, 6, '0') ELSE {0} END"
+
+REPAIR_OPERATOR_KEYS_SQL = f"""WITH broken AS (
+  SELECT entity_id, lines, total, {_PADDED.format('entity_id')} AS b FROM ({UNMATCHED_ENTITIES_SQL}) WHERE entity_id <> ''),
+good AS (SELECT entity_id AS c, {_PADDED.format('entity_id')} AS g FROM (WITH {MASTER_CTE} SELECT entity_id FROM master)),
+pairs AS (SELECT entity_id, c, b = g AS same FROM broken, good WHERE damerau_levenshtein(b, g) <= 1),
+found AS (SELECT entity_id, list(c ORDER BY c) AS candidates FROM pairs p
+          WHERE same OR entity_id NOT IN (SELECT entity_id FROM pairs WHERE same) GROUP BY entity_id)
+SELECT entity_id, coalesce(candidates, []) AS candidates, CASE WHEN len(candidates) = 1 THEN candidates[1] END AS repaired_id, lines, total
+FROM broken LEFT JOIN found USING (entity_id)"""
+
+
 def registry_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry keys on more than one line across both files."""
     return registry.duplicate_keys(*_registries(spark, tables_dir))

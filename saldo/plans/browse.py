@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.operators import browse
+from saldo.operators import browse, name_index
 from saldo.plans.ledger import load_consolidated
 from saldo.plans.sql import with_consolidated
 from saldo.session import materialize, run_dir
@@ -141,3 +141,27 @@ PUBLISH_OPERATOR_DOCUMENTS_SQL = with_directory(
     "ORDER BY year, quarter, entity_id NULLS LAST) AS history FROM flagged GROUP BY tax_id) "
     "SELECT d.*, h.history FROM directory d JOIN h USING (tax_id)"
 )
+
+
+def search_name_index(
+    spark: SparkSession,
+    tables_dir: str,
+    terms: tuple[str, ...] = ("saúde", "SÃO JOAQUIM", "ltda", "s.a", "vi", "0001", "/0001-", "saude"),
+    index: str | None = None,
+) -> DataFrame:
+    """All directory entries that match each of many terms, found through a stored index.
+
+    ``index`` is the folder of an index built before; without one it is built first.
+    """
+    if index is None:
+        index = run_dir(spark, "name_index")
+        name_index.build_name_index(load_directory(spark, tables_dir), index)
+    return name_index.search_name_index(spark, index, terms)
+
+
+SEARCH_NAME_INDEX_SQL = with_directory(
+    ", terms AS (SELECT unnest(['saúde', 'SÃO JOAQUIM', 'ltda', 's.a', 'vi', '0001', '/0001-', 'saude']) AS term) "
+    "SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY legal_name, tax_id) AS INTEGER) AS position, "
+    "tax_id, legal_name, entity_id, category, state FROM directory, terms "
+    "WHERE coalesce(contains(lower(legal_name), lower(term)), false) OR coalesce(contains(tax_id, term), false)"
+)

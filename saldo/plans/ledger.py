@@ -11,7 +11,9 @@ from saldo.functions.periods import archive_period
 from saldo.operators import accounts
 from saldo.operators.expenses import CONSOLIDATED_COLUMNS, add_quality_flags, consolidate_lines, enrich, expense_lines
 from saldo.operators.registry import build_master
-from saldo.plans.sql import EXPENSE_LINES_CTE, LENIENT_CONSOLIDATED_CTE, MASTER_CTE, with_consolidated
+from saldo.plans.sql import (
+    EXPENSE_LINES_CTE, LENIENT_CONSOLIDATED_CTE, MASTER_CTE, amount_sql, period_sql, trim_sql, with_consolidated,
+)
 from saldo.session import materialize
 
 
@@ -85,6 +87,35 @@ def quarterly_expense_movements(spark: SparkSession, tables_dir: str) -> DataFra
     return accounts.movements(latest_expense_lines(spark, tables_dir, "account_code", "opening_text"))
 
 
+def reconcile_account_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deepest accounts whose balance differs from the sum of their sub-accounts, in the
+    newest archive of each quarter. Points auditors to the entry that breaks a filing."""
+    lines = tables.read_table(spark, tables_dir, tables.LEDGER_LINES)
+    kept = lines.join(latest_archives(lines), "archive").distinct().withColumn("entity_id", trim_all(F.col("reg_ans")))
+    return accounts.unbalanced_parents(materialize(accounts.account_balances(kept)))
+
+
+_YEAR, _QUARTER = period_sql("archive", lenient=True)
+_CODE = f"regexp_replace({trim_sql('account_code')}, '\\.0$', '')"
+
+RECONCILE_ACCOUNT_TREE_SQL = f"""WITH landed AS (
+  SELECT archive, {_YEAR} AS year, {_QUARTER} AS quarter, max(landed_at) AS latest FROM ledger_lines GROUP BY archive),
+newest AS (SELECT archive, year, quarter FROM landed WHERE year IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY year, quarter ORDER BY latest DESC, archive DESC) = 1),
+posted AS (SELECT coalesce('k' || {trim_sql('reg_ans')}, '') AS k, year, quarter, {_CODE} AS code, {amount_sql('amount_text')} AS amount
+           FROM (SELECT DISTINCT * FROM ledger_lines) JOIN newest USING (archive)),
+b AS (SELECT k, year, quarter, code, sum(amount) AS balance FROM posted WHERE amount IS NOT NULL AND code <> '' GROUP BY ALL),
+above AS (SELECT k, year, quarter, c.code, c.balance, p.code AS parent FROM b c JOIN b p USING (k, year, quarter)
+          WHERE starts_with(c.code, p.code) AND c.code <> p.code),
+nearest AS (SELECT * FROM above QUALIFY row_number() OVER (PARTITION BY k, year, quarter, code ORDER BY length(parent) DESC) = 1),
+sums AS (SELECT k, year, quarter, parent AS code, count(*) AS children, sum(balance) AS below FROM nearest GROUP BY ALL),
+failing AS (SELECT * FROM b JOIN sums USING (k, year, quarter, code) WHERE balance <> below)
+SELECT nullif(k, '')[2:] AS entity_id, year, quarter, code AS account_code, balance, children, below AS children_balance,
+       balance - below AS difference
+FROM failing f WHERE NOT EXISTS (SELECT 1 FROM failing g WHERE g.k = f.k AND g.year = f.year AND g.quarter = f.quarter
+                                 AND g.code <> f.code AND starts_with(g.code, f.code))"""
+
+
 def consolidate_latest_republication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consolidated table from the newest archive of each quarter only, so that money
     of a quarter published again is not added twice. ``archive`` names the one used."""

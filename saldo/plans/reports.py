@@ -1,5 +1,9 @@
 """Report jobs over the consolidated table: the operator-by-state report and its
-roll-ups, market statistics, period breakdowns, trends and approximate summaries."""
+roll-ups, market statistics, period breakdowns, trends and approximate summaries.
+
+Summaries and rankings can answer from tables that ``publish_market_statistics`` stored:
+``stored`` is their folder. Without one they are computed from the ledger.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,13 @@ from saldo.plans.sql import with_consolidated
 from saldo.session import materialize
 
 
-def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_served(spark: SparkSession, tables_dir: str, stored: str | None) -> DataFrame:
+    return load_consolidated(spark, tables_dir) if stored is None else spark.read.parquet(f"{stored}/consolidated")
+
+
+def load_report(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    if stored is not None:
+        return spark.read.parquet(f"{stored}/report")
     return reports.entity_state_report(load_consolidated(spark, tables_dir))
 
 
@@ -40,9 +50,9 @@ def expense_abc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.abc_curve(load_report(spark, tables_dir))
 
 
-def report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_summary(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Grand total and row count of the operator-by-state report."""
-    return reports.report_summary(load_report(spark, tables_dir))
+    return reports.report_summary(load_report(spark, tables_dir, stored))
 
 
 REPORT_SUMMARY_SQL = with_report(
@@ -50,17 +60,17 @@ REPORT_SUMMARY_SQL = with_report(
 )
 
 
-def totals_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def totals_by_state(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Report totals rolled up to every state."""
-    return reports.totals_by_state(load_report(spark, tables_dir))
+    return reports.totals_by_state(load_report(spark, tables_dir, stored))
 
 
 TOTALS_BY_STATE_SQL = with_report("SELECT state, CAST(sum(total) AS DECIMAL(18,2)) AS total FROM report GROUP BY state")
 
 
-def top_report_entities(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_report_entities(spark: SparkSession, tables_dir: str, k: int = 10, stored: str | None = None) -> DataFrame:
     """The k report rows with the largest totals."""
-    return reports.top_report_entities(load_report(spark, tables_dir), k)
+    return reports.top_report_entities(load_report(spark, tables_dir, stored), k)
 
 
 TOP_REPORT_ENTITIES_SQL = with_report(
@@ -92,9 +102,9 @@ QUALITY_SUMMARY_SQL = with_consolidated(
 )
 
 
-def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def market_summary(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Total expenses, mean per operator-quarter row and number of operators."""
-    return reports.market_summary(load_consolidated(spark, tables_dir))
+    return reports.market_summary(load_served(spark, tables_dir, stored))
 
 
 _MARKET = (
@@ -105,9 +115,9 @@ _MARKET = (
 MARKET_SUMMARY_SQL = with_consolidated(_MARKET)
 
 
-def top_states(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def top_states(spark: SparkSession, tables_dir: str, k: int = 5, stored: str | None = None) -> DataFrame:
     """The k states with the largest consolidated expenses, placeholder included."""
-    return reports.top_states(load_consolidated(spark, tables_dir), k)
+    return reports.top_states(load_served(spark, tables_dir, stored), k)
 
 
 _TOP_STATES = (
@@ -118,9 +128,10 @@ _TOP_STATES = (
 TOP_STATES_SQL = with_consolidated(_TOP_STATES)
 
 
-def dashboard_statistics(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def dashboard_statistics(spark: SparkSession, tables_dir: str, k: int = 5, stored: str | None = None) -> DataFrame:
     """Market totals and the top states in one row."""
-    return reports.dashboard_statistics(materialize(load_consolidated(spark, tables_dir)), k)
+    consolidated = load_served(spark, tables_dir, stored)
+    return reports.dashboard_statistics(materialize(consolidated) if stored is None else consolidated, k)
 
 
 DASHBOARD_STATISTICS_SQL = with_consolidated(

@@ -3,7 +3,7 @@
 import pytest
 from helpers import assert_same
 
-from saldo.plans import audits, browse, files, incremental, reports, warehouse
+from saldo.plans import audits, browse, files, incremental, ledger, reports, statistics, warehouse
 from saldo.streaming import jobs as streaming
 
 CASES = [
@@ -72,6 +72,10 @@ def test_audit_matches_sql(spark, tables_dir, duck, job, sql):
 
 
 MORE_CASES = [
+    (ledger.reconcile_account_tree, ledger.RECONCILE_ACCOUNT_TREE_SQL),
+    (statistics.publish_market_statistics, statistics.PUBLISH_MARKET_STATISTICS_SQL),
+    (browse.search_name_index, browse.SEARCH_NAME_INDEX_SQL),
+    (audits.repair_operator_keys, audits.REPAIR_OPERATOR_KEYS_SQL),
     (audits.registry_conflicts, audits.REGISTRY_CONFLICTS_SQL),
     (audits.tag_archive_periods, audits.TAG_ARCHIVE_PERIODS_SQL),
     (files.export_consolidated_csv, files.EXPORT_CONSOLIDATED_CSV_SQL),

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from saldo.plans import ledger, reports, warehouse
+from saldo.plans import ledger, reports, statistics, warehouse
 
 
 def plan_text(df):
@@ -47,3 +47,13 @@ def test_no_python_and_one_ledger_scan(spark, sf01_dir, job):
 def test_top_k_sorts_only_k_rows(spark, sf01_dir):
     text = plan_text(warehouse.top_growth(spark, sf01_dir))
     assert "TakeOrderedAndProject(limit=5" in text
+
+
+def test_stored_statistics_spare_the_ledger(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    statistics.store_tables(spark, small_dir, out)
+    read = statistics.answers(spark, out).inputFiles()
+    assert read and all(out in path for path in read)
+    row = reports.dashboard_statistics(spark, small_dir, stored=out)
+    assert all(out in path for path in row.inputFiles())
+    assert row.collect() == reports.dashboard_statistics(spark, small_dir).collect()
