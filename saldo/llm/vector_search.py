@@ -38,6 +38,8 @@ class Forest(NamedTuple):
     cuts: np.ndarray  # tree, inner node
     filled: np.ndarray  # tree, leaf: whether it holds any sampled vector
     longest: float  # norm of the longest vector
+    sample: np.ndarray
+    places: np.ndarray  # sampled vector, tree: its leaf
     visits: int = 0  # leaves a query visits
 
     def points(self, vectors: np.ndarray) -> np.ndarray:
@@ -82,7 +84,7 @@ def fit(sample: np.ndarray, longest: float, rows: int, k: int, recall: float) ->
     depth = max(0, int(np.log2(max(1, min(rows / LEAF_ROWS, len(sample) / LEAF_SAMPLE)))))
     inner, trees = (1 << depth) - 1, TREES if depth else 1
     rng = np.random.default_rng(17)
-    forest = Forest(np.zeros((trees, inner, sample.shape[1] + 1)), np.zeros((trees, inner)), np.zeros((trees, inner + 1), bool), longest)
+    forest = Forest(np.zeros((trees, inner, sample.shape[1] + 1)), np.zeros((trees, inner)), np.zeros((trees, inner + 1), bool), longest, sample, np.empty(0))
     points = forest.points(sample)
     for tree in range(trees):
         members = [np.arange(len(points))]
@@ -111,16 +113,27 @@ def fit(sample: np.ndarray, longest: float, rows: int, k: int, recall: float) ->
         first.append(order[placed[best]].min(axis=1))
     visit = np.sort(np.concatenate(first))
     enough = int(visit[int(np.ceil(recall * len(visit))) - 1]) + 1 if len(visit) else 1
-    return forest._replace(visits=max(trees, enough))
+    return forest._replace(places=placed, visits=max(trees, enough))
+
+
+def least_score(forest: Forest, query: np.ndarray, route: list[int], k: int) -> float:
+    """A score that the best ``k`` vectors on the route reach, as ``k`` sampled ones do."""
+    visited = np.zeros(forest.filled.size, bool)
+    visited[route] = True
+    scores = forest.sample[visited[forest.places].any(axis=1)] @ query
+    if len(scores) < k:
+        return -np.inf
+    least = np.partition(scores, -k)[-k]
+    return least - 1e-9 * max(1, abs(least))
 
 
 def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def place(points: DataFrame, forest: Forest) -> DataFrame:
-    """``(point, first_id, vector, leaves, route)``: where each point lies, and which leaves
-    it visits if it asks. Vectors are the bytes of their numbers from here on.
+def place(points: DataFrame, forest: Forest, k: int) -> DataFrame:
+    """``(point, first_id, vector, leaves, route, least)``: where each point lies, and if it
+    asks, which leaves it visits and what score the ``k`` best there have at least. Vectors are the bytes of their numbers from here on.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +143,7 @@ def place(points: DataFrame, forest: Forest) -> DataFrame:
             vectors = matrix(batch.column("vector"))
             exact = vectors.astype(np.float64)
             routes = [forest.route(v, forest.visits) if asks else None for v, asks in zip(exact, batch.column("asks").to_pylist(), strict=True)]
+            least = [least_score(forest, v, route, k) if route else None for v, route in zip(exact, routes, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("point"),
@@ -137,16 +151,17 @@ def place(points: DataFrame, forest: Forest) -> DataFrame:
                     pa.array([v.tobytes() for v in vectors], pa.binary()),
                     pa.array(list(forest.leaves(forest.points(exact))), pa.list_(pa.int32())),
                     pa.array(routes, pa.list_(pa.int32())),
+                    pa.array(least, pa.float64()),
                 ],
-                ["point", "first_id", "vector", "leaves", "route"],
+                ["point", "first_id", "vector", "leaves", "route", "least"],
             )
 
-    schema = "point long, first_id long, vector binary, leaves array<int>, route array<int>"
+    schema = "point long, first_id long, vector binary, leaves array<int>, route array<int>, least double"
     return points.select("point", F.col("ids")[0].alias("first_id"), "vector", "asks").mapInArrow(scan, schema)
 
 
 def compare(placed: DataFrame, k: int, number: type) -> DataFrame:
-    """``(query, point, first_id, score)``: the best ``k`` points of each block that a query visits.
+    """``(query, point, first_id, score)``: the best ``k`` points of each block a query visits.
     Vectors hold numbers of the type ``number``.
     """
     members = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.count(F.lit(1)).alias("members"))
@@ -157,9 +172,9 @@ def compare(placed: DataFrame, k: int, number: type) -> DataFrame:
     sizes = F.broadcast(materialize(sizes))  # a row per leaf of the forest, whose size is bounded
 
     def spread(side: str, own: str, other: str, asks: bool) -> DataFrame:
-        rows = placed.select(F.explode(side).alias("leaf"), "point", "first_id", "vector").join(sizes, "leaf")
+        rows = placed.select(F.explode(side).alias("leaf"), "point", "first_id", "vector", "least").join(sizes, "leaf")
         dealt = F.pmod(F.xxhash64("point"), F.col(own)).cast("int").alias(own)
-        return rows.select("leaf", dealt, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), "point", "first_id", "vector", F.lit(asks).alias("asks"))
+        return rows.select("leaf", dealt, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), "point", "first_id", "vector", "least", F.lit(asks).alias("asks"))
 
     def best(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("first_id", kind="stable")
@@ -173,12 +188,13 @@ def compare(placed: DataFrame, k: int, number: type) -> DataFrame:
                 vectors = np.frombuffer(b"".join(part["vector"]), number).astype(np.float64).reshape(len(part), -1)
                 scores = np.round(vectors @ there.T, DIGITS)
                 top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                query, at = np.repeat(np.arange(len(part)), top.shape[1]), top.ravel()
+                query, rank = np.nonzero(np.take_along_axis(scores, top, axis=1) >= part["least"].to_numpy()[:, None])
+                at = top[query, rank]
                 exact = np.einsum("ij,ij->i", vectors[query], there[at])
                 found.append(pd.DataFrame({"query": part["point"].to_numpy()[query], "point": points[at], "first_id": ids[at], "score": exact}))
         return pd.concat(found).astype({"query": "int64", "point": "int64", "first_id": "int64", "score": "float64"})
 
-    columns = ["leaf", "mb", "qb", "point", "first_id", "vector", "asks"]
+    columns = ["leaf", "mb", "qb", "point", "first_id", "vector", "least", "asks"]
     rows = spread("leaves", "mb", "qb", False).select(columns).union(spread("route", "qb", "mb", True).select(columns))
     return rows.groupBy("leaf", "mb", "qb").applyInPandas(best, "query long, point long, first_id long, score double")
 
@@ -219,7 +235,7 @@ def nearest(vectors: DataFrame, asking: Column, k: int = 20, recall: float = 0.9
     if not count or not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sampled = matrix(sample)
-    placed = materialize(place(points, fit(sampled.astype(np.float64), longest, count, k, recall)))
+    placed = materialize(place(points, fit(sampled.astype(np.float64), longest, count, k, recall), k + 1))
 
     found = compare(placed, k + 1, sampled.dtype.type).groupBy("query", "point", "first_id").agg(F.max("score").alias("score"))
     ahead = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first_id"))
