@@ -6,16 +6,17 @@ is a range in both orders, and a step extends the ranges of all phrases at once
 before or after them, which lists longer phrases with their counts. Counts are summed over
 all shards.
 
-A phrase is frequent only if its words and word pairs are. So words are counted first, then
-pairs of frequent words, and longer phrases only where all their pairs are frequent. The
-shards learn what is frequent from bitmaps of hashes. Their size is bounded, so a larger
+A phrase is frequent only if all its parts are. So words are counted first, then pairs of
+frequent words, then runs of three whose pairs are frequent, and whole phrases only where
+all of these are. The shards learn what is frequent from bitmaps of hashes. Their size is bounded, so a larger
 corpus may fill them; then more phrases are counted in vain, but none is missed, and all
 final counts are sums per phrase text, whatever the hashes do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -104,17 +105,24 @@ class PhraseIndex:
     """Lists all phrases of a text of word ids with their counts, length by length."""
 
     def __init__(self, symbols: np.ndarray, depth: int):
-        self.size = len(symbols)
-        self.orders = Order(symbols, depth), Order(symbols[::-1], depth)
+        self.symbols, self.depth = symbols, depth
+
+    @cached_property
+    def order(self) -> Order:
+        return Order(self.symbols, self.depth)
+
+    @cached_property
+    def reverse(self) -> Order:
+        return Order(self.symbols[::-1], self.depth)
 
     def words(self) -> Ranges:
-        starts = self.orders[0].starts
+        starts = self.order.starts
         size = np.diff(starts)[1:]
         return Ranges(starts[1:-1][size > 0], starts[1:-1][size > 0], size[size > 0])
 
     def extend(self, phrases: Ranges, after: bool) -> Ranges:
         """Every phrase with each word that occurs before it, or ``after`` it."""
-        order = self.orders[after]
+        order = self.reverse if after else self.order
         low, other = (phrases.low_back, phrases.low) if after else (phrases.low, phrases.low_back)
         first = np.cumsum(phrases.size) - phrases.size
         phrase = np.repeat(np.arange(len(low)), phrases.size)
@@ -132,11 +140,11 @@ class PhraseIndex:
 
     def places(self, phrases: Ranges) -> np.ndarray:
         """Where each phrase occurs first in the sorted order, as a text position."""
-        return self.orders[0].positions[phrases.low]
+        return self.order.positions[phrases.low]
 
 
 class Bitmap(NamedTuple):
-    """Hashes of frequent words or pairs; may hold others too, but misses none."""
+    """Hashes of frequent runs of words; may hold others too, but misses none."""
 
     bits: np.ndarray
 
@@ -158,10 +166,21 @@ def bitmap(frequent: DataFrame) -> Bitmap:
     return Bitmap(found.ravel())
 
 
-def indexed(shard: Shard, kept: np.ndarray, joined: np.ndarray, depth: int) -> tuple[PhraseIndex, np.ndarray]:
-    """The index of the ``kept`` words, cut where a word is not ``joined`` to the one before.
-    Also returns which word of the shard stands at each text position (-1: a separator).
+def run_hashes(shard: Shard, length: int) -> np.ndarray:
+    """For every word the hash of the ``length`` words from there on."""
+    found = shard.hashes
+    for ahead in range(1, length):
+        found = mix(found * AFTER + np.append(shard.hashes[ahead:], np.zeros(ahead, np.uint64))[: len(found)])
+    return found
+
+
+def indexed(shard: Shard, frequent: Sequence[Bitmap], depth: int) -> tuple[PhraseIndex, np.ndarray]:
+    """The index of the shard's frequent words, cut where a pair is not frequent. Also which
+    word of the shard stands at each text position (-1: a separator).
     """
+    kept, joined = frequent[0].holds(shard.hashes), shard.follows
+    if len(frequent) > 1:
+        joined = joined & np.concatenate(([False], frequent[1].holds(run_hashes(shard, 2))))[:-1]
     joined = joined & kept & np.concatenate(([False], kept[:-1]))[: len(kept)]
     alone = ~joined & ~np.append(joined[1:], False)[: len(kept)]
     at = np.flatnonzero(kept & ~alone)
@@ -174,31 +193,34 @@ def indexed(shard: Shard, kept: np.ndarray, joined: np.ndarray, depth: int) -> t
     return PhraseIndex(symbols, depth), words
 
 
-def pair_hashes(shard: Shard) -> np.ndarray:
-    """For every word the hash of the pair that it forms with the word before."""
-    return mix(shard.hashes * AFTER + np.concatenate((np.zeros(1, np.uint64), shard.hashes[:-1]))[: len(shard.hashes)])
-
-
 def count_words(shard: Shard) -> pa.RecordBatch:
     values, at, counts = np.unique(shard.hashes, return_index=True, return_counts=True)
     columns = [shard.langs.take(pa.array(at)), word_texts(shard, at), pa.array(values.view(np.int64)), pa.array(counts)]
     return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "hash", "n"])
 
 
-def count_pairs(shard: Shard, words: Bitmap) -> pa.RecordBatch:
-    index, at = indexed(shard, words.holds(shard.hashes), shard.follows, 2)
-    pairs = index.extend(index.words(), after=False)
-    second = at[index.places(pairs) + 1]
-    return pa.RecordBatch.from_arrays([pa.array(pair_hashes(shard)[second].view(np.int64)), pa.array(pairs.size)], ["hash", "n"])
+def count_runs(shard: Shard, frequent: Sequence[Bitmap]) -> pa.RecordBatch:
+    """Runs of one word more than those in ``frequent``, by hash alone."""
+    length = len(frequent) + 1
+    index, at = indexed(shard, frequent, length)
+    found = index.words()
+    for _ in range(1, length):
+        found = index.extend(found, after=False)
+    values = run_hashes(shard, length)[at[index.places(found)]]
+    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(found.size)], ["hash", "n"])
 
 
-def count_phrases(shard: Shard, words: Bitmap, pairs: Bitmap) -> Iterator[pa.RecordBatch]:
-    joined = shard.follows & pairs.holds(pair_hashes(shard))
-    index, at = indexed(shard, words.holds(shard.hashes), joined, MAX_WORDS)
+def count_phrases(shard: Shard, frequent: Sequence[Bitmap]) -> Iterator[pa.RecordBatch]:
+    """Phrases of two words and more whose parts are all frequent."""
+    index, at = indexed(shard, frequent, MAX_WORDS)
+    triples = frequent[2].holds(run_hashes(shard, 3))
     found = index.words()
     for length in range(2, MAX_WORDS + 1):
         found = index.extend(found, after=length % 2 == 1)
         first = at[index.places(found)]
+        if length > 2:  # the run at the end is new
+            hopeful = triples[first] & triples[first + length - 3]
+            found, first = Ranges(*(column[hopeful] for column in found)), first[hopeful]
         text = pc.binary_join_element_wise(*(word_texts(shard, first + i) for i in range(length)), " ")
         columns = [shard.langs.take(pa.array(first)), text, pa.array(np.full(len(first), length, np.int32)), pa.array(found.size)]
         yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
@@ -236,12 +258,13 @@ def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
     counted = materialize(counted.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n")))
     totals = counted.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = counted.where(F.col("n") >= min_count)
-    words = bitmap(frequent)
-
-    pairs = per_shard(docs, lambda shard: iter([count_pairs(shard, words)]), "hash long, n long")
-    pairs = bitmap(materialize(pairs.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("hash")))
+    known = [bitmap(frequent)]
+    for _ in range(2, MAX_WORDS):
+        runs = per_shard(docs, lambda shard, known=tuple(known): iter([count_runs(shard, known)]), "hash long, n long")
+        runs = runs.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        known.append(bitmap(materialize(runs.select("hash"))))
 
-    longer = per_shard(docs, lambda shard: count_phrases(shard, words, pairs), "lang string, phrase string, words int, n long")
+    longer = per_shard(docs, lambda shard: count_phrases(shard, known), "lang string, phrase string, words int, n long")
     longer = longer.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
     single = frequent.select("lang", "phrase", F.lit(1).alias("words"), F.col("n").alias("a"))
     return materialize(single.union(longer)), totals
