@@ -99,16 +99,17 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     starts, lengths = bounds[:-1][order], lengths[order]
     open_at = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
     n_langs = scores.shape[1]
-    best, own = np.zeros((len(order), n_langs), np.float32), np.arange(n_langs, dtype=np.uint8)
-    came_from = np.empty(scores.shape, np.uint8)
+    number = np.min_scalar_type(n_langs)
+    best, own = np.zeros((len(order), n_langs), np.float32), np.arange(n_langs, dtype=number)
+    came_from = np.empty(scores.shape, number)
     for step, count in enumerate(open_at.tolist()):
         at, now = starts[:count] + step, best[:count]
-        top = now.argmax(axis=1).astype(np.uint8)
+        top = now.argmax(axis=1).astype(number)
         switched = now.max(axis=1, keepdims=True) - penalty
         came_from[at] = np.where(now >= switched, own, top[:, None])
         best[:count] = np.maximum(now, switched) + scores[at]
         best[:count] -= best[:count].max(axis=1, keepdims=True)
-    path, label = np.empty(len(scores), np.uint8), best.argmax(axis=1).astype(np.uint8)
+    path, label = np.empty(len(scores), number), best.argmax(axis=1).astype(number)
     for step in range(len(open_at) - 1, -1, -1):
         count = open_at[step]
         at = starts[:count] + step

@@ -47,3 +47,9 @@ def test_stretches_of_mixed_texts(spark):
     assert sum(s.words for s in got[4].spans) == 56 and 0 < got[4].score < 1 and got[5].score == 1
     assert {r.lang_pred for r in label(docs, learn(labelled.limit(0))).collect()} == {"und"}
     assert label(docs.limit(0), model).count() == 0
+
+
+def test_more_than_255_languages():
+    scores = np.zeros((6, 300), np.float32)
+    scores[:3, 299], scores[3:, 43] = 5, 5
+    assert best_path(scores, np.array([0, 6]), 1.0).tolist() == [299] * 3 + [43] * 3
