@@ -140,6 +140,9 @@ def mojibake_descriptions(lines: DataFrame) -> DataFrame:
     )
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def late_landings(lines: DataFrame, max_delay_days: int = 180) -> DataFrame:
     """Per archive with a period: lines, lines landed more than ``max_delay_days``
     after the quarter ended, and the largest delay in whole days (rounded down)."""
@@ -152,17 +155,17 @@ def late_landings(lines: DataFrame, max_delay_days: int = 180) -> DataFrame:
     ntz = isinstance(lines.schema["landed_at"].dataType, TimestampNTZType)
     make = F.make_timestamp_ntz if ntz else F.make_timestamp
     quarter_end = make(next_year, next_month, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    # Seconds between two timestamps of the same kind; no time zone enters for
+    # Microseconds between two timestamps of the same kind; no time zone enters for
     # zone-less timestamps, so daylight-saving changes cannot shift the delay.
-    delay = F.timestamp_diff("SECOND", F.col("quarter_end"), F.col("landed_at"))
+    delay = F.timestamp_diff("MICROSECOND", F.col("quarter_end"), F.col("landed_at"))
     return (
         per_archive_period.withColumn("quarter_end", quarter_end)
         .withColumn("delay", delay)
         .groupBy("archive", "year", "quarter")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("delay") > max_delay_days * 86400).alias("late_lines"),
-            F.floor(F.max("delay") / 86400).cast("int").alias("max_delay_days"),
+            F.count_if(F.col("delay") > max_delay_days * MICROS_PER_DAY).alias("late_lines"),
+            F.floor(F.max("delay") / MICROS_PER_DAY).cast("int").alias("max_delay_days"),
         )
     )
 
