@@ -15,6 +15,9 @@ from saldo.session import materialize
 
 GROUP = ("entity_id", "year", "quarter")
 
+# Accounts of the insurers' chart: claims incurred and premium income.
+CLAIMS, PREMIUMS = "41", "31"
+
 
 def account(code: str) -> Column:
     """The code without surrounding white space and a ``.0`` left by spreadsheets."""
@@ -110,3 +113,19 @@ def unbalanced_parents(balances: DataFrame) -> DataFrame:
         *GROUP, F.col("code").alias("account_code"), "balance", "children", "children_balance",
         (F.col("balance") - F.col("children_balance")).cast("decimal(38,2)").alias("difference"),
     )
+
+
+def claims_ratio(balances: DataFrame) -> DataFrame:
+    """Claims as a percentage of premium income per operator and quarter.
+
+    Where a filing lacks the account itself, its highest sub-accounts stand for it. The ratio
+    is null without a positive premium income. ``balances`` comes from ``account_balances``.
+    """
+    ours = F.col("code").startswith(CLAIMS) | F.col("code").startswith(PREMIUMS)
+    highest = with_ancestors(materialize(balances.where(ours))).where(F.size("above") == 0)
+    sums = highest.groupBy(*GROUP).agg(
+        *(F.sum(F.when(F.col("code").startswith(code), F.col("balance"))).cast("decimal(38,2)").alias(name)
+          for code, name in ((CLAIMS, "claims"), (PREMIUMS, "premiums")))
+    )
+    ratio = F.col("claims").cast("double") / F.col("premiums").cast("double") * 100
+    return sums.withColumn("ratio_pct", F.when(F.col("premiums") > 0, ratio))

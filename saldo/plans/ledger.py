@@ -58,13 +58,18 @@ def consolidate_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 CONSOLIDATE_EXPENSES_SQL = with_consolidated("SELECT * FROM flagged")
 
 
-def latest_archives(lines: DataFrame) -> DataFrame:
-    """``(archive, year, quarter)``: of each quarter the archive that landed last, or the
-    greatest name where several did. Periods follow the lenient archive-name rule."""
+def dated_archives(lines: DataFrame) -> DataFrame:
+    """``(archive, landed_at, year, quarter)`` of every archive whose name tells a period by
+    the lenient rule. An archive lands with its last line."""
     year, quarter = archive_period(F.col("archive"), lenient=True)
     landed = lines.groupBy("archive").agg(F.max("landed_at").alias("landed_at"))
-    dated = landed.select("archive", "landed_at", year.alias("year"), quarter.alias("quarter")).where("year is not null")
-    return dated.groupBy("year", "quarter").agg(F.max_by("archive", F.struct("landed_at", "archive")).alias("archive"))
+    return landed.select("archive", "landed_at", year.alias("year"), quarter.alias("quarter")).where("year is not null")
+
+
+def latest_archives(lines: DataFrame) -> DataFrame:
+    """``(archive, year, quarter)``: of each quarter the archive that landed last, or the
+    greatest name where several did."""
+    return dated_archives(lines).groupBy("year", "quarter").agg(F.max_by("archive", F.struct("landed_at", "archive")).alias("archive"))
 
 
 def latest_expense_lines(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
@@ -74,6 +79,13 @@ def latest_expense_lines(spark: SparkSession, tables_dir: str, *keep: str) -> Da
     return expense_lines(kept.distinct(), keep=keep, lenient=True)
 
 
+def latest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lines of the newest archive of each quarter, with trimmed key and period; repeated
+    lines count once."""
+    lines = tables.read_table(spark, tables_dir, tables.LEDGER_LINES)
+    return lines.join(latest_archives(lines), "archive").distinct().withColumn("entity_id", trim_all(F.col("reg_ans")))
+
+
 def consolidate_leaf_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consolidated table with all money counted once: newest archives, lowest account
     level, no repeated lines. The last columns tell what the accounts above would add."""
@@ -90,20 +102,21 @@ def quarterly_expense_movements(spark: SparkSession, tables_dir: str) -> DataFra
 def reconcile_account_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deepest accounts whose balance differs from the sum of their sub-accounts, in the
     newest archive of each quarter. Points auditors to the entry that breaks a filing."""
-    lines = tables.read_table(spark, tables_dir, tables.LEDGER_LINES)
-    kept = lines.join(latest_archives(lines), "archive").distinct().withColumn("entity_id", trim_all(F.col("reg_ans")))
-    return accounts.unbalanced_parents(materialize(accounts.account_balances(kept)))
+    return accounts.unbalanced_parents(materialize(accounts.account_balances(latest_lines(spark, tables_dir))))
 
 
 _YEAR, _QUARTER = period_sql("archive", lenient=True)
 _CODE = f"regexp_replace({trim_sql('account_code')}, '\\.0$', '')"
 
-RECONCILE_ACCOUNT_TREE_SQL = f"""WITH landed AS (
+# Lines of the newest archive of each quarter; k is the key, '' where it is null.
+POSTED_CTE = f"""landed AS (
   SELECT archive, {_YEAR} AS year, {_QUARTER} AS quarter, max(landed_at) AS latest FROM ledger_lines GROUP BY archive),
 newest AS (SELECT archive, year, quarter FROM landed WHERE year IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY year, quarter ORDER BY latest DESC, archive DESC) = 1),
 posted AS (SELECT coalesce('k' || {trim_sql('reg_ans')}, '') AS k, year, quarter, {_CODE} AS code, {amount_sql('amount_text')} AS amount
-           FROM (SELECT DISTINCT * FROM ledger_lines) JOIN newest USING (archive)),
+           FROM (SELECT DISTINCT * FROM ledger_lines) JOIN newest USING (archive))"""
+
+RECONCILE_ACCOUNT_TREE_SQL = f"""WITH {POSTED_CTE},
 b AS (SELECT k, year, quarter, code, sum(amount) AS balance FROM posted WHERE amount IS NOT NULL AND code <> '' GROUP BY ALL),
 above AS (SELECT k, year, quarter, c.code, c.balance, p.code AS parent FROM b c JOIN b p USING (k, year, quarter)
           WHERE starts_with(c.code, p.code) AND c.code <> p.code),
