@@ -70,7 +70,7 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85% or more."""
-    return shingle_join.jaccard_components(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+    return shingle_join.jaccard_components(read_table(spark, tables_dir, "documents"), words=4, percent=85, stored=True)
 
 
 def name_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from math import ceil, exp
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.llm.words import LOWER, hashes, mix, slices, spans, windows
@@ -38,6 +38,7 @@ FANOUT = 16
 PAIRS = 1 << 14  # pairs whose bounds are computed at once
 BLOCK_ROWS = 1000  # members of a component, or queries, that meet in one comparison
 TASK_ROWS = 4000
+SPREAD = 16  # tasks that may share the copies of one text
 UNTOUCHED = 24  # ranges that two similar sets are expected to share
 
 
@@ -95,9 +96,9 @@ def range_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
-def summarise(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_id, keys)`` per document; ``set_id`` is a 64-bit hash of
-    the whole set, 0 for the empty one.
+def summarise(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(row, n_shingles, set_id, keys)`` for every ``(row, text)``; ``set_id`` is a 64-bit
+    hash of the whole set, 0 for the empty one.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,19 +112,19 @@ def summarise(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys])))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").cast(pa.int64()),
+                        batch.column("row"),
                         pa.array(sizes, pa.int64()),
                         pa.array(np.concatenate(ids).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(keys).view(np.int64))),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "keys"],
+                    ["row", "n_shingles", "set_id", "keys"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    return rows.mapInArrow(scan, "row long, n_shingles long, set_id long, keys array<long>")
 
 
-def stored_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
-    """``(set_id, n, counts, shingles)`` of the chosen documents (``doc_id``, ``set_id``)."""
+def stored_sets(rows: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
+    """``(set_id, n, counts, shingles)`` of the chosen texts (``row``, ``set_id``)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,8 +139,7 @@ def stored_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
                     ["set_id", "n", "counts", "shingles"],
                 )
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("set_id", "text")
-    return texts.mapInArrow(scan, "set_id long, n long, counts binary, shingles binary")
+    return rows.join(chosen, "row").select("set_id", "text").mapInArrow(scan, "set_id long, n long, counts binary, shingles binary")
 
 
 class CountTree:
@@ -313,29 +313,26 @@ def shared_keys(found: DataFrame) -> DataFrame:
     are shared by the same sets. ``copies`` counts the documents with that set.
     """
     sets = found.where("n_shingles > 0").groupBy("set_id").agg(F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"))
-    keys = sets.select(F.explode("keys").alias("key"), "set_id", "copies").repartition("key")  # for both uses
-    several = keys.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("key")
-    shared = materialize(keys.join(several, "key"))
+    keys = sets.select(F.explode("keys").alias("key"), "set_id", "copies")
+    several = F.count(F.lit(1)).over(Window.partitionBy("key")) > 1  # keys are most of the data, so they are dealt once
+    shared = materialize(keys.withColumn("several", several).where("several").drop("several"))
     member = F.xxhash64("set_id")
     alike = shared.groupBy("key").agg(F.bit_xor(member).alias("x"), F.bit_xor(F.xxhash64(member)).alias("y"))
     return shared.join(alike.groupBy("x", "y").agg(F.min("key").alias("key")).select("key"), "key")
 
 
-def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)``: documents joined by links of similar texts.
+def link_sets(rows: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The set of every text and the component of every set that may have links.
 
-    Two documents link when their sets of ``words``-word shingles (ASCII letters in lower
-    case) have ``100 * intersection >= percent * union``; ``component_id`` is the smallest
-    ``doc_id`` that links reach. A shorter text is one shingle. Texts that are null or have
-    no word have an empty set and link with nothing. Rows that repeat a ``doc_id`` count as
-    documents with equal ids. Needs ``doc_id`` and ``text``; other columns are ignored.
+    ``rows``: ``(row, text)`` with distinct numbers. Returns ``(row, n_shingles, set_id)`` and
+    ``(set_id, root)``: sets with one ``root`` are joined by links.
     """
-    found = materialize(summarise(docs, words, percent))
+    found = materialize(summarise(rows, words, percent))
     shared = materialize(shared_keys(found))
 
     chosen = shared.select("set_id").distinct()
-    chosen = found.select("set_id", "doc_id").join(chosen, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = materialize(stored_sets(docs, materialize(chosen), words).dropDuplicates(["set_id"]))
+    chosen = found.select("set_id", "row").join(chosen, "set_id", "left_semi").groupBy("set_id").agg(F.min("row").alias("row"))
+    sets = materialize(stored_sets(rows, materialize(chosen), words))
 
     hubs = shared.groupBy("key").agg(F.max_by("set_id", F.struct("copies", "set_id")).alias("target"))
     stars = shared.join(hubs, "key").where("set_id != target").select(F.col("set_id").alias("query"), "target").distinct()
@@ -351,12 +348,38 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     ends = more.join(roots.select(F.col("set_id").alias("src"), F.col("root").alias("a")), "src")
     ends = ends.join(roots.select(F.col("set_id").alias("dst"), F.col("root").alias("b")), "dst")
     merged = contract(ends.select(F.col("a").alias("src"), F.col("b").alias("dst"))).select(F.col("node").alias("root"), F.col("root").alias("to"))
-    joined = roots.join(merged, "root", "left").select("set_id", F.coalesce("to", "root").alias("root"))
-    placed = found.select("doc_id", "n_shingles", "set_id").join(joined, "set_id", "left")
-    placed = placed.select("doc_id", "n_shingles", "set_id", F.coalesce("root", "set_id").alias("root"))
-    smallest = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    linked = placed.where("n_shingles > 0").join(smallest, "root").select("doc_id", "n_shingles", "component_id")
-    return linked.union(placed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    roots = roots.join(merged, "root", "left").select("set_id", F.coalesce("to", "root").alias("root"))
+    return found.select("row", "n_shingles", "set_id"), roots
+
+
+def smallest_ids(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(set_id, root, id)``: the smallest ``id`` among all ``texts`` of each set; those
+    without words are left out. ``texts`` adds ``id`` to what ``link_sets`` returns.
+    """
+    sets = texts.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"))
+    return sets.join(roots, "set_id", "left").select("set_id", F.coalesce("root", "set_id").alias("root"), "id")
+
+
+def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, stored: bool = False) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)``: documents joined by links of similar texts.
+
+    Two documents link when their sets of ``words``-word shingles (ASCII letters in lower
+    case) have ``100 * intersection >= percent * union``; ``component_id`` is the smallest
+    ``doc_id`` that links reach, null if none of them has one. A shorter text is one shingle.
+    Texts that are null or have no word have an empty set and link with nothing. Rows are
+    documents of their own even where ids repeat or are null. Needs ``doc_id`` and ``text``;
+    other columns are ignored. ``stored``: ``docs`` is a table as read from its files.
+    """
+    rows = number_rows(docs if stored else docs.select("doc_id", "text"), stored)
+    found, roots = link_sets(rows.select("row", "doc.text"), words, percent)
+    texts = materialize(found.join(rows.select("row", F.col("doc.doc_id").alias("id")), "row"))
+    sets = materialize(smallest_ids(texts, roots))
+    components = sets.join(sets.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("set_id", "component_id")
+    # One text may have very many copies: each set meets its texts in several tasks.
+    spread = components.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    linked = texts.where("n_shingles > 0").withColumn("part", F.pmod("row", F.lit(SPREAD)).cast("int")).join(spread, ["set_id", "part"])
+    empty = texts.where("n_shingles = 0").select(F.col("id").alias("doc_id"), "n_shingles", F.col("id").alias("component_id"))
+    return linked.select(F.col("id").alias("doc_id"), "n_shingles", "component_id").union(empty)
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, stored: bool = False) -> DataFrame:
@@ -367,7 +390,8 @@ def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, stored: bool =
     ``stored``: ``docs`` is a table as read from its files, which needs no second copy.
     """
     rows = number_rows(docs, stored)
-    found = jaccard_components(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, percent)
+    found, roots = link_sets(rows.select("row", "doc.text"), words, percent)
     ids = rows.select("row", F.struct(F.col("doc.doc_id").isNull().alias("unknown"), "doc.doc_id", "row").alias("id"))
-    kept = found.join(ids, found["doc_id"] == ids["row"]).groupBy("component_id").agg(F.min("id").alias("id")).select("id.row")
+    first = smallest_ids(found.join(ids, "row"), roots).groupBy("root").agg(F.min("id").alias("id")).select("id.row")
+    kept = first.union(found.where("n_shingles = 0").select("row"))
     return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -84,6 +84,16 @@ def test_null_and_repeated_ids(spark):
     assert sorted(map(tuple, kept), key=repr) == sorted([rows[0], rows[2], rows[4], rows[5]], key=repr)
 
 
+def test_components_of_null_and_repeated_ids(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(9, text), (None, text + " more"), (7, "same id but other words"), (7, text), (None, "alone"), (7, None), (None, text)]
+    for order in (rows, rows[::-1]):
+        found = jaccard_components(spark.createDataFrame(order, "doc_id long, text string")).collect()
+        assert sorted(map(tuple, found), key=repr) == sorted(
+            [(9, 46, 7), (None, 47, 7), (7, 1, 7), (7, 46, 7), (None, 1, None), (7, 0, 7), (None, 46, 7)], key=repr
+        )
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, key string")
     assert jaccard_components(docs).count() == 0
