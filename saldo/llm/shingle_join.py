@@ -96,17 +96,20 @@ def range_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
+def set_number(found: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the whole set, 0 for the empty one."""
+    return mix(np.add.reduce(mix(found), keepdims=True) + np.uint64(len(found))) if len(found) else np.zeros(1, np.uint64)
+
+
 def summarise(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(row, n_shingles, set_id, keys)`` for every ``(row, text)``; ``set_id`` is a 64-bit
-    hash of the whole set, 0 for the empty one.
-    """
+    """``(row, n_shingles, set_id, keys)`` for every ``(row, text)``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ids, keys = [], [], []
             for _, found in shingle_sets(batch.column("text"), words):
                 sizes.append(len(found))
-                ids.append(mix(np.add.reduce(mix(found), keepdims=True) + np.uint64(len(found))) if len(found) else np.zeros(1, np.uint64))
+                ids.append(set_number(found))
                 keys.append(range_keys(found, percent))
             if sizes:
                 offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys])))
@@ -123,23 +126,36 @@ def summarise(rows: DataFrame, words: int, percent: int) -> DataFrame:
     return rows.mapInArrow(scan, "row long, n_shingles long, set_id long, keys array<long>")
 
 
+def pick(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` whose number is in ``chosen``.
+
+    Numbers are dense, so one bit each tells the chosen ones. Spark can send these bits to
+    every task up to tens of millions of rows, and texts need no shuffle to be picked.
+    """
+    marks = chosen.groupBy(F.bitmap_bucket_number("row").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("bits"))
+    at = F.bitmap_bit_position("row")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("bucket", F.bitmap_bucket_number("row")).join(materialize(marks), "bucket")
+    return marked.where(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).select(*rows.columns)
+
+
 def stored_sets(rows: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
-    """``(set_id, n, counts, shingles)`` of the chosen texts (``row``, ``set_id``)."""
+    """``(set_id, n, counts, shingles)`` of the texts whose ``row`` is chosen."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (len(found), np.bincount((found >> np.uint64(64 - GROUP_BITS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes(), found.tobytes())
+                (set_number(found).view(np.int64)[0], len(found), np.bincount((found >> np.uint64(64 - GROUP_BITS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes(), found.tobytes())
                 for _, found in shingle_sets(batch.column("text"), words)
             ]
             if rows:
-                sizes, counts, shingles = zip(*rows, strict=True)
+                ids, sizes, counts, shingles = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("set_id"), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary()), pa.array(shingles, pa.binary())],
+                    [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary()), pa.array(shingles, pa.binary())],
                     ["set_id", "n", "counts", "shingles"],
                 )
 
-    return rows.join(chosen, "row").select("set_id", "text").mapInArrow(scan, "set_id long, n long, counts binary, shingles binary")
+    return pick(rows, chosen).select("text").mapInArrow(scan, "set_id long, n long, counts binary, shingles binary")
 
 
 class CountTree:
@@ -332,7 +348,7 @@ def link_sets(rows: DataFrame, words: int, percent: int) -> tuple[DataFrame, Dat
 
     chosen = shared.select("set_id").distinct()
     chosen = found.select("set_id", "row").join(chosen, "set_id", "left_semi").groupBy("set_id").agg(F.min("row").alias("row"))
-    sets = materialize(stored_sets(rows, materialize(chosen), words))
+    sets = materialize(stored_sets(rows, chosen, words))
 
     hubs = shared.groupBy("key").agg(F.max_by("set_id", F.struct("copies", "set_id")).alias("target"))
     stars = shared.join(hubs, "key").where("set_id != target").select(F.col("set_id").alias("query"), "target").distinct()
