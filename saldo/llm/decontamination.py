@@ -1,10 +1,15 @@
 """Finds passages of benchmark items in documents, edited copies included.
 
-An item with room for ``k`` edits is cut into ``k + 1`` pieces, so every copy within the
-allowed distance keeps a piece unchanged. Places that hold a piece are compared further only
-if enough runs of four characters around them occur in the item: ``k`` edits destroy at most
-``4 * k`` runs. Both tests let every such copy pass. What is left is compared with the item
-by exact edit distance.
+Windows of an item's size are embedded by random walks: a walk reads one character a step,
+and a random bit for step and character says whether it moves on. Two texts at a small edit
+distance fall into step again after each edit, so their walks differ in few places. A window
+is alike when a few characters sampled from its walk equal the item's. That is repeated with
+new walks until a copy at the allowed distance is found with probability RECALL. Alike windows
+are compared with the item by exact edit distance.
+
+Not every window can hold a copy. An item with room for ``k`` edits is cut into ``k + 1``
+pieces, of which every copy keeps one unchanged, and ``k`` edits destroy at most ``4 * k`` runs
+of four characters. Windows start where a piece places them and need enough of the item's runs.
 
 Items of a few words have no room for edits and are looked for word by word.
 """
@@ -12,6 +17,7 @@ Items of a few words have no room for edits and are looked for word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +32,13 @@ ALLOWED_PERCENT = 10  # edits per 100 characters of an item
 PIECE_SIZES = (8, 6)  # characters of a piece that are looked up; items of 8 words have room for 6
 PIECE_BITS, RUN_BITS = 22, 12
 RUN = 4
+RECALL = 0.999  # share of the copies at the allowed distance that the walks find
+SAMPLED = 3  # characters compared per walk
+AT_ONCE = 8  # walks that are taken together
+PERIOD = 256  # steps after which a walk's random bits repeat
 FACTOR = 0x9E3779B97F4A7C15
 COMPARED = 1 << 20  # characters around places that are tested at once
+WINDOWED = 1 << 20  # characters in windows that are embedded at once
 ITEMS_PER_SCAN = 5000
 
 # White space, and ASCII characters other than letters and digits.
@@ -67,6 +78,50 @@ def bucket(values: np.ndarray, bits: int) -> np.ndarray:
     return (values * np.uint64(FACTOR)) >> np.uint64(64 - bits)
 
 
+def walks_needed(size: int) -> int:
+    """Walks after which an item of ``size`` characters is found with probability RECALL.
+
+    At ALLOWED_PERCENT edits, the walks of an item and its copy agree in 58% of their steps at
+    50 characters, 43% at 230, 37% at 400 and 28% at 1,100; chance alone gives 12%. The curve
+    below runs through these measured shares.
+    """
+    agree = min(0.6, 0.12 + 0.46 * (50 / size) ** 0.32)
+    return int(np.ceil(np.log(1 - RECALL) / np.log(1 - agree**SAMPLED)))
+
+
+@cache
+def walks(group: int) -> tuple[np.ndarray, np.ndarray]:
+    """AT_ONCE walks: their random bits per step, walk and character, and the shares of their
+    length where they are sampled.
+    """
+    rng = np.random.default_rng((13, group))
+    moves = rng.integers(0, 2, (PERIOD, AT_ONCE, 256), np.uint8)
+    moves[:, :, 0] = 0  # stays at the end of a window
+    return moves.reshape(PERIOD, -1), rng.random((AT_ONCE, 1, SAMPLED))
+
+
+def window_rows(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of characters per window, filled up with zeros."""
+    offsets = np.arange(int(sizes.max()) + 1)
+    at = np.clip(starts[:, None] + offsets, 0, len(codes) - 1)
+    return np.where(offsets < sizes[:, None], codes[at], np.uint8(0))
+
+
+def sample(rows: np.ndarray, sizes: np.ndarray, group: int) -> np.ndarray:
+    """SAMPLED characters of each walk of a group through each window, walks first. A walk takes
+    two steps for each character of its window.
+    """
+    moves, shares = walks(group)
+    at = (2 * sizes[:, None] * shares).astype(np.int64)
+    flat, place = rows.ravel(), np.tile(np.arange(len(rows)) * rows.shape[1], (AT_ONCE, 1))
+    own_moves = 256 * np.arange(AT_ONCE)[:, None]
+    trace = np.empty((int(at.max()) + 1, *place.shape), np.uint8)
+    for step in range(len(trace)):
+        np.take(flat, place, out=trace[step], mode="clip")
+        place += moves[step % PERIOD].take(trace[step] + own_moves)
+    return trace[at, np.arange(AT_ONCE)[:, None, None], np.arange(len(rows))[:, None]]
+
+
 def edits_to_match(item: str, text: str) -> tuple[int, int]:
     """The smallest edit distance of ``item`` to any part of ``text``, and where that part
     ends. One bit per character of ``item`` tells how the distance changes along a column.
@@ -134,9 +189,35 @@ class Index:
             code = runs_of(codes, size)
             pieces.setdefault(size, []).extend((int(code[i * step]), item, i * step) for i in range(int(self.allowed[item]) + 1))
         self.pieces = {size: Pieces(found) for size, found in pieces.items()}
+        self.groups = np.array([-(-walks_needed(size) // AT_ONCE) for size in self.sizes], np.int64)
+        self.samples = np.zeros((int(self.groups.max(initial=0)), AT_ONCE, len(self.ids), SAMPLED), np.uint8)
+        codes, _ = symbols(np.frombuffer("".join(self.texts).encode(), np.uint8))
+        starts, order = np.cumsum(self.sizes) - self.sizes, np.argsort(self.sizes, kind="stable")
+        step = WINDOWED // int(self.sizes.max(initial=1)) + 1
+        for some in (order[low : low + step] for low in range(0, len(order), step)):
+            rows = window_rows(codes, starts[some], self.sizes[some])
+            for group in range(int(self.groups[some].max())):
+                self.samples[group][:, some] = sample(rows, self.sizes[some], group)
+
+    def alike(self, codes: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Whether the samples of some walk are the same in the item and its window.
+
+        Windows are in order of item and start. Once one is alike, those close to it are left
+        out, as the exact comparison covers them.
+        """
+        found = np.zeros(len(item), bool)
+        place = np.cumsum((np.diff(item, prepend=-1) != 0) | (np.diff(start, prepend=0) > self.allowed[item]))
+        if len(item):
+            rows = window_rows(codes, start, self.sizes[item])
+            for group in range(int(self.groups[item].max())):
+                left = np.flatnonzero(~np.isin(place, place[found]) & (group < self.groups[item]))
+                if len(left):
+                    own = self.samples[group][:, item[left]]
+                    found[left] = (sample(rows[left], self.sizes[item[left]], group) == own).all(axis=2).any(axis=0)
+        return found
 
     def candidates(self, codes: np.ndarray) -> np.ndarray:
-        """Distinct ``(item, start)`` where enough of an item is there for a full comparison."""
+        """Distinct ``(item, start)`` of the windows that are alike to an item."""
         kept = [np.empty((0, 2), np.int64)]
         runs = np.concatenate((bucket(runs_of(codes, RUN), RUN_BITS).astype(np.int64), np.zeros(1, np.int64)))
         for size, pieces in self.pieces.items():
@@ -151,7 +232,10 @@ class Index:
                 shared = np.count_nonzero(self.runs.ravel()[runs[around] + (i << RUN_BITS)[:, None]], axis=1)
                 good = shared >= self.sizes[i] - RUN + 1 - RUN * self.allowed[i]
                 kept.append(np.column_stack((i[good], s[good])))
-        return np.unique(np.concatenate(kept), axis=0)
+        possible = np.unique(np.concatenate(kept), axis=0)
+        step = WINDOWED // int(self.sizes.max(initial=1)) + 1
+        alike = [self.alike(codes, *possible[low : low + step].T) for low in range(0, len(possible), step)]
+        return possible[np.concatenate(alike)] if alike else possible
 
 
 def search_short(index: Index, texts: Texts) -> Iterator[tuple[int, int, int]]:
@@ -204,7 +288,8 @@ def search(index: Index, column: pa.Array) -> Iterator[tuple[int, int, int, int]
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, edits, start)``: documents with a passage of a benchmark item.
 
-    A passage counts when ``edits`` is at most ALLOWED_PERCENT of the item's characters.
+    A passage counts when ``edits`` is at most ALLOWED_PERCENT of the item's characters. Of the
+    copies with as many edits as that, a share of RECALL is found; of exact copies, all are.
     Case of ASCII letters and kinds of white space make no difference. Items under
     LEAST_WORDS words count only where all their words stand unchanged. Null texts and items
     without a letter or digit match nothing. The benchmark is read in blocks of

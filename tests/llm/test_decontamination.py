@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import Row
 
-from saldo.llm.decontamination import contaminated, drop_contaminated, edits_to_match
+from saldo.llm.decontamination import Index, contaminated, drop_contaminated, edits_to_match, symbols
 
 
 def plain_distance(item, text):
@@ -54,6 +56,26 @@ def test_recall_and_no_false_alarms(spark, share):
     assert got == want and len(want) > 180
 
 
+@pytest.mark.parametrize("n_words", [8, 30, 150])
+def test_walks_tell_copies_from_other_texts(n_words):
+    """Invented items against copies with a tenth of their characters changed, and against
+    windows of unrelated texts, without the help of any other test.
+    """
+    rng = random.Random(n_words)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(500)]
+    items = [" ".join(rng.choices(words, k=n_words)) for _ in range(150)]
+    index = Index([Row(item_id=i, text=t) for i, t in enumerate(items)])
+
+    def share_alike(texts):
+        codes, _ = symbols(np.frombuffer("".join(texts).encode(), np.uint8))
+        starts = np.cumsum([0, *map(len, texts[:-1])])
+        return index.alike(codes, np.arange(len(items)), starts).mean()
+
+    assert share_alike(items) == 1
+    assert share_alike([edited(rng, t, len(t) // 10) for t in items]) >= 0.9
+    assert share_alike([" ".join(rng.choices(words, k=n_words + 5)) for _ in items]) < 0.6
+
+
 def test_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "one two"), (None, item), (5, item)], "item_id long, text string")
