@@ -89,7 +89,7 @@ SIZE = len(STATISTICS)
 BULK = 0.75  # share of a group that its estimate rests on
 BULK_FACTOR = 1.485  # scales the covariance of that share to the whole, for four statistics
 STEPS = 4
-SMALL_GROUP = 100  # sources with fewer documents use the estimate of their language
+EVEN_SIZE = 100  # documents of a source whose own estimate weighs as much as its language's
 MAX_DISTANCE = 28.5  # squared; a normal document exceeds it once in 100,000
 
 
@@ -99,66 +99,93 @@ def distance() -> Column:
     return sum(x[i] * x[j] * F.col("inverse")[i * SIZE + j] for i in range(SIZE) for j in range(SIZE))
 
 
+def inverse(covariance: np.ndarray) -> list[np.ndarray]:
+    """The inverse of each covariance matrix, with LEAST_SPREAD added to the variances."""
+    return list(np.linalg.inv(covariance + np.diag(np.square(LEAST_SPREAD))).reshape(-1, SIZE * SIZE))
+
+
+def matrices(column: pd.Series) -> np.ndarray:
+    return np.array(column.tolist(), float).reshape(-1, SIZE, SIZE)
+
+
 def inverted(spreads: DataFrame) -> DataFrame:
-    """``(bulk, center, inverse)`` from means and covariances, one small row per group."""
+    """Adds ``inverse`` to means and covariances, one small row per group."""
 
     def invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            matrices = np.array(frame["covariance"].tolist(), float).reshape(-1, SIZE, SIZE) * BULK_FACTOR
-            frame["inverse"] = list(np.linalg.inv(matrices + np.diag(np.square(LEAST_SPREAD))).reshape(-1, SIZE * SIZE))
-            yield frame[["bulk", "center", "inverse"]]
+            yield frame.assign(inverse=inverse(matrices(frame["covariance"])))
 
-    return spreads.mapInPandas(invert, "bulk string, center array<double>, inverse array<double>")
+    return spreads.select("bulk", "center", "covariance").mapInPandas(
+        invert, "bulk string, center array<double>, covariance array<double>, inverse array<double>"
+    )
 
 
 def estimates(vectors: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimate per group: ``(bulk, center, inverse)``.
+    """Minimum-covariance-determinant estimate per group: ``(bulk, center, covariance, inverse)``.
 
     ``vectors`` has the group's name ``bulk`` and the statistics ``x``. Starting at the
     medians, each step keeps the closest share BULK of a group and estimates anew from it,
-    which never raises the determinant.
+    which never raises the determinant. Estimates and limits are stored, so Spark knows their
+    size before it joins them and can leave the vectors where they are.
     """
     medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(SIZE)))
     zeros = F.array_repeat(F.lit(0.0), SIZE * SIZE)
     found = materialize(inverted(vectors.groupBy("bulk").agg(medians.alias("center")).withColumn("covariance", zeros)))
     for _ in range(STEPS):
         placed = vectors.join(found, "bulk").select("bulk", "x", distance().alias("d"))
-        limits = placed.groupBy("bulk").agg(F.percentile_approx("d", BULK, 1000).alias("limit"))
+        limits = materialize(placed.groupBy("bulk").agg(F.percentile_approx("d", BULK, 1000).alias("limit")))
         near = placed.join(limits, "bulk").where("d <= limit")
         x = [F.col("x")[i] for i in range(SIZE)]
         spread = near.groupBy("bulk").agg(
-            F.array(*map(F.avg, x)).alias("center"), F.array(*(F.covar_pop(a, b) for a in x for b in x)).alias("covariance")
+            F.array(*map(F.avg, x)).alias("center"), F.array(*(F.covar_pop(a, b) * BULK_FACTOR for a in x for b in x)).alias("covariance")
         )
         found = materialize(inverted(spread))
     return found
 
 
+def blended(sources: DataFrame, found: DataFrame) -> DataFrame:
+    """``(own, center, inverse)``: each source's estimate mixed with that of its language.
+
+    ``sources`` has the names of both groups, ``own`` and ``whole``, and the source's number of
+    documents ``n``. The more there are, the more its own estimate counts, without a jump.
+    """
+
+    def blend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            own, whole = (np.array(frame[c].tolist(), float).reshape(-1, SIZE) for c in ("center", "whole_center"))
+            weight = (frame["n"] / (frame["n"] + EVEN_SIZE)).to_numpy()[:, None]
+            gap, share = own - whole, weight[:, :, None]
+            spread = share * matrices(frame["covariance"]) + (1 - share) * matrices(frame["whole_covariance"])
+            spread += share * (1 - share) * gap[:, :, None] * gap[:, None, :]
+            yield pd.DataFrame({"own": frame["own"], "center": list(whole + weight * gap), "inverse": inverse(spread)})
+
+    of_lang = found.select(F.col("bulk").alias("whole"), F.col("center").alias("whole_center"), F.col("covariance").alias("whole_covariance"))
+    both = sources.join(found.withColumnRenamed("bulk", "own"), "own").join(of_lang, "whole")
+    columns = both.select("own", "n", "center", "covariance", "whole_center", "whole_covariance")
+    return columns.mapInPandas(blend, "own string, center array<double>, inverse array<double>")
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Counts and verdict per document: ``doc_id``, COUNTS, ``base_failed``, ``distance``,
     ``kept``.
 
     A null text counts as empty and fails, as does any text under MIN_WORDS words or with
     more than MAX_REPEAT_PERCENT percent of its words in repeated three-word runs. Null
-    languages and sources form groups of their own. Other columns are ignored.
+    languages and sources form groups of their own. Every row is judged by itself, also where
+    its id is null or repeated. Other columns are ignored.
     """
     base = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    counts = materialize(text_counts(docs).withColumn("base_failed", base))
-    usable = counts.where("n_words > 0").select("doc_id", "lang", "source", "base_failed", F.array(*map(F.expr, STATISTICS.values())).alias("x"))
-
-    by_source, by_lang = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
-    passed = usable.where("not base_failed")
-    sizes = passed.groupBy(by_source.alias("own")).agg((F.count(F.lit(1)) >= SMALL_GROUP).alias("large"))
-    passed = passed.withColumn("own", by_source).join(sizes, "own").withColumn("bulk", F.when(F.col("large"), F.col("own")))
-    passed = materialize(passed.select("doc_id", "lang", "x", "bulk"))
-    in_lang = passed.select("doc_id", "x", F.concat(F.lit("all "), by_lang).alias("bulk"))
-    groups = in_lang.select("bulk", "x").union(passed.where("bulk is not null").select("bulk", "x"))
-    found = estimates(materialize(groups))
-
-    placed = passed.select("doc_id", "x", F.coalesce("bulk", F.concat(F.lit("all "), by_lang)).alias("bulk")).join(found, "bulk")
-    far = placed.groupBy("doc_id").agg(F.max(distance()).alias("distance"))
-    return counts.join(far, "doc_id", "left").select(
-        "doc_id", *COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).alias("kept")
-    )
+    x = F.when(~F.col("base_failed"), F.array(*map(F.expr, STATISTICS.values())))
+    own, whole = F.to_json(F.struct("lang", "source")), F.concat(F.lit("all "), F.to_json(F.struct("lang")))
+    counts = text_counts(docs).withColumn("base_failed", base)
+    counts = materialize(counts.select("doc_id", *COUNTS, "base_failed", x.alias("x"), own.alias("own"), whole.alias("whole")))
+
+    passed = counts.where("not base_failed")
+    found = estimates(materialize(passed.select(F.explode(F.array("own", "whole")).alias("bulk"), "x")))
+    sources = passed.groupBy("own", "whole").agg(F.count(F.lit(1)).alias("n"))
+    placed = counts.join(materialize(blended(sources, found)), "own", "left").withColumn("distance", F.when(~F.col("base_failed"), distance()))
+    kept = ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)
+    return placed.select("doc_id", *COUNTS, "base_failed", "distance", F.coalesce(kept, F.lit(False)).alias("kept"))
 
 
 def keep_good(docs: DataFrame, stored: bool = False) -> DataFrame:

@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter
 
-from saldo.llm.quality_rules import judge, keep_good
+import numpy as np
+
+from saldo.llm.quality_rules import BULK, BULK_FACTOR, LEAST_SPREAD, SIZE, STEPS, blended, estimates, judge, keep_good
 
 SCHEMA = "doc_id long, text string, lang string, source string, bulk string"
 
@@ -52,5 +54,35 @@ def test_rejected_documents_go(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(20))
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_by_themselves(spark):
+    prose, _, damaged = made_up_documents()
+    rows = [(None, t, "en", "s", "x") for t in prose[:150]] + [(7, prose[150], "en", "s", "x"), (7, damaged[0], "en", "s", "x"), (None, damaged[1], "en", "s", "x")]
+    got = judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.n_symbols > 0, r.kept) for r in got) == [(0, False, True)] * 150 + [(0, True, False), (7, False, True), (7, True, False)]
+
+
+def test_estimate_equals_plain_concentration_steps(spark):
+    """Invented vectors: a tight bulk and a far cluster that must not widen the estimate."""
+    rng = np.random.default_rng(8)
+    x = np.concatenate((rng.normal(0, (0.5, 0.3, 1, 0.7), (900, SIZE)), rng.normal(9, 0.2, (100, SIZE))))
+    center, spread = np.median(x, axis=0), np.zeros((SIZE, SIZE))
+    for _ in range(STEPS):
+        d = np.einsum("ni,ij,nj->n", x - center, np.linalg.inv(spread + np.diag(np.square(LEAST_SPREAD))), x - center)
+        near = x[d <= np.quantile(d, BULK)]
+        center, spread = near.mean(axis=0), np.cov(near.T, bias=True) * BULK_FACTOR
+    row = estimates(spark.createDataFrame([("a", v.tolist()) for v in x], "bulk string, x array<double>")).first()
+    assert np.allclose(row.center, center, atol=0.02) and np.allclose(np.reshape(row.covariance, (SIZE, SIZE)), spread, atol=0.02)
+
+
+def test_a_source_gains_weight_without_a_jump(spark):
+    """Invented estimates of a source that differs from its language."""
+    flat = np.eye(SIZE).ravel().tolist()
+    found = spark.createDataFrame([("s", [1.0] * SIZE, flat), ("all", [0.0] * SIZE, flat)], "bulk string, center array<double>, covariance array<double>")
+    centers = [
+        blended(spark.createDataFrame([("s", "all", n)], "own string, whole string, n long"), found).first().center[0] for n in (1, 99, 100, 101, 10**7)
+    ]
+    assert centers == sorted(centers) and centers[0] < 0.01 and centers[2] == 0.5 and centers[3] - centers[1] < 0.01 and centers[4] > 0.99
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], SCHEMA)).count() == 0
