@@ -5,7 +5,7 @@ import io
 import zipfile
 
 from saldo.plans.ledger import consolidate_latest_republication, registry_history
-from saldo.sources.archives import scan_archive
+from saldo.sources.archives import scan_member, split_archive
 
 
 def write_tables(spark, folder):
@@ -42,5 +42,5 @@ def test_long_cells_land():
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         archive.writestr("a.csv", "DATA;" + text.replace("\r\n", "\r\n2020-01-01;", 3))
-    kinds = [row[0] for row in scan_archive("p", packed.getvalue(), 2020, 1)]
-    assert kinds == ["line"] * 3 + ["done"]
+    kinds = [row[0] for member in split_archive("p", packed.getvalue(), 2020, 1, (".csv",)) for row in scan_member(member)]
+    assert kinds == ["done"] + ["line"] * 3
