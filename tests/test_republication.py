@@ -4,7 +4,9 @@ import datetime
 import io
 import zipfile
 
-from saldo.plans.ledger import consolidate_latest_republication, registry_history
+from pyspark.sql import functions as F
+
+from saldo.plans.ledger import consolidate_latest_republication, latest_expense_lines, latest_lines, registry_history
 from saldo.sources.archives import scan_member, split_archive
 
 
@@ -36,6 +38,20 @@ def test_newest_archive_and_history(spark, tmp_path):
     ]
 
 
+def test_many_tasks_share_the_lines_of_one_archive(spark, tmp_path):
+    """Repeated lines still count once, also without an operator or account."""
+    rows = spark.range(400).select(
+        F.lit("1T2020.zip").alias("archive"), F.lit("a.csv").alias("member"), F.col("id").alias("row_no"), F.lit(None).cast("string").alias("ref_date"),
+        F.when(F.col("id") > 9, F.col("id").cast("string")).alias("reg_ans"), F.when(F.col("id") > 4, F.lit("41")).alias("account_code"),
+        F.lit("EVENTO").alias("description"), F.lit(None).cast("string").alias("opening_text"), F.lit("1,00").alias("amount_text"),
+        F.lit(datetime.datetime(2020, 5, 1)).alias("landed_at"),
+    )
+    rows.union(rows).write.parquet(f"{tmp_path}/ledger_lines.parquet")
+    for lines in (latest_lines(spark, str(tmp_path)), latest_expense_lines(spark, str(tmp_path))):
+        tasks = [r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 400 and max(tasks) < 200
+
+
 def test_long_cells_land():
     """Invented ledger member with a cell of 3 MB and a ragged line."""
     text = "REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_FINAL\r\n1;4;" + "x" * 3_000_000 + ";1,00\r\n2;4\r\n3;4;EVENTO;2,00\r\n"
