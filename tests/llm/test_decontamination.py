@@ -76,6 +76,18 @@ def test_walks_tell_copies_from_other_texts(n_words):
     assert share_alike([" ".join(rng.choices(words, k=n_words + 5)) for _ in items]) < 0.6
 
 
+def test_repeated_words_are_no_candidates():
+    """An invented item that has a common word, in texts that repeat this word or the item."""
+    item = "the the old miller sold the grey horse to the young widow behind the church before the first snow fell on the hills"
+    index = Index([Row(item_id=1, text=item)])
+
+    def starts(text):
+        return index.candidates(np.frombuffer(text.encode(), np.uint8))[:, 1].tolist()
+
+    assert starts("the " * 500) == []
+    assert 2000 in starts("the " * 500 + item + " the" * 500)
+
+
 def test_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "one two"), (None, item), (5, item)], "item_id long, text string")
