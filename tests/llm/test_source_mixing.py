@@ -3,6 +3,7 @@ import random
 import pytest
 
 from saldo.llm.source_mixing import document_sizes, mix_sources, source_targets, take_documents, words_taken
+from saldo.session import materialize
 
 
 def made_up_documents(seed=1):
@@ -73,6 +74,16 @@ def test_documents_of_the_mix(docs):
     assert {5000, 5001}.isdisjoint(r.doc_id for r in mixed.collect())
 
 
+def test_no_single_query_holds_the_whole_mix(docs, tmp_path, capsys):
+    """Every shuffle makes the driver plan the rest of its query again."""
+    docs.write.parquet(str(tmp_path / "docs"))
+    stored = docs.sparkSession.read.parquet(str(tmp_path / "docs"))
+    sizes = materialize(document_sizes(stored))
+    for query in (take_documents(stored, stored=True), words_taken(stored), mix_sources(sizes, materialize(source_targets(sizes)))):
+        query.explain()
+        assert capsys.readouterr().out.count("Exchange ") <= 8
+
+
 def test_empty_table(docs):
     assert words_taken(docs.limit(0)).count() == 0
 
